@@ -50,8 +50,9 @@ def col(c: str | Column) -> Column:
 
 
 def month_name_es(d: str | Column, names: tuple[str, ...] = SPANISH_MONTHS) -> Column:
-    """Capitalised month name of a date (Spanish by default)."""
-    return F.element_at(F.array(*[F.lit(n) for n in names]), F.month(col(d)))
+    """Capitalised month name of a date (Spanish by default); NULL for a NULL date."""
+    month = F.month(col(d))
+    return F.when(month.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), month))
 
 
 def whole_units(x: str | Column) -> Column:

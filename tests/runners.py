@@ -1,6 +1,6 @@
 """Job runners by query name, for parametrised tests."""
 
-from ledgerlake.plans import ledger
+from ledgerlake.plans import expenses, ledger, treasury
 
 RUNNERS = {
     "statement_by_line": ledger.run_statement_by_line,
@@ -23,4 +23,18 @@ RUNNERS = {
     "advances_per_employee": ledger.run_advances_per_employee,
     "monthly_trend": ledger.run_monthly_trend,
     "top_advance_employee": ledger.run_top_advance_employee,
+    "treasury_report": treasury.run_treasury_report,
+    "treasury_report_simple": treasury.run_treasury_report_simple,
+    "payment_batch": treasury.run_payment_batch,
+    "treasury_totals": treasury.run_treasury_totals,
+    "expense_detail": expenses.run_expense_detail,
+    "allocation_export": expenses.run_allocation_export,
+    "work_order_costs": expenses.run_work_order_costs,
+    "work_order_summary": expenses.run_work_order_summary,
+    "publish_work_order_reports": expenses.run_publish_work_order_reports,
+    "reports_per_month": expenses.run_reports_per_month,
+    "spend_per_employee": expenses.run_spend_per_employee,
+    "expense_lines_with_charge": expenses.run_expense_lines_with_charge,
+    "reports_above_amount": expenses.run_reports_above_amount,
+    "top_spend_categories": expenses.run_top_spend_categories,
 }

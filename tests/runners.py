@@ -1,6 +1,6 @@
 """Job runners by query name, for parametrised tests."""
 
-from ledgerlake.plans import expenses, ledger, treasury
+from ledgerlake.plans import expenses, ledger, staff, treasury
 
 RUNNERS = {
     "statement_by_line": ledger.run_statement_by_line,
@@ -37,4 +37,14 @@ RUNNERS = {
     "expense_lines_with_charge": expenses.run_expense_lines_with_charge,
     "reports_above_amount": expenses.run_reports_above_amount,
     "top_spend_categories": expenses.run_top_spend_categories,
+    "roster": staff.run_roster,
+    "active_roster": staff.run_active_roster,
+    "roster_status": staff.run_roster_status,
+    "current_contract": staff.run_current_contract,
+    "contract_history": staff.run_contract_history,
+    "contract_history_keys": staff.run_contract_history_keys,
+    "first_hire_dates": staff.run_first_hire_dates,
+    "renewal_notices": staff.run_renewal_notices,
+    "employee_ages": staff.run_employee_ages,
+    "staff_numeric_fields": staff.run_staff_numeric_fields,
 }

@@ -163,13 +163,13 @@ def parse_currency(text: str | Column) -> Column:
     """
     stripped = F.regexp_replace(col(text), r"[$. ]", "")
     pointed = F.regexp_replace(stripped, r"^([^,]*),", "$1.")
-    return F.when(pointed.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), pointed.cast("double"))
+    return F.when(pointed.rlike(r"^-?[0-9]+(\.[0-9]+)?\z"), pointed.cast("double"))
 
 
 def exact_integer(text: str | Column) -> Column:
     """Text that is exactly an optionally negative integer, as a long; NULL otherwise."""
     c = col(text)
-    return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^-?[0-9]+\z"), c.try_cast("long"))
 
 
 def format_money(x: str | Column) -> Column:

@@ -1,6 +1,6 @@
 """Job runners by query name, for parametrised tests."""
 
-from ledgerlake.plans import expenses, ledger, staff, treasury
+from ledgerlake.plans import expenses, ledger, orders, staff, treasury
 
 RUNNERS = {
     "statement_by_line": ledger.run_statement_by_line,
@@ -47,4 +47,14 @@ RUNNERS = {
     "renewal_notices": staff.run_renewal_notices,
     "employee_ages": staff.run_employee_ages,
     "staff_numeric_fields": staff.run_staff_numeric_fields,
+    "sheet_header_rows": orders.run_sheet_header_rows,
+    "sheet_columns": orders.run_sheet_columns,
+    "missing_sheet_columns": orders.run_missing_sheet_columns,
+    "clean_orders": orders.run_clean_orders,
+    "secondary_orders_mapped": orders.run_secondary_orders_mapped,
+    "consolidate_orders": orders.run_consolidate_orders,
+    "load_audit": orders.run_load_audit,
+    "profile_orders": orders.run_profile_orders,
+    "profile_orders_approx": orders.run_profile_orders_approx,
+    "order_status_counts": orders.run_order_status_counts,
 }

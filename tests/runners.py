@@ -1,6 +1,6 @@
 """Job runners by query name, for parametrised tests."""
 
-from ledgerlake.plans import expenses, ledger, orders, staff, treasury
+from ledgerlake.plans import checked_sql, expenses, ledger, orders, staff, treasury
 
 RUNNERS = {
     "statement_by_line": ledger.run_statement_by_line,
@@ -57,4 +57,5 @@ RUNNERS = {
     "profile_orders": orders.run_profile_orders,
     "profile_orders_approx": orders.run_profile_orders_approx,
     "order_status_counts": orders.run_order_status_counts,
+    "audit_sql_log": checked_sql.run_audit_sql_log,
 }

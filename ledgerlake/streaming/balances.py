@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.columns import signed_movement
 from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
-from ledgerlake.sources.tables import TRANSACCIONVIATICOS, table_path
+from ledgerlake.sources.tables import TRANSACCIONVIATICOS
 
 BIG_MONEY = "decimal(38,2)"
 
@@ -32,7 +32,8 @@ def balance_updates(lines: DataFrame) -> DataFrame:
 
 
 def ledger_stream(spark: SparkSession, ledger_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The ledger files at ``ledger_path`` read as a stream with their declared schema."""
+    """The ledger files at ``ledger_path`` (a folder or a glob) read as a stream with
+    their declared schema."""
     reader = spark.readStream.schema(TRANSACCIONVIATICOS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -62,6 +63,12 @@ def start_balance_stream(
     return writer.start()
 
 
+def table_glob(source_dir: str, name: str) -> str:
+    """A glob matching the table ``<name>.parquet`` whether it is one file or a folder
+    (a file stream needs a folder or a glob, never a bare file)."""
+    return f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_balances(spark: SparkSession, table_path_out: str) -> DataFrame:
     return spark.read.schema("cedula string, lineas bigint, saldo decimal(38,2)").parquet(table_path_out)
 
@@ -72,7 +79,7 @@ def run_streaming_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streaming_balances/{rid}"
     out = output_path(spark, "streaming_balances", rid)
     query = start_balance_stream(
-        ledger_stream(spark, table_path(source_dir, "transaccionviaticos")), out, checkpoint, available_now=True
+        ledger_stream(spark, table_glob(source_dir, "transaccionviaticos")), out, checkpoint, available_now=True
     )
     query.awaitTermination()
     return read_balances(spark, out)

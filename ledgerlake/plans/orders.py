@@ -100,10 +100,6 @@ SUB_CENTRE_CODES = {20: "31", 10: "30"}
 ADN_LAST_ORDER = 17000
 ADN = "ADN"
 
-# Largest number of sheets whose column maps are broadcast to the data rows.
-MAX_BROADCAST_SHEETS = 200_000
-
-
 def _has_text(cells: Column) -> Column:
     """At least one cell that is neither NULL nor empty."""
     return F.exists(cells, lambda c: c.isNotNull() & (c != ""))
@@ -115,18 +111,31 @@ def _contains_keyword(keyword: str):
 
 
 def _sheet_headers(rows: DataFrame, primary_sheet: str, keywords: tuple[str, ...] = HEADER_KEYWORDS) -> DataFrame:
-    """Per sheet, in one aggregation with map-side partial results: the header row
-    number, whether keywords found it, and the header cells (the detected row for
-    the primary sheet, row 3 for any other)."""
+    """Per sheet: the header row number, whether keywords found it, and the header
+    cells (the detected row for the primary sheet, row 3 for any other).
+
+    Only the first 20 rows of a sheet can hold a header, so the aggregation that
+    carries cells (a sort-based one, its buffer holds an array) sees just those
+    rows; each sheet's first row number comes from a hash aggregation over all
+    rows. A sheet whose first row lies beyond row 20 fetches that row with a join
+    against the (normally empty) list of such sheets, which adaptive execution
+    removes when it is empty.
+    """
     hits = sum(F.exists("cells", _contains_keyword(k)).cast("int") for k in keywords)
-    is_header = (F.col("row_no") <= HEADER_SEARCH_ROWS) & (hits >= HEADER_MIN_MATCHES)
+    is_header = hits >= HEADER_MIN_MATCHES
     row = F.struct("row_no", "cells")
-    per_sheet = rows.groupBy("file", "sheet").agg(
+    early = rows.where(F.col("row_no") <= HEADER_SEARCH_ROWS).groupBy("file", "sheet").agg(
         F.min(F.when(is_header, row)).alias("__hit"),
-        F.min(row).alias("__first"),
+        F.min(row).alias("__early"),
         F.min(F.when(F.col("row_no") == SECONDARY_HEADER_ROW, row)).alias("__fixed"),
     )
-    detected = F.coalesce(F.col("__hit"), F.col("__first"))
+    first = rows.groupBy("file", "sheet").agg(F.min("row_no").alias("__first_no"))
+    late_sheets = first.where(F.col("__first_no") > HEADER_SEARCH_ROWS)
+    late = rows.join(late_sheets, ["file", "sheet"]).where(F.col("row_no") == F.col("__first_no")).select(
+        "file", "sheet", F.struct("row_no", "cells").alias("__late")
+    )
+    per_sheet = first.join(early, ["file", "sheet"], "left").join(late, ["file", "sheet"], "left")
+    detected = F.coalesce(F.col("__hit"), F.col("__early"), F.col("__late"))
     return per_sheet.select(
         "file",
         "sheet",
@@ -205,14 +214,6 @@ def missing_sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -
     return expected.join(have, ["file", "sheet", "column_name"], "left_anti")
 
 
-def _bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows; otherwise
-    unchanged, leaving the join to a shuffle with adaptive skew splitting."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFrame:
     """Typed 30-column cost table from the primary sheets.
 
@@ -233,11 +234,11 @@ def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFra
             .otherwise(F.create_map().cast("map<string,int>"))
             .alias("__pos"),
         )
-        .persist()
     )
-    # One small row per sheet; broadcasting it keeps a huge sheet's data rows spread
-    # over many tasks instead of hashing them all to one join partition.
-    layout = _bounded_broadcast(layout, MAX_BROADCAST_SHEETS)
+    # One small row per sheet. Adaptive execution measures it after the header
+    # aggregation and broadcasts it when it is under the broadcast threshold, so a
+    # huge sheet's rows stay spread over many tasks; past the threshold the join
+    # shuffles and skewed partitions are split.
     data = primary.join(layout, ["file", "sheet"]).where(
         (F.col("row_no") > F.col("header_row")) & _has_text(F.col("cells"))
     )

@@ -98,7 +98,7 @@ def norm(rows):
 
 # Worksheets made up for the test: a title that is not a header, padded and
 # repeated header names, an accented name, short rows, blank rows, a TOTAL row,
-# a sheet without a header, and an after-sales sheet with odd order numbers.
+# a sheet without a header, a sheet starting past row 20, and an after-sales sheet with odd order numbers.
 HEADER = ["OP", "ORDEN", "VR. CONTRATADO", None, "", "CC", "CC", "UBICACIÓN", " descripcion ", "CAJAS MENORES"]
 MADE_UP = [
     ("a.xlsm", "MOVIMIENTO_ORDENES", 1, ["INFORME DE COSTOS"]),
@@ -111,6 +111,8 @@ MADE_UP = [
     ("a.xlsm", "MOVIMIENTO_ORDENES", 8, ["TOTAL", None, "1,2,3"]),
     ("b.xlsm", "MOVIMIENTO_ORDENES", 1, ["sin encabezado"]),
     ("b.xlsm", "MOVIMIENTO_ORDENES", 2, ["7", "8"]),
+    ("c.xlsm", "MOVIMIENTO_ORDENES", 25, ["ORDEN", "OP", "VR. CONTRATADO"]),
+    ("c.xlsm", "MOVIMIENTO_ORDENES", 26, ["1", "2", "$ 3"]),
     ("p.xlsx", "INFO_POSTVENTA", 1, ["INFORME POSTVENTA"]),
     ("p.xlsx", "INFO_POSTVENTA", 3, ["ITEM", "FECHA", "NUMERO OS"]),
     ("p.xlsx", "INFO_POSTVENTA", 4, ["1", "2020-01-01", "100", None, "CLI", "CIU", None, "CL", "30", "20", "5", None, "45881", "x", "t", "$ 5.000", "extra"]),

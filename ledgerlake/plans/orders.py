@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import exact_integer, parse_currency
 from ledgerlake.operators.merge import priority_merge
 from ledgerlake.operators.quantiles import exact_quantiles
-from ledgerlake.session import output_path, run_id
+from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
 from ledgerlake.sources.sinks import create_if_absent, publish
 from ledgerlake.sources.tables import read_table
 
@@ -346,7 +346,11 @@ def _all_money_columns(spark: SparkSession) -> DataFrame:
 def profile_orders(orders: DataFrame) -> DataFrame:
     """Count, NULLs, mean, sample deviation, min, interpolated quartiles and max of each
     money column. Quartiles are exact and computed without gathering a column."""
-    values = _money_values(orders).withColumn("__id", F.monotonically_increasing_id())
+    # The quartile plan reads the values several times; a reliable checkpoint in the
+    # shared checkpoint folder computes the cleaning once and fixes the row ids the
+    # tie-break hashes, whatever is recomputed later.
+    ensure_checkpoint_dir(orders.sparkSession)
+    values = _money_values(orders).withColumn("__id", F.monotonically_increasing_id()).checkpoint()
     stats = values.groupBy("columna").agg(
         F.count("valor").alias("valores"),
         F.count_if(F.col("valor").isNull()).alias("nulos"),

@@ -326,3 +326,14 @@ def run_reports_above_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_top_spend_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_spend_categories(*_tables(spark, source_dir, "linealegalizacion"))
+
+
+# Publishing: replace the previous version and return the rows written.
+
+
+def publish_expense_detail(rows: DataFrame, path: str) -> int:
+    return publish(rows, path)
+
+
+def publish_allocation_export(rows: DataFrame, path: str) -> int:
+    return publish(rows, path)

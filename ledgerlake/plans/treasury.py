@@ -73,6 +73,11 @@ def payment_batch(report: DataFrame, selection: DataFrame) -> DataFrame:
     return kept.withColumn(FLAG, F.lit("1"))
 
 
+def payment_batch_totals(batch: DataFrame) -> DataFrame:
+    """Rows, amount, tax and gross over a payment batch; zeros when it is empty."""
+    return treasury_totals(batch)
+
+
 def treasury_totals(
     report: DataFrame, date_from: dt.date | str | None = None, date_to: dt.date | str | None = None
 ) -> DataFrame:

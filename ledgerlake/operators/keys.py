@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import ensure_checkpoint_dir
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], rank: Sequence[Column], keep: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the largest ``rank`` tuple.
@@ -22,6 +24,43 @@ def latest_per_key(df: DataFrame, key: Sequence[str], rank: Sequence[Column], ke
     )
 
 
+def row_numbers(
+    df: DataFrame, partition: str, order_by: Sequence[Column], out: str, partitions: int | None = None
+) -> DataFrame:
+    """``out`` = 1, 2, ... over the rows of each ``partition`` value in ``order_by`` order,
+    like ``row_number()`` over a window, without putting one value's rows in one task.
+
+    Rows are range-partitioned on (partition, order_by), so one value's rows are
+    spread over consecutive Spark partitions in order; each Spark partition numbers
+    its own rows, and a small table of per-partition counts gives the offset to
+    add. The partition of every row is fixed by a checkpoint in the session's
+    checkpoint folder. ``order_by`` must order the rows of a value totally (ties would be
+    numbered in an unspecified order, as with a window).
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample of the input, so two reads of a shuffled input
+    # could place rows differently; a reliable checkpoint fixes each row's partition
+    # once for both the numbering and the counts.
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, F.col(partition).asc_nulls_first(), *order_by)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint()
+    )
+    local = ranged.withColumn(
+        "__local", F.row_number().over(Window.partitionBy(partition, "__pid").orderBy(*order_by))
+    )
+    counts = ranged.groupBy(partition, "__pid").agg(F.count(F.lit(1)).alias("__pc"))
+    earlier = Window.partitionBy(partition).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(partition, "__pid", F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__off"))
+    return (
+        local.join(offsets, [partition, "__pid"])
+        .withColumn(out, (F.col("__off") + F.col("__local")).cast("long"))
+        .drop("__pid", "__local", "__off")
+    )
+
+
 def sequence_key(
     df: DataFrame,
     document: str,
@@ -31,12 +70,12 @@ def sequence_key(
 ) -> DataFrame:
     """``out`` = document || sep || n, n numbering the rows of one document from 1.
 
-    Rows without a document get NULL and never enter the window, so a NULL
-    document cannot gather into one task.
+    Rows without a document get NULL and are not numbered. Numbering is done by
+    :func:`row_numbers`, so a document with a large share of the rows is still
+    numbered by many tasks.
     """
-    w = Window.partitionBy(document).orderBy(*order_by)
-    numbered = df.where(F.col(document).isNotNull()).withColumn(
-        out, F.concat(F.col(document), F.lit(sep), F.row_number().over(w).cast("string"))
-    )
+    numbered = row_numbers(df.where(F.col(document).isNotNull()), document, order_by, "__n").withColumn(
+        out, F.concat(F.col(document), F.lit(sep), F.col("__n").cast("string"))
+    ).drop("__n")
     unnumbered = df.where(F.col(document).isNull()).withColumn(out, F.lit(None).cast("string"))
     return numbered.unionByName(unnumbered)

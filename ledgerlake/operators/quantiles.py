@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.session import ensure_checkpoint_dir
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -32,8 +34,11 @@ def exact_quantiles(
     )
     counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
 
-    ranged = vals.repartitionByRange(n_parts, group, value, "__tb").withColumn(
-        "__pid", F.spark_partition_id()
+    # Range bounds come from a sample of the input; a reliable checkpoint fixes each
+    # row's partition once for both the per-partition counts and the local ranks.
+    ensure_checkpoint_dir(spark)
+    ranged = (
+        vals.repartitionByRange(n_parts, group, value, "__tb").withColumn("__pid", F.spark_partition_id()).checkpoint()
     )
     part_counts = ranged.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("__pc"))
     earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

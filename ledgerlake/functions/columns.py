@@ -117,6 +117,16 @@ def integer_text(x: str | Column) -> Column:
     return F.trim(col(x)).cast("long")
 
 
+def numeric_id(x: str | Column) -> Column:
+    """A text ID as a long where it is one (surrounding spaces allowed), else NULL.
+
+    For exports that show IDs as numbers where possible next to the text column,
+    since one column cannot mix numbers and text.
+    """
+    t = F.trim(col(x))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
+
+
 def numeric_text(x: str | Column, dtype: str = "decimal(18,2)") -> Column:
     """Numeric text with blanks as NULL; any other junk fails the job."""
     return F.nullif(F.trim(col(x)), F.lit("")).cast(dtype)

@@ -343,8 +343,11 @@ def publish_roster(rows: DataFrame, path: str) -> int:
     return publish(rows, path)
 
 
-def current_contract(employees: DataFrame, contracts: DataFrame, cedula: str | None = None) -> DataFrame:
-    """Latest 'Activo' contract of each employee (or of the one with ``cedula``).
+def current_contract(
+    employees: DataFrame, contracts: DataFrame, cedula: str | None = None, ids: DataFrame | None = None
+) -> DataFrame:
+    """Latest 'Activo' contract of each employee, of the one with ``cedula``, or of
+    those whose trimmed ID is in the first column of ``ids``.
 
     Latest by start date (NULL counts as earliest), then contract number
     descending, then employee row code ascending. Employees without an active
@@ -353,6 +356,9 @@ def current_contract(employees: DataFrame, contracts: DataFrame, cedula: str | N
     e = employees
     if cedula is not None:
         e = e.where(_trimmed("nrocedula") == F.lit(str(cedula).strip()))
+    if ids is not None:
+        wanted = ids.select(F.trim(F.col(ids.columns[0]).cast("string")).alias("__id")).distinct()
+        e = e.join(wanted, _trimmed("nrocedula") == wanted["__id"], "left_semi")
     e = e.select("codigo", "nrocedula", "nombre", "viaticante", "baseviaticos", _trimmed("nrocedula").alias("__k"))
     c = contracts.where(F.col("estado") == ACTIVE).select(
         _trimmed("establecimiento").alias("__ck"),

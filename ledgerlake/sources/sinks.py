@@ -26,6 +26,13 @@ def publish_csv(df: DataFrame, path: str) -> int:
     return publish(df, path, "csv", CSV_OPTIONS)
 
 
+def append(df: DataFrame, path: str, fmt: str = "parquet") -> int:
+    """Add ``df``'s rows to the table at ``path`` (created when absent); return the rows added."""
+    observation = Observation("appended")
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(path)
+    return int(observation.get["rows"])
+
+
 def create_if_absent(df: DataFrame, path: str) -> None:
     """Create an empty table with ``df``'s schema at ``path`` unless one exists."""
     df.limit(0).write.mode("ignore").parquet(path)

@@ -75,3 +75,12 @@ def test_payment_batch_totals(spark, sf001):
     empty = treasury.payment_batch_totals(batch.limit(0)).first()
     assert (empty.filas, empty.consignacion, empty.imp_4x1000, empty.total_consignacion) == (0, 0, 0, 0)
     assert batch.where(F.col("viatico_a_pagar") != "1").count() == 0
+
+
+def test_append_adds_rows(spark, scratch_dir):
+    from ledgerlake.sources.sinks import append
+
+    path = os.path.join(scratch_dir, "log")
+    assert append(spark.range(4), path) == 4
+    assert append(spark.range(2), path) == 2
+    assert spark.read.parquet(path).count() == 6

@@ -75,3 +75,21 @@ def test_employment_status_rules(spark):
     df = spark.createDataFrame(rows, "b string, c string")
     got = [r.s for r in df.select(staff.employment_status("b", "c").alias("s")).collect()]
     assert got == ["A", "RET", "Suspendido", "A", "RET", "RET", "ACTIVO"]
+
+
+def test_current_contract_by_id_or_table(spark, sf001):
+    e, c, _ = staff._staff(spark, sf001)
+    everyone = {r.nrocedula: r for r in staff.current_contract(e, c).collect()}
+    some = sorted(everyone)[:3]
+    one = staff.current_contract(e, c, cedula=some[0].strip()).collect()
+    assert [r.nrocedula for r in one] == [k for k in everyone if k.strip() == some[0].strip()]
+    ids = spark.createDataFrame([(k.strip(),) for k in some] + [("no-such-id",)], "id string")
+    got = {r.nrocedula for r in staff.current_contract(e, c, ids=ids).collect()}
+    assert got == {k for k in everyone if k.strip() in {x.strip() for x in some}}
+
+
+def test_numeric_id(spark):
+    from ledgerlake.functions.columns import numeric_id
+
+    df = spark.createDataFrame([(" 0077 ",), ("12a",), ("",), (None,), ("-5",)], "t string")
+    assert [r.n for r in df.select(numeric_id("t").alias("n")).collect()] == [77, None, None, None, None]

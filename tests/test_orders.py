@@ -260,3 +260,26 @@ def test_status_counts(sheet_rows):
     got = orders.order_status_counts(cleaned).collect()
     assert {r.estado: r.filas for r in got} == want
     assert [r.filas for r in got] == sorted((r.filas for r in got), reverse=True)
+
+
+def test_load_consolidated_orders_replaces_and_audits(spark, scratch_dir):
+    rows = spark.createDataFrame(MADE_UP, COST_SHEET_ROWS)
+    target = f"{scratch_dir}/cost_orders"
+    audit1 = {r.fuente: (r.filas, r.ordenes) for r in orders.load_consolidated_orders(rows, target).collect()}
+    audit2 = {r.fuente: (r.filas, r.ordenes) for r in orders.load_consolidated_orders(rows, target).collect()}
+    assert audit1 == audit2
+    merged, added = orders.consolidate_orders(rows)
+    assert spark.read.parquet(target).count() == merged.count()
+    assert audit1["POSTVENTA"][0] == added.count()
+    typed = [(f.name, f.dataType) for f in spark.read.parquet(target).schema.fields]
+    assert typed == [(f.name, f.dataType) for f in merged.schema.fields]
+
+
+def test_load_clean_orders_warns_and_reports(spark, scratch_dir, caplog):
+    rows = spark.createDataFrame(MADE_UP, COST_SHEET_ROWS)
+    with caplog.at_level("WARNING", logger="ledgerlake.plans.orders"):
+        written, missing = orders.load_clean_orders(rows, f"{scratch_dir}/clean")
+    assert written == orders.clean_orders(rows).count()
+    assert "b.xlsm:MOVIMIENTO_ORDENES" in caplog.text
+    lacking = {(r.file, r.column_name) for r in missing.collect()}
+    assert ("a.xlsm", "orden_vieja_nueva") in lacking and ("a.xlsm", "orden") not in lacking

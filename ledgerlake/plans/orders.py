@@ -114,34 +114,35 @@ def _sheet_headers(rows: DataFrame, primary_sheet: str, keywords: tuple[str, ...
     """Per sheet: the header row number, whether keywords found it, and the header
     cells (the detected row for the primary sheet, row 3 for any other).
 
-    Only the first 20 rows of a sheet can hold a header, so the aggregation that
-    carries cells (a sort-based one, its buffer holds an array) sees just those
-    rows; each sheet's first row number comes from a hash aggregation over all
-    rows. A sheet whose first row lies beyond row 20 fetches that row with a join
-    against the (normally empty) list of such sheets, which adaptive execution
-    removes when it is empty.
+    One hash-based aggregation per sheet keeps the first row number over all
+    rows and the (at most 20) rows that can hold a header, with their cells;
+    the choice among them is made with array functions. A sheet whose first row
+    lies beyond row 20 fetches that row with a join against the (normally
+    empty) list of such sheets, which adaptive execution drops when it is empty.
     """
     hits = sum(F.exists("cells", _contains_keyword(k)).cast("int") for k in keywords)
-    is_header = hits >= HEADER_MIN_MATCHES
-    row = F.struct("row_no", "cells")
-    early = rows.where(F.col("row_no") <= HEADER_SEARCH_ROWS).groupBy("file", "sheet").agg(
-        F.min(F.when(is_header, row)).alias("__hit"),
-        F.min(row).alias("__early"),
-        F.min(F.when(F.col("row_no") == SECONDARY_HEADER_ROW, row)).alias("__fixed"),
+    candidate = F.struct(
+        F.col("row_no"), (hits >= HEADER_MIN_MATCHES).alias("is_header"), F.col("cells")
     )
-    first = rows.groupBy("file", "sheet").agg(F.min("row_no").alias("__first_no"))
-    late_sheets = first.where(F.col("__first_no") > HEADER_SEARCH_ROWS)
+    per_sheet = rows.groupBy("file", "sheet").agg(
+        F.min("row_no").alias("__first_no"),
+        F.collect_list(F.when(F.col("row_no") <= HEADER_SEARCH_ROWS, candidate)).alias("__cand"),
+    )
+    late_sheets = per_sheet.where(F.col("__first_no") > HEADER_SEARCH_ROWS).select("file", "sheet", "__first_no")
     late = rows.join(late_sheets, ["file", "sheet"]).where(F.col("row_no") == F.col("__first_no")).select(
-        "file", "sheet", F.struct("row_no", "cells").alias("__late")
+        "file", "sheet", F.col("cells").alias("__late_cells")
     )
-    per_sheet = first.join(early, ["file", "sheet"], "left").join(late, ["file", "sheet"], "left")
-    detected = F.coalesce(F.col("__hit"), F.col("__early"), F.col("__late"))
-    return per_sheet.select(
+    cand = F.col("__cand")
+    hit = F.array_min(F.filter(cand, lambda c: c["is_header"]))
+    early = F.array_min(cand)
+    fixed = F.array_min(F.filter(cand, lambda c: c["row_no"] == SECONDARY_HEADER_ROW))
+    detected_cells = F.coalesce(hit["cells"], early["cells"], F.col("__late_cells"))
+    return per_sheet.join(late, ["file", "sheet"], "left").select(
         "file",
         "sheet",
-        detected["row_no"].alias("header_row"),
-        F.col("__hit").isNotNull().alias("found"),
-        F.when(F.col("sheet") == primary_sheet, detected["cells"]).otherwise(F.col("__fixed.cells")).alias("__cells"),
+        F.coalesce(hit["row_no"], F.col("__first_no")).alias("header_row"),
+        hit.isNotNull().alias("found"),
+        F.when(F.col("sheet") == primary_sheet, detected_cells).otherwise(fixed["cells"]).alias("__cells"),
     )
 
 

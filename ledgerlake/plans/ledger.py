@@ -521,6 +521,68 @@ def formatted_statement(statement_rows: DataFrame) -> DataFrame:
     )
 
 
+# Ageing of unsettled advances.
+
+# Age bands in days, inclusive upper bounds; a last band takes everything older.
+AGE_BANDS = ((30, "saldo_0_30"), (60, "saldo_31_60"), (90, "saldo_61_90"))
+OLDEST_BAND = "saldo_mas_90"
+
+
+def advance_ageing(ledger: DataFrame, cut: dt.date | str, code_block: int = DEFAULT_CODE_BLOCK) -> DataFrame:
+    """Outstanding advance balance of every account at ``cut``, split by the age of
+    the advances it is made of.
+
+    Ledger lines up to ``cut`` of kind exactly CONSIGNACION (+) and LEGALIZACION
+    (-), NULL amounts ignored. Settlements pay off the oldest advances first
+    (by date, then line code): an advance is outstanding for the part of the
+    running advance total, in that order, that exceeds all settlements. Each
+    outstanding part falls in the band of its age in days at ``cut``: 0-30,
+    31-60, 61-90, over 90. ``saldo`` is advances minus settlements, so it is
+    negative when more was settled than advanced (then every band is 0). A
+    negative advance line adds nothing to a band but lowers the running total.
+    One row per account with at least one such line.
+    """
+    cut_d = as_date(cut)
+    d, kind = F.col("fechaaplicacion"), F.col("tipodocumento")
+    lines = ledger.where(
+        d.isNotNull() & (d <= F.lit(cut_d)) & F.col("valor").isNotNull() & kind.isin(ADVANCE, SETTLEMENT)
+    )
+    advances = (
+        lines.where(kind == ADVANCE)
+        .groupBy("empleado", "fechaaplicacion", "codigo")
+        .agg(F.sum("valor").alias("__a"))
+    )
+    running = running_total(
+        advances, amount="__a", account="empleado", order_date="fechaaplicacion", order_code="codigo",
+        out="__cum", code_block=code_block,
+    )
+    totals = lines.groupBy("empleado").agg(
+        F.coalesce(F.sum(F.when(kind == ADVANCE, F.col("valor"))), F.lit(0)).alias("__adv"),
+        F.coalesce(F.sum(F.when(kind == SETTLEMENT, F.col("valor"))), F.lit(0)).alias("__set"),
+    )
+    settled = totals.select(F.col("empleado").alias("__e"), "__set")
+    parts = running.join(settled, running["empleado"].eqNullSafe(settled["__e"]), "inner").select(
+        "empleado",
+        F.datediff(F.lit(cut_d), F.col("fechaaplicacion")).alias("__age"),
+        F.greatest(F.least(F.col("__cum") - F.col("__set"), F.col("__a")), F.lit(0)).alias("__out"),
+    )
+    age = F.col("__age")
+    band_aggs, lower = [], None
+    for upper, name in AGE_BANDS:
+        in_band = (age <= upper) if lower is None else ((age > lower) & (age <= upper))
+        band_aggs.append(F.sum(F.when(in_band, F.col("__out")).otherwise(0)).alias(name))
+        lower = upper
+    band_aggs.append(F.sum(F.when(age > lower, F.col("__out")).otherwise(0)).alias(OLDEST_BAND))
+    bands = parts.groupBy("empleado").agg(*band_aggs)
+    names = [name for _, name in AGE_BANDS] + [OLDEST_BAND]
+    b = bands.select(F.col("empleado").alias("__b"), *names)
+    return totals.join(b, totals["empleado"].eqNullSafe(b["__b"]), "left").select(
+        F.col("empleado").alias("cedula"),
+        *[F.coalesce(F.col(n), F.lit(0)).cast(BIG_MONEY).alias(n) for n in names],
+        (F.col("__adv") - F.col("__set")).cast(BIG_MONEY).alias("saldo"),
+    )
+
+
 # Canned questions over the advance and report tables.
 
 
@@ -651,6 +713,10 @@ def run_status_statement_totals(spark: SparkSession, source_dir: str) -> DataFra
     return status_statement_totals(statement_by_status(*_docs(spark, source_dir)))
 
 
+def run_advance_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return advance_ageing(_ledger(spark, source_dir)[0], cut=DEFAULT_CUT)
+
+
 def run_balances_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return balances_as_of(*_ledger(spark, source_dir), cut=DEFAULT_CUT)
 

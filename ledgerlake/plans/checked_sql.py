@@ -93,6 +93,7 @@ def check_statement(spark: SparkSession, sql: str | None) -> tuple[bool, str, st
 
 
 def exposed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The tables a checked query may read, by name, with their declared schemas."""
     return {name: read_table(spark, source_dir, name) for name in EXPOSED_TABLES}
 
 
@@ -108,8 +109,8 @@ def checked_query(
         raise ValueError(reason)
     session = spark.newSession()
     session.conf.set("spark.sql.runSQLOnFiles", "false")
-    for name in EXPOSED_TABLES:
-        read_table(session, source_dir, name).createOrReplaceTempView(name)
+    for name, df in exposed_tables(session, source_dir).items():
+        df.createOrReplaceTempView(name)
     return session.sql(text.rstrip(";")).limit(max_rows)
 
 

@@ -40,19 +40,6 @@ INACTIVE = "Inactivo"
 DEFAULT_COMPANY = "ACME"
 DEFAULT_NOTICE_DAYS = 35
 
-# Benefit amounts stored as numeric text, in roster order.
-BENEFIT_AMOUNTS = (
-    "salario",
-    "auxilioalimentacionmensual",
-    "auxilioalimentacionquincenal",
-    "auxiliovivienda",
-    "rodamiento",
-    "baserodamiento",
-    "valormaximobono",
-    "capacidadendeudamiento",
-)
-
-
 def _today(as_of: dt.date | str | None) -> Column:
     return F.lit(as_date(as_of)) if as_of is not None else F.current_date()
 

@@ -26,8 +26,6 @@ from ledgerlake.sources.tables import read_tables
 DEFAULT_TAX_RATE = Decimal("0.004")
 
 FLAG = "viatico_a_pagar"
-SIMPLE_COLUMNS = ("anio", "mes", "dia", "fecha", "cedula", "empleado", "contrato", "consignacion")
-TAX_COLUMNS = ("imp_4x1000", "total_consignacion")
 
 
 def treasury_report(

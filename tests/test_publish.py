@@ -84,3 +84,8 @@ def test_append_adds_rows(spark, scratch_dir):
     assert append(spark.range(4), path) == 4
     assert append(spark.range(2), path) == 2
     assert spark.read.parquet(path).count() == 6
+
+
+def test_statement_publish_count(spark, sf001, scratch_dir):
+    rows = ledger.run_statement_by_line(spark, sf001)
+    assert ledger.publish_statement(rows, os.path.join(scratch_dir, "stmt")) == rows.count()

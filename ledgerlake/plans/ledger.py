@@ -116,10 +116,18 @@ def _name_sources(advances: DataFrame, reports: DataFrame) -> tuple[DataFrame, D
 
 
 def _attach_names(ledger_rows: DataFrame, adv: DataFrame, rep: DataFrame) -> DataFrame:
+    """Left-join lines to the advance and report lookups by document number.
+
+    Lines without a number can match nothing; they skip the joins, so however
+    many there are they never pile into the one join partition NULL keys hash to.
+    """
     doc = F.col("numerodocumento")
+    matched = ledger_rows.where(doc.isNotNull()).join(adv, doc == F.col("__doc_c"), "left").join(
+        rep, doc == F.col("__doc_l"), "left"
+    )
+    unmatched = ledger_rows.where(doc.isNull())
     return (
-        ledger_rows.join(adv, doc == F.col("__doc_c"), "left")
-        .join(rep, doc == F.col("__doc_l"), "left")
+        matched.unionByName(unmatched, allowMissingColumns=True)
         .withColumn("__name", F.coalesce("__name_c", "__name_l"))
         .withColumn("__obs", F.coalesce("__obs_c", "__obs_l"))
     )

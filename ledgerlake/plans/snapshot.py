@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,17 +44,29 @@ def _new_version() -> str:
 
 
 def snapshot_erp_tables(
-    spark: SparkSession, source_dir: str, snapshot_root: str, tables: tuple[str, ...] = ERP_TABLES
+    spark: SparkSession,
+    source_dir: str | None,
+    snapshot_root: str,
+    tables: tuple[str, ...] = ERP_TABLES,
+    reader: Callable[[SparkSession, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Copy the tables, typed and whole, into a new complete version under ``snapshot_root``.
 
-    Returns (tabla, filas) with the rows each write produced.
+    Tables come from ``<source_dir>/<name>.parquet`` (schemas checked first), or
+    from ``reader(spark, name)`` when given, for example
+    :func:`~ledgerlake.sources.tables.read_jdbc_table` with the database's
+    connection bound in. Returns (tabla, filas) with the rows each write produced.
     """
-    validate_sources(spark, source_dir, tables)
+    if reader is None:
+        validate_sources(spark, source_dir, tables)
+
+        def reader(s: SparkSession, name: str) -> DataFrame:
+            return read_table(s, source_dir, name)
+
     version = f"{snapshot_root.rstrip('/')}/{_new_version()}"
     counts = []
     for name in tables:
-        counts.append((name, publish(read_table(spark, source_dir, name), f"{version}/{name}")))
+        counts.append((name, publish(reader(spark, name), f"{version}/{name}")))
     marker = spark.createDataFrame([(name, n) for name, n in counts], "tabla string, filas bigint")
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{COMPLETE_MARKER}")
     return spark.read.parquet(f"{version}/{COMPLETE_MARKER}")

@@ -213,3 +213,35 @@ def schema_mismatches(actual: T.StructType, declared: T.StructType) -> list[str]
     extra = set(have) - {f.name for f in declared.fields}
     problems.extend(f"undeclared column {name}" for name in sorted(extra))
     return problems
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    partition_column: str = "codigo",
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one ERP table straight from its database, in parallel ranges of a numeric
+    column when bounds are given, and shape it to the declared schema.
+
+    ``DataFrame.to`` reorders the columns and casts them to the declared types,
+    failing on a column that is missing or cannot be cast, as the Parquet
+    readers do.
+    """
+    if lower_bound is not None and upper_bound is not None:
+        df = spark.read.jdbc(
+            url,
+            name,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions")),
+            properties=properties,
+        )
+    else:
+        df = spark.read.jdbc(url, name, properties=properties)
+    return df.to(SCHEMAS[name])

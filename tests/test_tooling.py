@@ -148,3 +148,14 @@ def test_balance_updates_batch_form(spark):
     df = spark.createDataFrame(rows, "empleado string, tipodocumento string, valor decimal(18,2)")
     got = {r.cedula: (r.lineas, r.saldo) for r in balances.balance_updates(df).collect()}
     assert got == {"1": (4, Decimal("18.00")), "2": (2, Decimal("0.00"))}
+
+
+def test_snapshot_with_custom_reader(spark, sf001, scratch_dir):
+    root = os.path.join(scratch_dir, "snapshots")
+    counts = {
+        r.tabla: r.filas
+        for r in snapshot.snapshot_erp_tables(
+            spark, None, root, tables=("otviaticos",), reader=lambda s, name: read_table(s, sf001, name)
+        ).collect()
+    }
+    assert counts == {"otviaticos": read_table(spark, sf001, "otviaticos").count()}

@@ -12,13 +12,14 @@ cap and a time limit.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.tables import read_table, table_path
 
 # Words that make a statement unsafe, checked in this order.
 FORBIDDEN_WORDS = (
@@ -111,7 +112,18 @@ def checked_query(
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in exposed_tables(session, source_dir).items():
         df.createOrReplaceTempView(name)
-    return session.sql(text.rstrip(";")).limit(max_rows)
+    result = session.sql(text.rstrip(";"))
+    # The session still shares the catalog; refuse a statement that reads any file
+    # outside the exposed tables (a catalog table, say).
+    allowed = [_local(table_path(source_dir, n)) for n in EXPOSED_TABLES]
+    outside = [f for f in result.inputFiles() if not any(_local(f).startswith(a) for a in allowed)]
+    if outside:
+        raise ValueError("Solo se permiten las tablas expuestas")
+    return result.limit(max_rows)
+
+
+def _local(path: str) -> str:
+    return re.sub(r"^file:/*", "/", path)
 
 
 def execute_checked_query(

@@ -159,3 +159,14 @@ def test_snapshot_with_custom_reader(spark, sf001, scratch_dir):
         ).collect()
     }
     assert counts == {"otviaticos": read_table(spark, sf001, "otviaticos").count()}
+
+
+def test_checked_query_refuses_catalog_tables(spark, sf001, scratch_dir):
+    # a made-up catalog table outside the exposed ones
+    spark.range(3).write.mode("overwrite").option("path", os.path.join(scratch_dir, "secret")).saveAsTable("secret_rows")
+    rows, err = checked_sql.execute_checked_query(spark, sf001, "SELECT * FROM secret_rows")
+    assert rows is None and err == "Solo se permiten las tablas expuestas"
+    rows, err = checked_sql.execute_checked_query(
+        spark, sf001, "SELECT c.empleado FROM consignacion c JOIN legalizacion l ON c.empleado = l.empleado LIMIT 3"
+    )
+    assert err is None and len(rows) == 3

@@ -10,9 +10,11 @@ sheet, row_no, cells as text). Two kinds of sheet feed the cost table:
   fixed position and mapped onto the same 30 cost columns.
 
 All cell work is done with Spark's array expressions (``exists``,
-``aggregate``, ``get``) inside the JVM. Only one small row per sheet (its
-header) is ever aggregated per key; data rows are never grouped by sheet, so a
-sheet holding a large share of the rows stays spread over many tasks.
+``aggregate``, ``get``) inside the JVM. The only aggregation per sheet is a
+hash aggregation with map-side partial results that keeps the first row number
+and at most 20 candidate header rows; data rows are matched to their sheet's
+small column map by a join and never gathered by sheet, so a sheet holding a
+large share of the rows stays spread over many tasks.
 """
 
 from __future__ import annotations

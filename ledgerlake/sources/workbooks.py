@@ -54,7 +54,16 @@ def _number_text(value: str) -> str:
 
 
 def _text_of(el: ET.Element) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{MAIN_NS}t"))
+    """Text of a string item: its own <t>, or the <t> of each rich-text run
+    (phonetic hints in <rPh> are not part of the text)."""
+    parts = []
+    for child in el:
+        if child.tag == f"{MAIN_NS}t":
+            parts.append(child.text or "")
+        elif child.tag == f"{MAIN_NS}r":
+            t = child.find(f"{MAIN_NS}t")
+            parts.append("" if t is None else (t.text or ""))
+    return "".join(parts)
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:

@@ -71,6 +71,26 @@ def payment_batch(report: DataFrame, selection: DataFrame) -> DataFrame:
     return kept.withColumn(FLAG, F.lit("1"))
 
 
+def selection_issues(report: DataFrame, selection: DataFrame) -> DataFrame:
+    """Selection rows that select no payment row, with the reason.
+
+    A selected number must equal a report row's document number exactly.
+    ``motivo`` is 'ESPACIOS' when it matches one only after trimming spaces and
+    'DESCONOCIDO' otherwise (NULL numbers included). One row per selection row,
+    repeats kept, so the treasurer sees every mark that paid nothing.
+    """
+    numbers = report.select(F.col("contrato").alias("__n")).where(F.col("__n").isNotNull()).distinct()
+    trimmed = numbers.select(F.trim("__n").alias("__t")).distinct()
+    missed = selection.join(numbers, selection["contrato"] == numbers["__n"], "left_anti")
+    tagged = missed.join(trimmed, F.trim(missed["contrato"]) == trimmed["__t"], "left")
+    return tagged.select(
+        "contrato",
+        "selected_at",
+        "usuario",
+        F.when(F.col("__t").isNotNull(), F.lit("ESPACIOS")).otherwise(F.lit("DESCONOCIDO")).alias("motivo"),
+    )
+
+
 def payment_batch_totals(batch: DataFrame) -> DataFrame:
     """Rows, amount, tax and gross over a payment batch; zeros when it is empty."""
     return treasury_totals(batch)
@@ -122,6 +142,11 @@ def run_payment_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_batch(_report(spark, source_dir), selection)
 
 
+def run_selection_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    selection = read_tables(spark, source_dir, "payment_selection")["payment_selection"]
+    return selection_issues(_report(spark, source_dir), selection)
+
+
 def run_treasury_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return treasury_totals(_report(spark, source_dir))
 

@@ -28,6 +28,7 @@ RUNNERS = {
     "treasury_report_simple": treasury.run_treasury_report_simple,
     "payment_batch": treasury.run_payment_batch,
     "treasury_totals": treasury.run_treasury_totals,
+    "selection_issues": treasury.run_selection_issues,
     "expense_detail": expenses.run_expense_detail,
     "allocation_export": expenses.run_allocation_export,
     "work_order_costs": expenses.run_work_order_costs,

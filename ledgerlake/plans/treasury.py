@@ -71,23 +71,31 @@ def payment_batch(report: DataFrame, selection: DataFrame) -> DataFrame:
     return kept.withColumn(FLAG, F.lit("1"))
 
 
-def selection_issues(report: DataFrame, selection: DataFrame) -> DataFrame:
+def selection_issues(report: DataFrame, selection: DataFrame, advances: DataFrame) -> DataFrame:
     """Selection rows that select no payment row, with the reason.
 
     A selected number must equal a report row's document number exactly.
-    ``motivo`` is 'ESPACIOS' when it matches one only after trimming spaces and
-    'DESCONOCIDO' otherwise (NULL numbers included). One row per selection row,
+    ``motivo``: 'ESPACIOS' when it matches one only after trimming spaces;
+    'NO PAGABLE' when it is the number of an advance that is not in the payment
+    list (not posted, or without a ledger line of kind CONSIGNACION);
+    'DESCONOCIDO' otherwise, NULL numbers included. One row per selection row,
     repeats kept, so the treasurer sees every mark that paid nothing.
     """
     numbers = report.select(F.col("contrato").alias("__n")).where(F.col("__n").isNotNull()).distinct()
     trimmed = numbers.select(F.trim("__n").alias("__t")).distinct()
+    known = advances.select(F.col("codigoconsignacion").alias("__k")).where(F.col("__k").isNotNull()).distinct()
     missed = selection.join(numbers, selection["contrato"] == numbers["__n"], "left_anti")
-    tagged = missed.join(trimmed, F.trim(missed["contrato"]) == trimmed["__t"], "left")
+    tagged = missed.join(trimmed, F.trim(missed["contrato"]) == trimmed["__t"], "left").join(
+        known, missed["contrato"] == known["__k"], "left"
+    )
     return tagged.select(
         "contrato",
         "selected_at",
         "usuario",
-        F.when(F.col("__t").isNotNull(), F.lit("ESPACIOS")).otherwise(F.lit("DESCONOCIDO")).alias("motivo"),
+        F.when(F.col("__t").isNotNull(), F.lit("ESPACIOS"))
+        .when(F.col("__k").isNotNull(), F.lit("NO PAGABLE"))
+        .otherwise(F.lit("DESCONOCIDO"))
+        .alias("motivo"),
     )
 
 
@@ -143,8 +151,8 @@ def run_payment_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_selection_issues(spark: SparkSession, source_dir: str) -> DataFrame:
-    selection = read_tables(spark, source_dir, "payment_selection")["payment_selection"]
-    return selection_issues(_report(spark, source_dir), selection)
+    t = read_tables(spark, source_dir, "payment_selection", "consignacion")
+    return selection_issues(_report(spark, source_dir), t["payment_selection"], t["consignacion"])
 
 
 def run_treasury_totals(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from ledgerlake.functions.columns import (
 )
 from ledgerlake.operators.keys import sequence_key
 from ledgerlake.plans.ledger import as_date
-from ledgerlake.session import output_path, run_id
+from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
 from ledgerlake.sources.sinks import publish
 from ledgerlake.sources.tables import read_tables
 
@@ -188,17 +188,16 @@ def work_order_summary(posted_lines: DataFrame) -> DataFrame:
 def publish_work_order_reports(lines: DataFrame, reports: DataFrame, costs_path: str, summary_path: str) -> DataFrame:
     """Write both work-order reports from one read of the posted lines.
 
-    The shared line totals are kept for the two writes (recomputed from the
-    source files if an executor holding them is lost) and released after.
+    The shared line totals are written once to the session's checkpoint folder
+    and both reports read that copy, so they come from the same input even if
+    the source tables change or an executor is lost between the two writes.
     Returns (reporte, filas) with the rows each write produced.
     """
-    shared = posted_work_order_lines(lines, reports).persist()
-    try:
-        costs = publish(work_order_costs(shared), costs_path)
-        summary = publish(work_order_summary(shared), summary_path)
-    finally:
-        shared.unpersist()
     spark = lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    shared = posted_work_order_lines(lines, reports).checkpoint()
+    costs = publish(work_order_costs(shared), costs_path)
+    summary = publish(work_order_summary(shared), summary_path)
     return spark.createDataFrame(
         [("work_order_costs", costs), ("work_order_summary", summary)], "reporte string, filas bigint"
     )

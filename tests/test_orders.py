@@ -283,3 +283,15 @@ def test_load_clean_orders_warns_and_reports(spark, scratch_dir, caplog):
     assert "b.xlsm:MOVIMIENTO_ORDENES" in caplog.text
     lacking = {(r.file, r.column_name) for r in missing.collect()}
     assert ("a.xlsm", "orden_vieja_nueva") in lacking and ("a.xlsm", "orden") not in lacking
+
+
+def test_header_names_random(spark):
+    # made-up header rows: accents, punctuation, padding, empty-name words and repeats
+    rnd = __import__("random").Random(11)
+    pieces = ["OP", "Orden", "VR. CONTRATADO", "cc", "CC", "cc_1", " ", "", "None", "nan", "null", "Ubicación",
+              "ñandú", "--", "_x_", "A  B", "a_b", "DESCRIPCIÓN", "1", "col", "col_1", None, "$", "Cajas Menores"]
+    headers = [[rnd.choice(pieces) for _ in range(rnd.randint(0, 12))] for _ in range(400)]
+    df = spark.createDataFrame([(i, h) for i, h in enumerate(headers)], "i int, h array<string>")
+    got = {r.i: r.n for r in df.select("i", orders.deduplicate_names(F.transform("h", orders.clean_header_name)).alias("n")).collect()}
+    for i, h in enumerate(headers):
+        assert got[i] == py_dedup([py_name(c) for c in h]), h

@@ -295,3 +295,14 @@ def test_header_names_random(spark):
     got = {r.i: r.n for r in df.select("i", orders.deduplicate_names(F.transform("h", orders.clean_header_name)).alias("n")).collect()}
     for i, h in enumerate(headers):
         assert got[i] == py_dedup([py_name(c) for c in h]), h
+
+
+def test_currency_random(spark):
+    # made-up money texts built from digits, '$', '.', ',', '-', spaces and letters
+    rnd = __import__("random").Random(5)
+    alphabet = "0123456789$.,- Na"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 10))) for _ in range(600)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_currency("t").alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == py_money(t), t

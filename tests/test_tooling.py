@@ -170,3 +170,35 @@ def test_checked_query_refuses_catalog_tables(spark, sf001, scratch_dir):
         spark, sf001, "SELECT c.empleado FROM consignacion c JOIN legalizacion l ON c.empleado = l.empleado LIMIT 3"
     )
     assert err is None and len(rows) == 3
+
+
+def _py_verdict(sql):
+    import re
+
+    s = (sql or "").strip()
+    s = re.sub(r"^```sql\s*", "", s, flags=re.IGNORECASE)
+    s = re.sub(r"^```\s*", "", s)
+    s = re.sub(r"```\s*$", "", s).strip()
+    u = s.upper()
+    if not u.startswith("SELECT"):
+        return False, checked_sql.REASON_NOT_SELECT
+    for w in checked_sql.FORBIDDEN_WORDS:
+        if w in u:
+            return False, checked_sql.REASON_FORBIDDEN + w
+    if "INFORMATION_SCHEMA" in u or "PG_" in u:
+        return False, checked_sql.REASON_SYSTEM
+    return True, checked_sql.REASON_OK
+
+
+def test_check_random(spark):
+    import random
+
+    # made-up generated statements assembled from SQL fragments, fences and keywords
+    rnd = random.Random(9)
+    parts = ["SELECT", "select", " ", "\n", "```sql", "```", "* FROM consignacion", "created_at", "updated_by",
+             "WITH t AS", "pg_tables", "information_schema", "drop", ";", "EXEC", "call", "1", "Grant"]
+    stmts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 6))) for _ in range(500)] + [None]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(stmts)], "id long, sql string")
+    got = {r.id: (r.verdict, r.reason) for r in checked_sql.audit_sql_log(df).collect()}
+    for i, s in enumerate(stmts):
+        assert got[i] == _py_verdict(s), repr(s)

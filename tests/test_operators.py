@@ -50,3 +50,15 @@ def test_latest_per_key(spark):
     )
     got = {r.k: r.v for r in latest_per_key(df, ["k"], [F.col("d")], ["v"]).collect()}
     assert got == {"a": "y", "b": "w"}
+
+
+def test_running_total_ties_and_null_accounts(spark):
+    df = _skewed(spark, n=2000, seed=8).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
+    # exact copies of some rows tie on (day, code) and must share a balance
+    df = df.unionByName(df.sample(fraction=0.2, seed=2))
+    got = running_total(df, "amount", "doc", "day", "code", code_block=8)
+    w = Window.partitionBy("doc").orderBy("day", "code").rangeBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("saldo", F.sum("amount").over(w).cast("decimal(38,2)"))
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
+    assert want.exceptAll(got.select(*want.columns)).count() == 0

@@ -118,16 +118,24 @@ def _name_sources(advances: DataFrame, reports: DataFrame) -> tuple[DataFrame, D
 def _attach_names(ledger_rows: DataFrame, adv: DataFrame, rep: DataFrame) -> DataFrame:
     """Left-join lines to the advance and report lookups by document number.
 
-    Lines without a number can match nothing; they skip the joins, so however
-    many there are they never pile into the one join partition NULL keys hash to.
+    A line without a number matches nothing. Its join key is salted with its
+    own line code (and a flag no lookup row carries), so however many such
+    lines there are they spread over the join partitions instead of hashing to
+    the one NULL lands on, and the input is still read in a single pass.
     """
     doc = F.col("numerodocumento")
-    matched = ledger_rows.where(doc.isNotNull()).join(adv, doc == F.col("__doc_c"), "left").join(
-        rep, doc == F.col("__doc_l"), "left"
-    )
-    unmatched = ledger_rows.where(doc.isNull())
+    probe = ledger_rows.withColumn("__no_doc", doc.isNull())
+    if "codigo" in ledger_rows.columns:
+        probe = probe.withColumn("__key", F.coalesce(doc, F.col("codigo").cast("string")))
+    else:
+        probe = probe.withColumn("__key", doc)
+    a = adv.withColumn("__no_doc_c", F.lit(False))
+    r = rep.withColumn("__no_doc_l", F.lit(False))
+    joined = probe.join(
+        a, (F.col("__no_doc") == F.col("__no_doc_c")) & (F.col("__key") == F.col("__doc_c")), "left"
+    ).join(r, (F.col("__no_doc") == F.col("__no_doc_l")) & (F.col("__key") == F.col("__doc_l")), "left")
     return (
-        matched.unionByName(unmatched, allowMissingColumns=True)
+        joined.drop("__no_doc", "__key", "__no_doc_c", "__no_doc_l")
         .withColumn("__name", F.coalesce("__name_c", "__name_l"))
         .withColumn("__obs", F.coalesce("__obs_c", "__obs_l"))
     )
@@ -204,10 +212,35 @@ def statement(
         .groupBy(F.col("codigolegalizacion").alias("__doc_l"))
         .agg(F.max("nombreempleado").alias("__name_l"), F.max("observaciones").alias("__obs_l"))
     )
-    rows = _ledger_statement_rows(_attach_names(collapsed, adv, rep), BIG_MONEY)
-    rows = statement_filter(rows, None, name, None, None)
-    rows = _with_balance(rows, F.col("valor_consignacion") - F.col("valor_legalizacion"), code_block)
-    return _finish_statement(rows)
+    if name is not None:
+        rows = _ledger_statement_rows(_attach_names(collapsed, adv, rep), BIG_MONEY)
+        rows = statement_filter(rows, None, name, None, None)
+        rows = _with_balance(rows, F.col("valor_consignacion") - F.col("valor_legalizacion"), code_block)
+        return _finish_statement(rows)
+    # Without a name filter the names change neither the rows (one lookup row per
+    # number) nor the balance, so they are attached after it: the balance's
+    # bucket totals then never read the advance and report tables.
+    unnamed = collapsed.select(
+        "codigo",
+        "fechaaplicacion",
+        "empleado",
+        "numerodocumento",
+        "tipodocumento",
+        "valor",
+        F.lit(None).cast("string").alias("__name"),
+        F.lit(None).cast("string").alias("__obs"),
+    )
+    rows = _with_balance(
+        _ledger_statement_rows(unnamed, BIG_MONEY).drop("empleado", "observaciones"),
+        F.col("valor_consignacion") - F.col("valor_legalizacion"),
+        code_block,
+    )
+    named = _attach_names(rows.withColumnRenamed("radicado", "numerodocumento"), adv, rep)
+    return _finish_statement(
+        named.withColumnRenamed("numerodocumento", "radicado")
+        .withColumn("empleado", F.col("__name"))
+        .withColumn("observaciones", F.col("__obs"))
+    )
 
 
 def _documents(table: DataFrame, number_col: str, amount_col: str, kind: str) -> DataFrame:

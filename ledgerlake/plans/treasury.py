@@ -155,6 +155,10 @@ def run_selection_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return selection_issues(_report(spark, source_dir), t["payment_selection"], t["consignacion"])
 
 
+def run_payment_batch_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payment_batch_totals(run_payment_batch(spark, source_dir))
+
+
 def run_treasury_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return treasury_totals(_report(spark, source_dir))
 

@@ -27,6 +27,7 @@ RUNNERS = {
     "treasury_report": treasury.run_treasury_report,
     "treasury_report_simple": treasury.run_treasury_report_simple,
     "payment_batch": treasury.run_payment_batch,
+    "payment_batch_totals": treasury.run_payment_batch_totals,
     "treasury_totals": treasury.run_treasury_totals,
     "selection_issues": treasury.run_selection_issues,
     "expense_detail": expenses.run_expense_detail,

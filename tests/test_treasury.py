@@ -61,3 +61,22 @@ def test_payment_batch_selection(spark):
     assert [(r.contrato, r.viatico_a_pagar) for r in batch] == [("A-1", "1")]
     totals = treasury.treasury_totals(report, date_from="2025-01-02").first()
     assert (totals.filas, totals.consignacion) == (1, 20)
+
+
+def test_selection_issues_reasons(spark):
+    lines = spark.createDataFrame(
+        [(1, dt.date(2025, 1, 1), "1", "A-1", "CONSIGNACION", Decimal("10")),
+         (2, dt.date(2025, 1, 2), "2", "A-3", "CONSIGNACION", Decimal("5"))],
+        LINES,
+    )
+    advances = spark.createDataFrame(
+        [("A-1", "a", "CONTABILIZADO"), ("A-2", "b", "PENDIENTE"), ("A-3", "c", "ANULADO")], ADVANCES
+    )
+    # made-up treasurer marks: exact, padded, not payable (pending, cancelled), unknown and NULL
+    marks = [("A-1",), (" A-1 ",), ("A-2",), ("A-3",), ("Z-9",), (None,)]
+    selection = spark.createDataFrame(
+        [(m[0], dt.datetime(2025, 1, 3), "t") for m in marks], "contrato string, selected_at timestamp_ntz, usuario string"
+    )
+    report = treasury.treasury_report(lines, advances)
+    got = sorted((r.contrato or "", r.motivo) for r in treasury.selection_issues(report, selection, advances).collect())
+    assert got == [("", "DESCONOCIDO"), (" A-1 ", "ESPACIOS"), ("A-2", "NO PAGABLE"), ("A-3", "NO PAGABLE"), ("Z-9", "DESCONOCIDO")]

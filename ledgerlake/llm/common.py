@@ -37,11 +37,11 @@ def row_pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> I
 
 
 def with_start(df: DataFrame, group: str, value: str, order: list[str], rows: int,
-               out: str = "start", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+               out: str = "start", tie: str | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Lay the rows of each ``group`` end to end and add where each row starts.
 
     ``out`` is the sum of ``value`` over the rows before this one. The order is
-    pseudorandom but fixed by ``order``, which must tell the rows apart. ``rows``
+    pseudorandom but fixed by ``order``; rows equal in it follow ``tie``. ``rows``
     is the row count of ``df``; it sets how many hash buckets a group is cut
     into, so that a group holding most rows is still numbered by many tasks.
     ``group`` must not be NULL.
@@ -53,7 +53,7 @@ def with_start(df: DataFrame, group: str, value: str, order: list[str], rows: in
         keyed.groupBy(group, "__bucket").agg(F.sum(value).alias("__sum"))
         .select(group, "__bucket", F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__before"))
     )
-    inside = (Window.partitionBy(group, "__bucket").orderBy(*[F.col(c) for c in order])
+    inside = (Window.partitionBy(group, "__bucket").orderBy(*order, *[tie] * bool(tie))
               .rowsBetween(Window.unboundedPreceding, -1))
     return (
         keyed.withColumn("__within", F.coalesce(F.sum(value).over(inside), F.lit(0)))

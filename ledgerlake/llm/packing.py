@@ -26,8 +26,9 @@ from ledgerlake.llm.common import read_documents, row_pieces, stored, with_start
 SEQUENCE_TOKENS = 2048
 END_ID = 1
 WHOLE, BINARY, BOTH = 0, 1, 2
-CACHED_CHUNKS = 400_000
-CHUNK = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
+CACHED_CHUNKS = 600_000
+# White space and a word of Latin letters, if white space or ASCII punctuation follows; else all up to white space.
+CHUNK = re.compile(r"[ \n\t\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^ \n\t\r!-/:-@\[-`{-~])|[^ \n\t\r]+)|[ \n\t\r]+")
 
 
 class _OddSpace(Exception):
@@ -37,13 +38,14 @@ class _OddSpace(Exception):
 class ChunkEncoder(dict):
     """Token ids of text as little-endian 32-bit bytes, remembered per word.
 
-    A byte-level BPE never merges across the change from a word to white space,
-    so a text's ids are those of its chunks (white space, then a word) in a row.
+    A byte-level BPE never merges across the end of a word, so a text's ids are
+    those of its chunks (white space and a word, or punctuation) in a row.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -51,9 +53,10 @@ class ChunkEncoder(dict):
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1] not in " \n\t\r" and chunk[-1].isspace():
             raise _OddSpace
-        ids = self._ids(chunk)
+        ids = self.older.get(chunk) or self._ids(chunk)
         if len(chunk) <= 64:
-            if len(self) >= CACHED_CHUNKS:
+            if len(self) >= CACHED_CHUNKS:  # what is used again comes back from the older half
+                self.older = dict(self)
                 self.clear()
             self[chunk] = ids
         return ids

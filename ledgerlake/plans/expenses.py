@@ -29,8 +29,8 @@ from ledgerlake.functions.columns import (
 )
 from ledgerlake.operators.keys import sequence_key
 from ledgerlake.plans.ledger import as_date
-from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
-from ledgerlake.sources.sinks import publish
+from ledgerlake.session import ensure_checkpoint_dir, output_path
+from ledgerlake.sources.sinks import publish, published
 from ledgerlake.sources.tables import read_tables
 
 BIG_MONEY = "decimal(38,2)"
@@ -196,8 +196,8 @@ def publish_work_order_reports(lines: DataFrame, reports: DataFrame, costs_path:
     spark = lines.sparkSession
     ensure_checkpoint_dir(spark)
     shared = posted_work_order_lines(lines, reports).checkpoint()
-    costs = publish(work_order_costs(shared), costs_path)
-    summary = publish(work_order_summary(shared), summary_path)
+    costs = publish(work_order_costs(shared), costs_path, ordered=True)
+    summary = publish(work_order_summary(shared), summary_path, ordered=True)
     return spark.createDataFrame(
         [("work_order_costs", costs), ("work_order_summary", summary)], "reporte string, filas bigint"
     )
@@ -281,29 +281,30 @@ def _tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame
 
 
 def run_expense_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    return expense_detail(*_tables(spark, source_dir, "linealegalizacion", "legalizacion", "otviaticos"))
+    tables = _tables(spark, source_dir, "linealegalizacion", "legalizacion", "otviaticos")
+    return published(expense_detail(*tables), "expense_detail", ordered=True)
 
 
 def run_allocation_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return allocation_export(*_tables(spark, source_dir, "linealegalizacion", "legalizacion"))
+    tables = _tables(spark, source_dir, "linealegalizacion", "legalizacion")
+    return published(allocation_export(*tables), "allocation_export", ordered=True)
 
 
 def run_work_order_costs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return work_order_costs(posted_work_order_lines(*_tables(spark, source_dir, "linealegalizacion", "legalizacion")))
+    lines = posted_work_order_lines(*_tables(spark, source_dir, "linealegalizacion", "legalizacion"))
+    return published(work_order_costs(lines), "work_order_costs", ordered=True)
 
 
 def run_work_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return work_order_summary(
-        posted_work_order_lines(*_tables(spark, source_dir, "linealegalizacion", "legalizacion"))
-    )
+    lines = posted_work_order_lines(*_tables(spark, source_dir, "linealegalizacion", "legalizacion"))
+    return published(work_order_summary(lines), "work_order_summary", ordered=True)
 
 
 def run_publish_work_order_reports(spark: SparkSession, source_dir: str) -> DataFrame:
-    rid = run_id()
     return publish_work_order_reports(
         *_tables(spark, source_dir, "linealegalizacion", "legalizacion"),
-        costs_path=output_path(spark, "work_order_costs", rid),
-        summary_path=output_path(spark, "work_order_summary", rid),
+        costs_path=output_path(spark, "reports", "work_order_costs"),
+        summary_path=output_path(spark, "reports", "work_order_summary"),
     )
 
 
@@ -325,14 +326,3 @@ def run_reports_above_amount(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_top_spend_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_spend_categories(*_tables(spark, source_dir, "linealegalizacion"))
-
-
-# Publishing: replace the previous version and return the rows written.
-
-
-def publish_expense_detail(rows: DataFrame, path: str) -> int:
-    return publish(rows, path)
-
-
-def publish_allocation_export(rows: DataFrame, path: str) -> int:
-    return publish(rows, path)

@@ -37,7 +37,8 @@ from ledgerlake.functions.columns import (
 )
 from ledgerlake.operators.running import DEFAULT_CODE_BLOCK, running_total
 from ledgerlake.operators.totals import report_totals
-from ledgerlake.sources.sinks import publish, publish_csv
+from ledgerlake.session import output_path
+from ledgerlake.sources.sinks import publish_csv, published
 from ledgerlake.sources.tables import read_tables
 
 MONEY = "decimal(18,2)"
@@ -425,7 +426,7 @@ def _weighted_movements(ledger: DataFrame, index: DataFrame, extra_keys: list[st
     return per_doc.join(index, per_doc["numerodocumento"] == index["doc"], "left").select(
         "empleado",
         *extra_keys,
-        (F.col("__mov") * F.coalesce(F.col("fanout"), F.lit(1)).cast("int")).alias("__mov"),
+        (F.col("__mov") * F.coalesce(F.col("fanout"), F.lit(1)).cast("decimal(20,0)")).alias("__mov"),
         F.col("name"),
     )
 
@@ -658,15 +659,17 @@ def monthly_trend(advances: DataFrame, reports: DataFrame, as_of: dt.date | str
     m1 = (m2 - dt.timedelta(days=1)).replace(day=1)
     m0 = (m1 - dt.timedelta(days=1)).replace(day=1)
     months = (m0, m1, m2)
-    rows = advances.select(
+    after = (m2 + dt.timedelta(days=31)).replace(day=1)
+    in_range = (F.col("fechaaplicacion") >= F.lit(m0)) & (F.col("fechaaplicacion") < F.lit(after))
+    rows = advances.where(in_range).select(
         F.lit(True).alias("__adv"), F.trunc("fechaaplicacion", "month").alias("__m"), F.col("valor").alias("__v")
     ).unionByName(
-        reports.select(
+        reports.where(in_range).select(
             F.lit(False).alias("__adv"),
             F.trunc("fechaaplicacion", "month").alias("__m"),
             F.col("valortotal").alias("__v"),
         )
-    ).where(F.col("__m").isin(*[F.lit(m) for m in months]))
+    )
     aggs = []
     for i, m in enumerate(months):
         for tag, is_adv in (("c", True), ("l", False)):
@@ -696,7 +699,7 @@ def top_advance_employee(advances: DataFrame, year: int | None = None) -> DataFr
     """The employee with the most advances in ``year`` (ties: lowest ID, NULL last)."""
     y = year or dt.date.today().year
     return (
-        advances.where(F.year("fechaaplicacion") == F.lit(y))
+        advances.where((F.col("fechaaplicacion") >= F.lit(dt.date(y, 1, 1))) & (F.col("fechaaplicacion") <= F.lit(dt.date(y, 12, 31))))
         .groupBy("empleado")
         .agg(F.max("nombreempleado").alias("nombreempleado"), F.count(F.lit(1)).alias("consignaciones"))
         .orderBy(F.desc("consignaciones"), F.asc_nulls_last("empleado"))
@@ -712,8 +715,6 @@ LEDGER_TABLES = ("transaccionviaticos", "consignacion", "legalizacion")
 DEFAULT_CUT = dt.date(2025, 6, 30)
 DEFAULT_FIRST_MONTH = dt.date(2025, 1, 1)
 DEFAULT_LAST_MONTH = dt.date(2025, 12, 1)
-DEFAULT_TREND_DATE = dt.date(2025, 3, 15)
-DEFAULT_TOP_YEAR = 2025
 
 
 def _ledger(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -727,19 +728,19 @@ def _docs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def run_statement_by_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    return statement_by_line(*_ledger(spark, source_dir))
+    return published(statement_by_line(*_ledger(spark, source_dir)), "statement_by_line")
 
 
 def run_statement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return statement(*_ledger(spark, source_dir))
+    return published(statement(*_ledger(spark, source_dir)), "statement")
 
 
 def run_statement_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return statement_by_status(*_docs(spark, source_dir))
+    return published(statement_by_status(*_docs(spark, source_dir)), "statement_by_status")
 
 
 def run_posted_statement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return posted_statement(*_docs(spark, source_dir))
+    return published(posted_statement(*_docs(spark, source_dir)), "posted_statement")
 
 
 def run_statement_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -759,7 +760,7 @@ def run_advance_ageing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_balances_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return balances_as_of(*_ledger(spark, source_dir), cut=DEFAULT_CUT)
+    return published(balances_as_of(*_ledger(spark, source_dir), cut=DEFAULT_CUT), "balances_as_of")
 
 
 def run_balances_total_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -783,7 +784,10 @@ def run_repeated_document_numbers(spark: SparkSession, source_dir: str) -> DataF
 
 
 def run_formatted_statement_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    return formatted_statement(statement(*_ledger(spark, source_dir)))
+    """Write the statement as a CSV export and return its text."""
+    rows = formatted_statement(run_statement(spark, source_dir))
+    publish_csv(rows, output_path(spark, "reports", "formatted_statement"))
+    return rows
 
 
 def run_advance_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -803,18 +807,11 @@ def run_advances_per_employee(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monthly_trend(*_docs(spark, source_dir), as_of=DEFAULT_TREND_DATE)
+    return monthly_trend(*_docs(spark, source_dir))
 
 
 def run_top_advance_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_advance_employee(_docs(spark, source_dir)[0], year=DEFAULT_TOP_YEAR)
-
-
-# Publishing: replace the previous version and return the rows written.
-
-
-def publish_statement(rows: DataFrame, path: str) -> int:
-    return publish(rows, path)
+    return top_advance_employee(_docs(spark, source_dir)[0])
 
 
 def publish_statement_csv(rows: DataFrame, path: str) -> int:

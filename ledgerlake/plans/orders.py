@@ -10,11 +10,10 @@ sheet, row_no, cells as text). Two kinds of sheet feed the cost table:
   fixed position and mapped onto the same 30 cost columns.
 
 All cell work is done with Spark's array expressions (``exists``,
-``aggregate``, ``get``) inside the JVM. The only aggregation per sheet is a
-hash aggregation with map-side partial results that keeps the first row number
-and at most 20 candidate header rows; data rows are matched to their sheet's
-small column map by a join and never gathered by sheet, so a sheet holding a
-large share of the rows stays spread over many tasks.
+``aggregate``, ``get``) inside the JVM. Headers are looked for in the first 20
+rows of a sheet only. What is found, one small row per sheet, is written once;
+data rows meet it in a join and are never gathered by sheet, so a sheet holding
+a large share of the rows stays spread over many tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +26,10 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import exact_integer, parse_currency
 from ledgerlake.operators.merge import priority_merge
 from ledgerlake.operators.quantiles import exact_quantiles
-from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
-from ledgerlake.sources.sinks import create_if_absent, publish
+from ledgerlake.session import ensure_checkpoint_dir
+from ledgerlake.sources.sinks import published, stored
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.workbooks import decode_workbooks
 
 log = logging.getLogger(__name__)
 
@@ -112,47 +112,47 @@ def _contains_keyword(keyword: str):
     return lambda c: F.coalesce(F.upper(c).contains(keyword), F.lit(False))
 
 
-def _sheet_headers(rows: DataFrame, primary_sheet: str, keywords: tuple[str, ...] = HEADER_KEYWORDS) -> DataFrame:
-    """Per sheet: the header row number, whether keywords found it, and the header
-    cells (the detected row for the primary sheet, row 3 for any other).
+def sheet_starts(rows: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS) -> DataFrame:
+    """Per sheet: its first row number and the rows its header can be in, with their cells.
 
-    One hash-based aggregation per sheet keeps the first row number over all
-    rows and the (at most 20) rows that can hold a header, with their cells;
-    the choice among them is made with array functions. A sheet whose first row
-    lies beyond row 20 fetches that row with a join against the (normally
-    empty) list of such sheets, which adaptive execution drops when it is empty.
+    Cells are read from the first 20 rows of each sheet only, which the scan
+    filters. A sheet with nothing written there, normally none, also gets its
+    first row and its first row with text. The result has one small row per
+    sheet and is written once, so that the planner knows its size.
     """
     hits = sum(F.exists("cells", _contains_keyword(k)).cast("int") for k in keywords)
-    candidate = F.struct(
-        F.col("row_no"), (hits >= HEADER_MIN_MATCHES).alias("is_header"), F.col("cells")
-    )
-    per_sheet = rows.groupBy("file", "sheet").agg(
-        F.min("row_no").alias("__first_no"),
-        F.collect_list(F.when(F.col("row_no") <= HEADER_SEARCH_ROWS, candidate)).alias("__cand"),
-    )
-    late_sheets = per_sheet.where(F.col("__first_no") > HEADER_SEARCH_ROWS).select("file", "sheet", "__first_no")
-    late = rows.join(late_sheets, ["file", "sheet"]).where(F.col("row_no") == F.col("__first_no")).select(
-        "file", "sheet", F.col("cells").alias("__late_cells")
-    )
-    cand = F.col("__cand")
-    hit = F.array_min(F.filter(cand, lambda c: c["is_header"]))
-    early = F.array_min(cand)
-    fixed = F.array_min(F.filter(cand, lambda c: c["row_no"] == SECONDARY_HEADER_ROW))
-    detected_cells = F.coalesce(hit["cells"], early["cells"], F.col("__late_cells"))
-    return per_sheet.join(late, ["file", "sheet"], "left").select(
-        "file",
-        "sheet",
-        F.coalesce(hit["row_no"], F.col("__first_no")).alias("header_row"),
-        hit.isNotNull().alias("found"),
-        F.when(F.col("sheet") == primary_sheet, detected_cells).otherwise(fixed["cells"]).alias("__cells"),
-    )
-
-
-def sheet_header_rows(rows: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS) -> DataFrame:
+    row = F.struct("row_no", (hits >= HEADER_MIN_MATCHES).alias("is_header"), _has_text(F.col("cells")).alias("has_text"), "cells")
+    sheets = rows.groupBy("file", "sheet").agg(F.min("row_no").alias("first_no"))
+    early = rows.where(F.col("row_no") <= HEADER_SEARCH_ROWS).groupBy("file", "sheet").agg(F.collect_list(row).alias("top"))
+    starts = stored(sheets.join(early, ["file", "sheet"], "left"), "sheet-starts")
+
+    late = starts.where(F.coalesce(~F.exists("top", lambda r: r["has_text"]), F.lit(True)))
+    if late.isEmpty():
+        return starts
+    wanted = rows.where(F.col("row_no") > HEADER_SEARCH_ROWS).join(late.select("file", "sheet", "first_no"), ["file", "sheet"])
+    plain = F.struct("row_no", F.lit(False).alias("is_header"), _has_text(F.col("cells")).alias("has_text"), "cells")
+    firsts = wanted.groupBy("file", "sheet").agg(
+        F.array_compact(F.array(F.min(F.when(F.col("row_no") == F.col("first_no"), plain)),
+                                F.min(F.when(_has_text(F.col("cells")), plain)))).alias("later"))
+    empty = F.array().cast(starts.schema["top"].dataType)
+    top = F.concat(F.coalesce("top", empty), F.coalesce("later", empty))
+    return stored(starts.join(firsts, ["file", "sheet"], "left").withColumn("top", top).drop("later"), "sheet-starts")
+
+
+def sheet_header_rows(rows: DataFrame, keywords: tuple[str, ...] = HEADER_KEYWORDS, starts: DataFrame | None = None) -> DataFrame:
     """Header row of every sheet: the first of its first 20 rows where two or more
     keywords each occur in some upper-cased cell; the sheet's first row (and
     ``found`` false) when none does."""
-    return _sheet_headers(rows, PRIMARY_SHEET, keywords).drop("__cells")
+    starts = sheet_starts(rows, keywords) if starts is None else starts
+    hit = F.array_min(F.transform(F.filter("top", lambda r: r["is_header"]), lambda r: r["row_no"]))
+    return starts.select("file", "sheet", F.coalesce(hit, "first_no").alias("header_row"), hit.isNotNull().alias("found"))
+
+
+def sheets_without_header(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
+    """Every primary sheet in which no header row was found, with the row used instead."""
+    primary = rows.where(F.col("sheet") == primary_sheet)
+    starts = sheet_starts(primary) if starts is None else starts.where(F.col("sheet") == primary_sheet)
+    return _table_headers(starts).where(~F.col("found")).select("file", "sheet", "header_row")
 
 
 def clean_header_name(cell: Column) -> Column:
@@ -191,33 +191,50 @@ def deduplicate_names(names: Column) -> Column:
     return F.aggregate(names, F.array().cast("array<string>"), step)
 
 
-def _header_names(rows: DataFrame, primary_sheet: str) -> DataFrame:
-    """Per sheet: header row number and the cleaned, de-duplicated names array."""
-    headers = _sheet_headers(rows, primary_sheet)
-    return headers.select(
-        "file", "sheet", "header_row", deduplicate_names(F.transform("__cells", clean_header_name)).alias("__names")
-    )
+def _names(cells: Column) -> Column:
+    return deduplicate_names(F.transform(cells, clean_header_name))
+
+
+def _cells_at(row_no: Column) -> Column:
+    return F.get(F.filter("top", lambda r: r["row_no"] == row_no), F.lit(0))["cells"]
+
 
+def _table_headers(starts: DataFrame) -> DataFrame:
+    """Per sheet the header of its cost table: the first row after the first one with
+    text that holds two keywords, within the first 20 rows; else that first row itself.
 
-def sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFrame:
+    A title above the table can hold keywords too, so it is never taken for the header
+    when a later row qualifies.
+    """
+    first = F.array_min(F.transform(F.filter("top", lambda r: r["has_text"]), lambda r: r["row_no"]))
+    hit = F.array_min(F.transform(F.filter("top", lambda r: r["is_header"] & (r["row_no"] > F.col("first_text"))), lambda r: r["row_no"]))
+    return starts.withColumn("first_text", first).where(F.col("first_text").isNotNull()).select(
+        "file", "sheet", F.coalesce(hit, "first_text").alias("header_row"), hit.isNotNull().alias("found"), "top")
+
+
+def sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
     """Cleaned, de-duplicated header names of every sheet, one row per header cell."""
-    named = _header_names(rows, primary_sheet)
+    starts = sheet_starts(rows) if starts is None else starts
+    header = F.when(F.col("sheet") == primary_sheet, F.col("header_row")).otherwise(SECONDARY_HEADER_ROW)
+    named = starts.join(sheet_header_rows(rows, starts=starts), ["file", "sheet"]).select(
+        "file", "sheet", _names(_cells_at(header)).alias("__names"))
     return named.select("file", "sheet", F.posexplode("__names").alias("position", "name")).select(
         "file", "sheet", F.col("position").cast("int").alias("position"), "name"
     )
 
 
-def missing_sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFrame:
+def missing_sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
     """Expected cost columns absent from each primary sheet's cleaned header."""
-    sheets = sheet_header_rows(rows).where(F.col("sheet") == primary_sheet).select("file", "sheet")
+    starts = sheet_starts(rows.where(F.col("sheet") == primary_sheet)) if starts is None else starts
+    sheets = starts.where(F.col("sheet") == primary_sheet).select("file", "sheet")
     expected = sheets.select("file", "sheet", F.explode(F.array(*[F.lit(c) for c in COST_COLUMNS])).alias("column_name"))
-    have = sheet_columns(rows, primary_sheet).where(F.col("sheet") == primary_sheet).select(
+    have = sheet_columns(rows, primary_sheet, starts).where(F.col("sheet") == primary_sheet).select(
         "file", "sheet", F.col("name").alias("column_name")
     )
     return expected.join(have, ["file", "sheet", "column_name"], "left_anti")
 
 
-def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFrame:
+def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
     """Typed 30-column cost table from the primary sheets.
 
     Every row below the detected header with some non-empty cell, repeats and
@@ -226,22 +243,14 @@ def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFra
     money columns are parsed from currency text.
     """
     primary = rows.where(F.col("sheet") == primary_sheet)
+    starts = sheet_starts(primary) if starts is None else starts.where(F.col("sheet") == primary_sheet)
     names = F.col("__names")
-    layout = (
-        _header_names(primary, primary_sheet)
-        .select(
-            "file",
-            "sheet",
-            "header_row",
-            F.when(F.size(names) > 0, F.map_from_arrays(names, F.sequence(F.lit(0), F.size(names) - 1)))
-            .otherwise(F.create_map().cast("map<string,int>"))
-            .alias("__pos"),
-        )
-    )
-    # One small row per sheet. Adaptive execution measures it after the header
-    # aggregation and broadcasts it when it is under the broadcast threshold, so a
-    # huge sheet's rows stay spread over many tasks; past the threshold the join
-    # shuffles and skewed partitions are split.
+    positions = F.when(F.size(names) > 0, F.map_from_arrays(names, F.sequence(F.lit(0), F.size(names) - 1))).otherwise(
+        F.create_map().cast("map<string,int>"))
+    # One small row per sheet, read back from storage: the planner broadcasts it while
+    # it is under the threshold, and then no row with cells is shuffled.
+    layout = _table_headers(starts).withColumn("__names", _names(_cells_at(F.col("header_row")))).select(
+        "file", "sheet", "header_row", positions.alias("__pos"))
     data = primary.join(layout, ["file", "sheet"]).where(
         (F.col("row_no") > F.col("header_row")) & _has_text(F.col("cells"))
     )
@@ -256,16 +265,6 @@ def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET) -> DataFra
     return data.select(*out)
 
 
-def warn_headers_not_found(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, shown: int = 50) -> int:
-    """Log the sheets whose header was not found; return how many there are."""
-    missing = sheet_header_rows(rows.where(F.col("sheet") == primary_sheet)).where(~F.col("found"))
-    n = missing.count()
-    if n:
-        examples = [f"{r.file}:{r.sheet}" for r in missing.limit(shown).collect()]
-        log.warning("header not found in %d sheet(s), first row used: %s", n, ", ".join(examples))
-    return n
-
-
 def secondary_orders_mapped(rows: DataFrame, secondary_sheet: str = SECONDARY_SHEET) -> DataFrame:
     """After-sales rows mapped onto the cost columns, with derived codes, tagged POSTVENTA."""
     data = rows.where(
@@ -298,13 +297,13 @@ def secondary_orders_mapped(rows: DataFrame, secondary_sheet: str = SECONDARY_SH
 
 
 def consolidate_orders(
-    rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, secondary_sheet: str = SECONDARY_SHEET
+    rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, secondary_sheet: str = SECONDARY_SHEET, starts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Primary cost rows plus after-sales rows whose order number no primary row has.
 
     Returns (consolidated rows, the after-sales rows the merge added).
     """
-    primary = clean_orders(rows, primary_sheet).withColumn("fuente", F.lit(PRIMARY_SOURCE))
+    primary = clean_orders(rows, primary_sheet, starts).withColumn("fuente", F.lit(PRIMARY_SOURCE))
     secondary = secondary_orders_mapped(rows, secondary_sheet)
     return priority_merge(primary, secondary, "orden")
 
@@ -317,22 +316,28 @@ def load_audit(consolidated: DataFrame) -> DataFrame:
     )
 
 
-def load_consolidated_orders(rows: DataFrame, target_path: str) -> DataFrame:
-    """Create the typed target if absent, replace it with the consolidated rows in one
-    write, and return the audit (rows and distinct orders per source)."""
-    merged, _ = consolidate_orders(rows)
-    create_if_absent(merged, target_path)
-    publish(merged, target_path)
-    spark = rows.sparkSession
-    return load_audit(spark.read.schema(merged.schema).parquet(target_path))
+def load_orders(rows: DataFrame, consolidated: bool = True) -> DataFrame:
+    """Load the cost table in one write and return it; the primary sheets alone unless ``consolidated``.
+
+    Three reports are published with it: sheets_without_header, missing_sheet_columns
+    and, for the consolidated table, load_audit.
+    """
+    starts = sheet_starts(rows)
+    without = published(sheets_without_header(rows, starts=starts), "sheets_without_header")
+    published(missing_sheet_columns(rows, starts=starts), "missing_sheet_columns")
+    if missing := without.count():
+        log.warning("no header found in %d sheets; the report sheets_without_header lists them", missing)
+    if not consolidated:
+        return published(clean_orders(rows, starts=starts), "clean_orders")
+    loaded = published(consolidate_orders(rows, starts=starts)[0], "cost_orders")
+    published(load_audit(loaded), "load_audit")
+    return loaded
 
 
-def load_clean_orders(rows: DataFrame, target_path: str) -> tuple[int, DataFrame]:
-    """Warn about sheets without a header, replace the cost table with the cleaned
-    rows and return (rows written, expected columns each sheet lacks)."""
-    warn_headers_not_found(rows)
-    written = publish(clean_orders(rows), target_path)
-    return written, missing_sheet_columns(rows)
+def load_cost_workbooks(files: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """From workbook files (path, content) to the loaded cost table: decode, clean, merge and load; returns the loaded rows."""
+    decoded = decode_workbooks(files, relative_to, [PRIMARY_SHEET, SECONDARY_SHEET])
+    return load_orders(stored(decoded, "decoded-workbooks"))
 
 
 def _money_values(orders: DataFrame) -> DataFrame:
@@ -428,7 +433,7 @@ def run_missing_sheet_columns(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def run_clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_orders(_rows(spark, source_dir))
+    return load_orders(_rows(spark, source_dir), consolidated=False)
 
 
 def run_secondary_orders_mapped(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,17 +441,13 @@ def run_secondary_orders_mapped(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def run_consolidate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return consolidate_orders(_rows(spark, source_dir))[0]
+    return load_orders(_rows(spark, source_dir))
 
 
 def run_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_audit(consolidate_orders(_rows(spark, source_dir))[0])
 
 
-def run_load_consolidated_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return load_consolidated_orders(_rows(spark, source_dir), output_path(spark, "cost_orders", run_id()))
-
-
 def run_profile_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_orders(clean_orders(_rows(spark, source_dir)))
 

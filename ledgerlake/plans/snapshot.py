@@ -10,24 +10,14 @@ is written.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import lake_dir
-from ledgerlake.sources.sinks import publish
+from ledgerlake.sources.sinks import write_counted
 from ledgerlake.sources.tables import ERP_TABLES, SCHEMAS, read_table, schema_mismatches, table_path
-
-COMPLETE_MARKER = "_COMPLETE"
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
+from ledgerlake.sources.versions import latest_version, mark_complete, new_version
 
 def validate_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ...] = ERP_TABLES) -> None:
     """Fail, before writing anything, when a source file's columns differ from the declared schema."""
@@ -39,10 +29,6 @@ def validate_sources(spark: SparkSession, source_dir: str, tables: tuple[str, ..
         raise ValueError("source tables do not match their declared schemas: " + "; ".join(problems))
 
 
-def _new_version() -> str:
-    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
 def snapshot_erp_tables(
     spark: SparkSession,
     source_dir: str | None,
@@ -63,31 +49,18 @@ def snapshot_erp_tables(
         def reader(s: SparkSession, name: str) -> DataFrame:
             return read_table(s, source_dir, name)
 
-    version = f"{snapshot_root.rstrip('/')}/{_new_version()}"
+    version = new_version(snapshot_root)
     counts = []
     for name in tables:
-        counts.append((name, publish(reader(spark, name), f"{version}/{name}")))
-    marker = spark.createDataFrame([(name, n) for name, n in counts], "tabla string, filas bigint")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{version}/{COMPLETE_MARKER}")
-    return spark.read.parquet(f"{version}/{COMPLETE_MARKER}")
-
-
-def latest_snapshot(spark: SparkSession, snapshot_root: str) -> str | None:
-    """Folder of the newest complete snapshot version, or None when there is none."""
-    fs, root = _fs_and_path(spark, snapshot_root)
-    if not fs.exists(root):
-        return None
-    versions = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()), reverse=True)
-    for v in versions:
-        _, marker = _fs_and_path(spark, f"{snapshot_root.rstrip('/')}/{v}/{COMPLETE_MARKER}")
-        if fs.exists(marker):
-            return f"{snapshot_root.rstrip('/')}/{v}"
-    return None
+        counts.append((name, write_counted(reader(spark, name), f"{version}/{name}")))
+    spark.createDataFrame(counts, "tabla string, filas bigint").coalesce(1).write.parquet(f"{version}/_counts")
+    mark_complete(spark, version)
+    return spark.read.parquet(f"{version}/_counts")
 
 
 def read_snapshot_table(spark: SparkSession, snapshot_root: str, name: str) -> DataFrame:
     """One table of the newest complete snapshot, with its declared schema."""
-    version = latest_snapshot(spark, snapshot_root)
+    version = latest_version(spark, snapshot_root)
     if version is None:
         raise FileNotFoundError(f"no complete snapshot under {snapshot_root}")
     return spark.read.schema(SCHEMAS[name]).parquet(f"{version}/{name}")

@@ -12,15 +12,15 @@ WITH f AS (
        c.jefe AS jefe_inmediato,
        c.regional AS regional_que_reporta,
        c.centrocosto AS centro_de_costo,
-       CAST(NULLIF(TRIM(c.cuenta), '') AS DECIMAL(18,2)) AS cuenta,
+       CAST(NULLIF(TRIM(c.cuenta), '') AS DECIMAL(38,6)) AS cuenta,
        CAST(NULLIF(TRIM(c.tipocontable), '') AS DECIMAL(18,2)) AS tipo,
        c.nomina AS nomina,
-       CAST(NULLIF(TRIM(c.riesgoarl), '') AS DECIMAL(18,2)) AS riesgo_arl,
+       CAST(NULLIF(TRIM(c.riesgoarl), '') AS DECIMAL(38,6)) AS riesgo_arl,
        c.arl AS arl,
        e.correocorporativo AS correo_corporativo,
        CASE WHEN e.viaticante THEN 'SI' ELSE 'NO' END AS viaticante,
-       CAST(ROUND(COALESCE(e.baseviaticos, 0), 0) AS BIGINT) AS base_viaticos,
-       c.numerocontrato AS numero_contrato,
+       CAST(COALESCE(e.baseviaticos, 0) AS DECIMAL(18,2)) AS base_viaticos,
+       TRIM(c.numerocontrato) AS numero_contrato,
        c.estado AS estado_contrato,
        c.tipo AS tipo_de_contrato,
        c.ciudadcontratacion AS ciudad_contratacion,
@@ -31,7 +31,7 @@ WITH f AS (
        CASE WHEN c.fecharetiro IN (DATE '1900-01-01', DATE '1900-01-02', DATE '1990-01-01') THEN NULL ELSE c.fecharetiro END AS fecha_retiro,
        CASE WHEN c.estado = 'Activo' AND UPPER(TRIM(COALESCE(c.empresa, ''))) = 'ACME' THEN CAST(c.fechavencimiento - INTERVAL 35 DAY AS DATE) END AS carta_de_prorroga,
        c.observaciones AS observaciones_contrato,
-       b.contrato AS numero_beneficio,
+       TRIM(b.contrato) AS numero_beneficio,
        b.estado AS estado_beneficio,
        CAST(NULLIF(TRIM(b.salario), '') AS DECIMAL(18,2)) AS salario,
        b.auxiliolegaltransporte AS auxilio_legal_transporte,
@@ -46,7 +46,7 @@ WITH f AS (
        CASE WHEN b.autorizacionhorasextras THEN 'SI' ELSE 'NO' END AS autorizan_horas_extras,
        b.observaciones AS observaciones_beneficio,
        c.banco AS banco,
-       CAST(NULLIF(TRIM(c.cuentanomina), '') AS DECIMAL(18,2)) AS cta_de_nomina,
+       CAST(NULLIF(TRIM(c.cuentanomina), '') AS DECIMAL(38,6)) AS cta_de_nomina,
        c.eps AS eps,
        c.afp AS afp,
        c.ccf AS ccf,
@@ -61,7 +61,7 @@ WITH f AS (
        e.fechanacimiento AS fecha_nacimiento,
        strftime(e.fechanacimiento, '%b') AS mes_cumpleanos,
        e.sexo AS sexo,
-       CAST(date_part('year', age(DATE '2025-06-30', e.fechanacimiento)) AS INTEGER) AS edad,
+       CAST(date_part('year', age(current_date, e.fechanacimiento)) AS INTEGER) AS edad,
        e.rh AS rh,
        CAST(NULLIF(TRIM(e.nrohijos), '') AS DECIMAL(18,2)) AS cuantos_hijos,
        e.correopersonal AS correo_personal,

@@ -7,8 +7,12 @@ WITH r AS (
          + CAST(len(list_filter(cells, lambda c: contains(upper(c), 'OP'))) > 0 AS INTEGER) AS hits
     FROM cost_sheet_rows
 ), h AS (
-    SELECT file, sheet, MIN(row_no) FILTER (WHERE row_no <= 20 AND hits >= 2) AS hit_no, MIN(row_no) AS first_no
-    FROM r GROUP BY file, sheet
+    SELECT r.file, r.sheet, MIN(row_no) FILTER (WHERE row_no <= 20 AND hits >= 2 AND row_no > filled_no) AS hit_no, ANY_VALUE(filled_no) AS first_no
+    FROM r JOIN (
+        SELECT file, sheet, MIN(row_no) AS filled_no FROM cost_sheet_rows
+        WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c <> '')) > 0 GROUP BY file, sheet
+    ) f ON f.file = r.file AND f.sheet = r.sheet
+    GROUP BY r.file, r.sheet
 ), hdr AS (
     SELECT h.file, h.sheet, COALESCE(h.hit_no, h.first_no) AS header_row,
            list_transform(x.cells, lambda c: regexp_replace(regexp_replace(lower(trim(CASE WHEN trim(c) IS NULL OR trim(c) IN ('', 'None', 'nan', 'null') THEN 'col' ELSE COALESCE(NULLIF(regexp_replace(regexp_replace(trim(c), '[^A-Za-z0-9]', '_', 'g'), '^_+|_+$', '', 'g'), ''), 'col') END)), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')) AS cleaned

@@ -1,11 +1,11 @@
--- Contract and benefit history for the empty ID search (ages on 2025-06-30).
+-- Contract and benefit history for the empty ID search (ages today).
 SELECT DISTINCT e.codigo AS codigo,
        e.fecha AS fecha_de_registro,
        substring(e.hora, 1, 8) AS hora_de_registro,
        e.nrocedula AS numero_de_cedula,
        e.nombre AS nombre,
        e.fechanacimiento AS fecha_de_nacimiento,
-       CAST(date_part('year', age(DATE '2025-06-30', e.fechanacimiento)) AS INTEGER) AS edad,
+       CAST(date_part('year', age(current_date, e.fechanacimiento)) AS INTEGER) AS edad,
        e.primerafechaingreso AS primera_fecha_ingreso,
        e.cargo AS cargo,
        e.empresa AS empresa,

@@ -1,5 +1,5 @@
--- Age in completed years on 2025-06-30 and birthday month of every employee.
+-- Age in completed years today and birthday month of every employee.
 SELECT codigo,
-       CAST(date_part('year', age(DATE '2025-06-30', fechanacimiento)) AS INTEGER) AS edad,
+       CAST(date_part('year', age(current_date, fechanacimiento)) AS INTEGER) AS edad,
        strftime(fechanacimiento, '%b') AS mes_cumpleanos
 FROM establecimiento

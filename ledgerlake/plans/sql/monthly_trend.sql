@@ -1,6 +1,6 @@
--- Advances and reports in January to March 2025.
+-- Advances and reports in this month and the two before.
 WITH months AS (
-    SELECT CAST(m AS DATE) AS mes_inicio FROM range(DATE '2025-01-01', DATE '2025-04-01', INTERVAL 1 MONTH) r(m)
+    SELECT CAST(m AS DATE) AS mes_inicio FROM range(date_trunc('month', current_date) - INTERVAL 2 MONTH, date_trunc('month', current_date) + INTERVAL 1 MONTH, INTERVAL 1 MONTH) r(m)
 )
 SELECT mes_inicio,
        (SELECT CAST(COUNT(*) AS BIGINT) FROM consignacion WHERE date_trunc('month', fechaaplicacion) = mes_inicio) AS consignaciones,

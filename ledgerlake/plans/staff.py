@@ -26,18 +26,17 @@ from ledgerlake.functions.columns import (
     null_placeholder_dates,
     numeric_text,
     time_to_seconds,
-    whole_units,
     yes_no,
 )
 from ledgerlake.operators.keys import latest_per_key
 from ledgerlake.plans.ledger import as_date
-from ledgerlake.session import output_path, run_id
-from ledgerlake.sources.sinks import publish
+from ledgerlake.sources.sinks import published
 from ledgerlake.sources.tables import read_tables
 
 ACTIVE = "Activo"
 INACTIVE = "Inactivo"
 DEFAULT_COMPANY = "ACME"
+LONG_NUMBER = "decimal(38,6)"  # account numbers of up to 32 digits, rates with their fraction
 DEFAULT_NOTICE_DAYS = 35
 
 def _today(as_of: dt.date | str | None) -> Column:
@@ -217,15 +216,15 @@ def _roster_columns(as_of: Column, company: str, days: int) -> dict[str, Column]
         "jefe_inmediato": c("jefe"),
         "regional_que_reporta": c("regional"),
         "centro_de_costo": c("centrocosto"),
-        "cuenta": numeric_text(c("cuenta")),
+        "cuenta": numeric_text(c("cuenta"), LONG_NUMBER),
         "tipo": numeric_text(c("tipocontable")),
         "nomina": c("nomina"),
-        "riesgo_arl": numeric_text(c("riesgoarl")),
+        "riesgo_arl": numeric_text(c("riesgoarl"), LONG_NUMBER),
         "arl": c("arl"),
         "correo_corporativo": e("correocorporativo"),
         "viaticante": yes_no("viaticante"),
-        "base_viaticos": whole_units(F.coalesce(e("baseviaticos"), F.lit(0))),
-        "numero_contrato": c("numerocontrato"),
+        "base_viaticos": F.coalesce(e("baseviaticos"), F.lit(0)).cast("decimal(18,2)"),
+        "numero_contrato": F.trim(c("numerocontrato")),
         "estado_contrato": c("estado"),
         "tipo_de_contrato": c("tipo"),
         "ciudad_contratacion": c("ciudadcontratacion"),
@@ -236,7 +235,7 @@ def _roster_columns(as_of: Column, company: str, days: int) -> dict[str, Column]
         "fecha_retiro": null_placeholder_dates(c("fecharetiro"), PLACEHOLDER_LEAVING_DATES),
         "carta_de_prorroga": renewal_letter_date(c("estado"), c("empresa"), c("fechavencimiento"), company, days),
         "observaciones_contrato": c("observaciones"),
-        "numero_beneficio": b("contrato"),
+        "numero_beneficio": F.trim(b("contrato")),
         "estado_beneficio": b("estado"),
         "salario": numeric_text(b("salario")),
         "auxilio_legal_transporte": b("auxiliolegaltransporte"),
@@ -251,7 +250,7 @@ def _roster_columns(as_of: Column, company: str, days: int) -> dict[str, Column]
         "autorizan_horas_extras": yes_no(b("autorizacionhorasextras")),
         "observaciones_beneficio": b("observaciones"),
         "banco": c("banco"),
-        "cta_de_nomina": numeric_text(c("cuentanomina")),
+        "cta_de_nomina": numeric_text(c("cuentanomina"), LONG_NUMBER),
         "eps": c("eps"),
         "afp": c("afp"),
         "ccf": c("ccf"),
@@ -325,11 +324,6 @@ def labelled(df: DataFrame, labels: tuple[tuple[str, str], ...]) -> DataFrame:
     return df.toDF(*[names.get(c, c) for c in df.columns])
 
 
-def publish_roster(rows: DataFrame, path: str) -> int:
-    """Replace the published roster and return the number of rows written."""
-    return publish(rows, path)
-
-
 def current_contract(
     employees: DataFrame, contracts: DataFrame, cedula: str | None = None, ids: DataFrame | None = None
 ) -> DataFrame:
@@ -610,9 +604,6 @@ def staff_numeric_fields(benefits: DataFrame) -> DataFrame:
 
 STAFF_TABLES = ("establecimiento", "contrato", "beneficio")
 
-# Reference date of the age columns in the runners, so results do not drift with the clock.
-DEFAULT_AS_OF = dt.date(2025, 6, 30)
-
 
 def _staff(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = read_tables(spark, source_dir, *STAFF_TABLES)
@@ -620,20 +611,16 @@ def _staff(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame,
 
 
 def run_roster(spark: SparkSession, source_dir: str) -> DataFrame:
-    return roster(*_staff(spark, source_dir), as_of=DEFAULT_AS_OF)
+    """Refresh the published roster, ages as of today."""
+    return published(roster(*_staff(spark, source_dir)), "roster", ordered=True)
 
 
 def run_active_roster(spark: SparkSession, source_dir: str) -> DataFrame:
-    return roster(*_staff(spark, source_dir), active_only=True, as_of=DEFAULT_AS_OF)
+    return published(roster(*_staff(spark, source_dir), active_only=True), "active_roster", ordered=True)
 
 
 def run_roster_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return roster_status(*_staff(spark, source_dir))
-
-
-def run_publish_roster(spark: SparkSession, source_dir: str) -> DataFrame:
-    written = publish_roster(run_roster(spark, source_dir), output_path(spark, "roster", run_id()))
-    return spark.createDataFrame([(written,)], "filas bigint")
+    return published(roster_status(*_staff(spark, source_dir)), "roster_status")
 
 
 def run_current_contract(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -642,7 +629,7 @@ def run_current_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_contract_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return contract_history(*_staff(spark, source_dir), as_of=DEFAULT_AS_OF)
+    return contract_history(*_staff(spark, source_dir))
 
 
 def run_contract_history_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -658,7 +645,7 @@ def run_renewal_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_employee_ages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return employee_ages(_staff(spark, source_dir)[0], as_of=DEFAULT_AS_OF)
+    return employee_ages(_staff(spark, source_dir)[0])
 
 
 def run_staff_numeric_fields(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import ADVANCE, integer_text, month_name_es, posted_substring, whole_units
 from ledgerlake.operators.totals import report_totals
 from ledgerlake.plans.ledger import as_date
-from ledgerlake.session import output_path, run_id
-from ledgerlake.sources.sinks import publish
+from ledgerlake.sources.sinks import publish, published
 from ledgerlake.sources.tables import read_tables
 
 # Tax on financial transactions: 4 per 1000.
@@ -138,11 +137,11 @@ def _report(spark: SparkSession, source_dir: str, tax: bool = True) -> DataFrame
 
 
 def run_treasury_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir)
+    return published(_report(spark, source_dir), "treasury_report", ordered=True)
 
 
 def run_treasury_report_simple(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _report(spark, source_dir, tax=False)
+    return published(_report(spark, source_dir, tax=False), "treasury_report_simple", ordered=True)
 
 
 def run_payment_batch(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,8 +160,3 @@ def run_payment_batch_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_treasury_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return treasury_totals(_report(spark, source_dir))
-
-
-def run_publish_treasury_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    written, totals = publish_treasury_report(_report(spark, source_dir), output_path(spark, "treasury_report", run_id()))
-    return totals.withColumn("publicadas", F.lit(written))

@@ -1,7 +1,7 @@
 """Decode spreadsheet workbooks (.xlsx / .xlsm) into one table of physical rows.
 
-``spark.read.format("binaryFile")`` lists and reads the workbook files, and
-each file is decoded on an executor by :func:`decode_workbooks` (a workbook is
+Spark's binary file reader lists and reads the workbook files, and each file is
+decoded on an executor by :func:`decode_workbooks` (a workbook is
 a zip of XML parts; a sheet is streamed row by row, never built as a grid).
 The output has one row per physical sheet row from row 1 to the last row,
 blank rows as empty arrays, and the cell texts from column A on: shared and
@@ -16,10 +16,12 @@ own limits bound (about a million rows per sheet).
 from __future__ import annotations
 
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -43,14 +45,12 @@ def column_index(letters: str) -> int:
 
 
 def _number_text(value: str) -> str:
-    """A numeric cell as text: whole numbers plain, others with a decimal comma."""
+    """A numeric cell, in any notation, as plain digits with a decimal comma and no trailing zeros."""
     try:
-        x = float(value)
-    except ValueError:
+        plain = format(Decimal(value), "f")
+    except InvalidOperation:
         return value
-    if x.is_integer() and "e" not in value.lower():
-        return str(int(x))
-    return value.replace(".", ",")
+    return (plain.rstrip("0").rstrip(".") if "." in plain else plain).replace(".", ",")
 
 
 def _text_of(el: ET.Element) -> str:
@@ -137,21 +137,9 @@ def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None) -
                 yield name, sheet, row_no, cells
 
 
-def decode_workbooks(
-    spark: SparkSession,
-    path: str,
-    relative_to: str | None = None,
-    sheets: list[str] | None = None,
-    batch_rows: int = 10_000,
-) -> DataFrame:
-    """Rows of every workbook under ``path`` (a folder or glob), one task per file.
-
-    ``file`` is the path relative to ``relative_to`` when given, else the full
-    path. Only ``sheets`` are decoded when given.
-    """
-    prefix = None if relative_to is None else _local(relative_to.rstrip("/") + "/")
-    wanted = None if sheets is None else set(sheets)
-    files = (
+def workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """path and content of every .xlsx and .xlsm file under ``path`` (a folder or glob)."""
+    return (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.xls[xm]")
@@ -159,23 +147,30 @@ def decode_workbooks(
         .select("path", "content")
     )
 
+
+def decode_workbooks(files: DataFrame, relative_to: str | None = None, sheets: list[str] | None = None,
+                     batch_rows: int = 10_000) -> DataFrame:
+    """Rows of every workbook in ``files`` (path, content), one workbook at a time per task.
+
+    ``file`` is the path, without the folder ``relative_to`` when given. Only
+    ``sheets`` are decoded when given.
+    """
+    prefix = None if relative_to is None else _local(relative_to.rstrip("/") + "/")
+    wanted = None if sheets is None else set(sheets)
+    names = ["file", "sheet", "row_no", "cells"]
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
                 name = _local(file_path)
                 if prefix is not None and name.startswith(prefix):
                     name = name[len(prefix):]
-                rows = []
-                for row in decode_workbook(name, bytes(content), wanted):
-                    rows.append(row)
-                    if len(rows) >= batch_rows:
-                        yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+                decoded = decode_workbook(name, bytes(content), wanted)
+                while rows := list(itertools.islice(decoded, batch_rows)):
+                    yield pd.DataFrame(rows, columns=names)
 
     # Small files are packed into few read partitions; spread them so files decode in parallel.
-    spread = files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
+    spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
     return spread.mapInPandas(decode, COST_SHEET_ROWS)
 
 

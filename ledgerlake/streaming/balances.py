@@ -4,19 +4,23 @@ The ledger folder is read as a file stream: every new Parquet file of lines is
 a micro-batch. The running state is one row per account (line count and
 signed sum), kept by Spark's state store under the checkpoint, so its size
 grows with the number of accounts, not with the number of lines. After each
-micro-batch the whole balance table is rewritten, which makes a replayed batch
-harmless: a restart resumes from the last committed batch and reaches the same
-table without losing or counting a line twice.
+micro-batch the balances are published as a new version, which makes a replayed
+batch harmless and keeps the table readable throughout: a restart resumes from
+the last committed batch and reaches the same table without losing or counting a
+line twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.columns import signed_movement
-from ledgerlake.session import ensure_checkpoint_dir, output_path, run_id
+from ledgerlake.session import output_path
+from ledgerlake.sources.sinks import publish, read_published
 from ledgerlake.sources.tables import TRANSACCIONVIATICOS
 
 BIG_MONEY = "decimal(38,2)"
@@ -50,7 +54,7 @@ def start_balance_stream(
     """
 
     def replace_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path_out)
+        publish(batch, table_path_out)
 
     writer = (
         balance_updates(lines)
@@ -70,14 +74,17 @@ def table_glob(source_dir: str, name: str) -> str:
 
 
 def read_balances(spark: SparkSession, table_path_out: str) -> DataFrame:
-    return spark.read.schema("cedula string, lineas bigint, saldo decimal(38,2)").parquet(table_path_out)
+    return read_published(spark, table_path_out)
 
 
 def run_streaming_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the whole ledger into a fresh balance table and return that table."""
-    rid = run_id()
-    checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streaming_balances/{rid}"
-    out = output_path(spark, "streaming_balances", rid)
+    """Bring the lake's balance table up to date with the ledger and return it.
+
+    State and table belong to the ledger folder, so a later run reads only new files.
+    """
+    ledger = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    checkpoint = output_path(spark, "streaming_balances", ledger, "state")
+    out = output_path(spark, "streaming_balances", ledger, "balances")
     query = start_balance_stream(
         ledger_stream(spark, table_glob(source_dir, "transaccionviaticos")), out, checkpoint, available_now=True
     )

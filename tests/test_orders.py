@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.columns import parse_currency
 from ledgerlake.operators.merge import priority_merge
 from ledgerlake.plans import orders
+from ledgerlake.session import output_path
+from ledgerlake.sources.sinks import read_published
 from ledgerlake.sources.tables import COST_SHEET_ROWS, read_table
 
 KEYWORDS = ("ORDEN", "VR. CONTRATADO", "DESCRIPCION", "OP")
@@ -73,12 +75,24 @@ def py_header_names(sheet_key, sheet_rows):
     return h, (py_dedup([py_name(c) for c in cells[0]]) if cells else None)
 
 
+def py_table_header(sheet_rows):
+    """First row after the first one with text that holds two keywords, else that first row."""
+    filled = [r for r in sheet_rows if py_has_text(r.cells)]
+    if not filled:
+        return None, False
+    row_no, found = py_header_row([r for r in sheet_rows if r.row_no > filled[0].row_no] or filled)
+    return (row_no, True) if found and row_no > filled[0].row_no else (filled[0].row_no, False)
+
+
 def py_clean_orders(rows):
     out = []
     for key, sheet_rows in py_sheets(rows).items():
         if key[1] != orders.PRIMARY_SHEET:
             continue
-        h, names = py_header_names(key, sheet_rows)
+        h, _ = py_table_header(sheet_rows)
+        if h is None:
+            continue
+        names = py_dedup([py_name(c) for r in sheet_rows if r.row_no == h for c in r.cells])
         pos = {n: i for i, n in enumerate(names or [])}
         for r in sheet_rows:
             if r.row_no <= h or not py_has_text(r.cells):
@@ -262,27 +276,39 @@ def test_status_counts(sheet_rows):
     assert [r.filas for r in got] == sorted((r.filas for r in got), reverse=True)
 
 
-def test_load_consolidated_orders_replaces_and_audits(spark, scratch_dir):
+def test_loading_replaces_and_reports(spark, caplog):
     rows = spark.createDataFrame(MADE_UP, COST_SHEET_ROWS)
-    target = f"{scratch_dir}/cost_orders"
-    audit1 = {r.fuente: (r.filas, r.ordenes) for r in orders.load_consolidated_orders(rows, target).collect()}
-    audit2 = {r.fuente: (r.filas, r.ordenes) for r in orders.load_consolidated_orders(rows, target).collect()}
-    assert audit1 == audit2
+    first = orders.load_orders(rows)
+    with caplog.at_level("WARNING", logger="ledgerlake.plans.orders"):
+        again = orders.load_orders(rows)
     merged, added = orders.consolidate_orders(rows)
-    assert spark.read.parquet(target).count() == merged.count()
-    assert audit1["POSTVENTA"][0] == added.count()
-    typed = [(f.name, f.dataType) for f in spark.read.parquet(target).schema.fields]
-    assert typed == [(f.name, f.dataType) for f in merged.schema.fields]
+    assert first.count() == again.count() == merged.count()
+    assert again.dtypes == merged.dtypes
+    report = {name: read_published(spark, output_path(spark, "reports", name)).collect()
+              for name in ("load_audit", "sheets_without_header", "missing_sheet_columns")}
+    assert {r.fuente: r.filas for r in report["load_audit"]}["POSTVENTA"] == added.count()
+    assert ("b.xlsm", 1) in {(r.file, r.header_row) for r in report["sheets_without_header"]}
+    assert "no header found in" in caplog.text
+    lacking = {(r.file, r.column_name) for r in report["missing_sheet_columns"]}
+    assert ("a.xlsm", "orden_vieja_nueva") in lacking and ("a.xlsm", "orden") not in lacking
 
 
-def test_load_clean_orders_warns_and_reports(spark, scratch_dir, caplog):
-    rows = spark.createDataFrame(MADE_UP, COST_SHEET_ROWS)
-    with caplog.at_level("WARNING", logger="ledgerlake.plans.orders"):
-        written, missing = orders.load_clean_orders(rows, f"{scratch_dir}/clean")
-    assert written == orders.clean_orders(rows).count()
-    assert "b.xlsm:MOVIMIENTO_ORDENES" in caplog.text
-    lacking = {(r.file, r.column_name) for r in missing.collect()}
-    assert ("a.xlsm", "orden_vieja_nueva") in lacking and ("a.xlsm", "orden") not in lacking
+def test_every_sheet_without_header_is_reported(spark):
+    # made-up workbooks without a header row
+    rows = [(f"{i}.xlsm", "MOVIMIENTO_ORDENES", n, ["x", str(n)]) for i in range(60) for n in (1, 2)]
+    assert orders.sheets_without_header(spark.createDataFrame(rows, COST_SHEET_ROWS)).count() == 60
+
+
+def test_title_with_keywords_is_not_the_header(spark):
+    rows = [("t.xlsm", "MOVIMIENTO_ORDENES", 1, ["ORDENES DE OPERACION"]), ("t.xlsm", "MOVIMIENTO_ORDENES", 2, ["OP", "ORDEN"]),
+            ("t.xlsm", "MOVIMIENTO_ORDENES", 3, ["5", "77"])]
+    got = orders.clean_orders(spark.createDataFrame(rows, COST_SHEET_ROWS)).collect()
+    assert [(r.op, r.orden) for r in got] == [("5", "77")]
+
+
+def test_cleaning_shuffles_no_cells(spark, sf001):
+    plan = orders.clean_orders(read_table(spark, sf001, "cost_sheet_rows"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_header_names_random(spark):

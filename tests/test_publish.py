@@ -6,15 +6,16 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import expenses, ledger, staff, treasury
-from ledgerlake.sources.sinks import publish
+from ledgerlake.plans import expenses, ledger, treasury
+from ledgerlake.sources.sinks import publish, read_published
+from ledgerlake.sources.versions import new_version
 
 
 def test_publish_replaces_and_counts(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     assert publish(spark.range(10), path) == 10
     assert publish(spark.range(3), path) == 3
-    assert spark.read.parquet(path).count() == 3
+    assert read_published(spark, path).count() == 3
 
 
 def test_statement_csv_blanks_nulls(spark, scratch_dir):
@@ -37,7 +38,7 @@ def test_statement_csv_blanks_nulls(spark, scratch_dir):
     path = os.path.join(scratch_dir, "csv")
     assert ledger.publish_statement_csv(rows, path) == 1
     header, data = None, []
-    for name in sorted(glob.glob(os.path.join(path, "*.csv"))):
+    for name in sorted(glob.glob(os.path.join(path, "*", "data", "*.csv"))):
         with open(name, newline="", encoding="utf-8") as fh:
             lines = list(csv.reader(fh))
         header = lines[0]
@@ -55,16 +56,24 @@ def test_work_order_reports_counts(spark, sf001, scratch_dir):
     got = {r.reporte: r.filas for r in out.collect()}
     assert got["work_order_costs"] == expenses.run_work_order_costs(spark, sf001).count()
     assert got["work_order_summary"] == expenses.run_work_order_summary(spark, sf001).count()
-    costs = spark.read.parquet(os.path.join(scratch_dir, "costs"))
-    summary = spark.read.parquet(os.path.join(scratch_dir, "summary"))
+    costs = read_published(spark, os.path.join(scratch_dir, "costs"))
+    summary = read_published(spark, os.path.join(scratch_dir, "summary"))
     # with whole-unit amounts both reports carry the same total
     whole = costs.agg(F.sum("valor_ot")).first()[0], summary.agg(F.sum("aprobado")).first()[0]
     assert whole[0] == whole[1]
 
 
-def test_roster_publish_count(spark, sf001, scratch_dir):
-    df = staff.run_roster(spark, sf001)
-    assert staff.publish_roster(df, os.path.join(scratch_dir, "roster")) == df.count()
+def test_stopped_write_leaves_the_previous_report(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "report")
+    publish(spark.range(5), path)
+    spark.range(9).write.parquet(f"{new_version(path)}/data")  # a run that stopped before it was complete
+    assert read_published(spark, path).count() == 5
+
+
+def test_published_rows_keep_their_order(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "sorted")
+    publish(spark.range(1000).orderBy(F.desc("id")), path, ordered=True)
+    assert [r.id for r in read_published(spark, path).collect()] == list(range(999, -1, -1))
 
 
 def test_payment_batch_totals(spark, sf001):
@@ -84,8 +93,3 @@ def test_append_adds_rows(spark, scratch_dir):
     assert append(spark.range(4), path) == 4
     assert append(spark.range(2), path) == 2
     assert spark.read.parquet(path).count() == 6
-
-
-def test_statement_publish_count(spark, sf001, scratch_dir):
-    rows = ledger.run_statement_by_line(spark, sf001)
-    assert ledger.publish_statement(rows, os.path.join(scratch_dir, "stmt")) == rows.count()

@@ -18,7 +18,7 @@ def test_roster_has_every_labelled_column(spark, sf001):
 
 def test_roster_rows_match_status_grain(spark, odd):
     e, c, b = staff._staff(spark, odd)
-    full = staff.roster(e, c, b, as_of=staff.DEFAULT_AS_OF)
+    full = staff.roster(e, c, b, as_of="2025-06-30")
     grain = staff.roster_status(e, c, b)
     keys = ["codigo", "cedula", "estado", "numero_contrato", "numero_beneficio"]
     # every roster row maps onto a grain row and every grain key appears in the roster
@@ -32,8 +32,8 @@ def test_roster_rows_match_status_grain(spark, odd):
 
 def test_active_roster_is_the_active_part(spark, odd):
     e, c, b = staff._staff(spark, odd)
-    full = staff.roster(e, c, b, as_of=staff.DEFAULT_AS_OF)
-    active = staff.roster(e, c, b, active_only=True, as_of=staff.DEFAULT_AS_OF)
+    full = staff.roster(e, c, b, as_of="2025-06-30")
+    active = staff.roster(e, c, b, active_only=True, as_of="2025-06-30")
     assert active.where(F.col("estado") != "A").count() == 0
     assert active.exceptAll(full.where(F.col("estado") == "A")).count() == 0
     assert full.where(F.col("estado") == "A").exceptAll(active).count() == 0
@@ -41,7 +41,7 @@ def test_active_roster_is_the_active_part(spark, odd):
 
 def test_contract_history_grain(spark, odd):
     e, c, b = staff._staff(spark, odd)
-    hist = staff.contract_history(e, c, b, as_of=staff.DEFAULT_AS_OF)
+    hist = staff.contract_history(e, c, b, as_of="2025-06-30")
     assert len(hist.columns) == 71
     keys = staff.contract_history_keys(e, c, b)
     got = hist.select(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import checked_sql, snapshot
+from ledgerlake.sources import versions
 from ledgerlake.sources.tables import ERP_TABLES, read_table, table_path
 from ledgerlake.streaming import balances
 
@@ -73,7 +74,7 @@ def test_snapshot_copies_every_table(spark, sf001, scratch_dir):
 def test_snapshot_bad_schema_keeps_previous(spark, sf001, scratch_dir):
     root = os.path.join(scratch_dir, "snapshots")
     snapshot.snapshot_erp_tables(spark, sf001, root)
-    before = snapshot.latest_snapshot(spark, root)
+    before = versions.latest_version(spark, root)
     bad = os.path.join(scratch_dir, "bad")
     os.makedirs(bad)
     for name in ERP_TABLES:
@@ -82,16 +83,16 @@ def test_snapshot_bad_schema_keeps_previous(spark, sf001, scratch_dir):
     spark.createDataFrame([(1, "x")], "numero long, cliente string").write.parquet(table_path(bad, "otviaticos"))
     with pytest.raises(ValueError, match="otviaticos"):
         snapshot.snapshot_erp_tables(spark, bad, root)
-    assert snapshot.latest_snapshot(spark, root) == before
+    assert versions.latest_version(spark, root) == before
 
 
 def test_snapshot_without_marker_is_ignored(spark, sf001, scratch_dir):
     root = os.path.join(scratch_dir, "snapshots")
     snapshot.snapshot_erp_tables(spark, sf001, root)
-    good = snapshot.latest_snapshot(spark, root)
+    good = versions.latest_version(spark, root)
     # a later version whose run stopped before it was marked complete
     os.makedirs(os.path.join(root, "99990101T000000000000-stopped", "consignacion"))
-    assert snapshot.latest_snapshot(spark, root) == good
+    assert versions.latest_version(spark, root) == good
 
 
 def _ledger_batches(spark, sf001, folder, parts):

@@ -4,7 +4,7 @@ numbers, booleans, gaps between cells and skipped rows."""
 import io
 import zipfile
 
-from ledgerlake.sources.workbooks import column_index, decode_workbook
+from ledgerlake.sources.workbooks import _number_text, column_index, decode_workbook
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 R = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -46,3 +46,8 @@ def test_decode_rows():
 
 def test_column_letters():
     assert [column_index(x) for x in ("A", "Z", "AA", "AZ", "BA")] == [0, 25, 26, 51, 52]
+
+
+def test_numbers_in_any_notation():
+    assert [_number_text(x) for x in ("1.23456785E7", "1E-5", "12.50", "45881", "100", "-0.5", "#REF")] == [
+        "12345678,5", "0,00001", "12,5", "45881", "100", "-0,5", "#REF"]

@@ -6,20 +6,19 @@ SELECT, must not contain any of twelve data-changing words, and must not name
 the system schemas. The rules are deliberately blunt (``created_at`` hits
 CREATE, ``WITH ...`` fails the first test); they are a guard rail, not a
 security boundary. A statement that passes runs in its own session that sees
-only the exposed tables, cannot read files by path, and is cut off by a row
-cap and a time limit.
+only the exposed tables: its parsed plan is searched for any other source and
+for functions that run Java code. A row cap and a time limit cut it off.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import read_table, table_path
+from ledgerlake.sources.tables import read_table
 
 # Words that make a statement unsafe, checked in this order.
 FORBIDDEN_WORDS = (
@@ -41,8 +40,13 @@ SYSTEM_SCHEMA_MARKERS = ("INFORMATION_SCHEMA", "PG_")
 REASON_NOT_SELECT = "Solo se permiten consultas SELECT"
 REASON_FORBIDDEN = "Comando peligroso detectado: "
 REASON_SYSTEM = "No se permite acceso a esquemas del sistema"
+REASON_SOURCE = "Solo se permiten las tablas expuestas"
+REASON_FUNCTION = "Función no permitida"
 REASON_OK = "OK"
 
+# Functions that call Java methods on the cluster.
+REFUSED_FUNCTIONS = ("java_method", "reflect", "try_reflect")
+
 # Tables a checked query may read.
 EXPOSED_TABLES = ("consignacion", "legalizacion", "linealegalizacion", "transaccionviaticos", "otviaticos")
 DEFAULT_MAX_ROWS = 10_000
@@ -98,6 +102,42 @@ def exposed_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
     return {name: read_table(spark, source_dir, name) for name in EXPOSED_TABLES}
 
 
+def _items(seq) -> list:
+    """A Scala sequence as a list."""
+    return [seq.apply(i) for i in range(seq.size())]
+
+
+def _walk(node) -> list:
+    """A parsed plan's nodes, those of its subqueries and named queries included."""
+    return [node, *(n for child in _items(node.children()) + _items(node.innerChildren()) for n in _walk(child))]
+
+
+def _calls(expression) -> list[str]:
+    """Names of the functions called in an expression."""
+    own = [_items(expression.nameParts())[-1].lower()] if expression.getClass().getSimpleName() == "UnresolvedFunction" else []
+    return own + [name for child in _items(expression.children()) for name in _calls(child)]
+
+
+def refused_source(session: SparkSession, sql: str) -> str | None:
+    """Why a statement reads more than the exposed tables, or None.
+
+    Every relation it names must be an exposed table or one of its own WITH
+    queries, and functions that run Java code are refused.
+    """
+    nodes = _walk(session._jsparkSession.sessionState().sqlParser().parsePlan(sql))
+    kinds = [(node.getClass().getSimpleName(), node) for node in nodes]
+    named = {part._1().lower() for kind, node in kinds if kind == "UnresolvedWith" for part in _items(node.cteRelations())}
+    for kind, node in kinds:
+        if kind == "UnresolvedRelation":
+            parts = _items(node.multipartIdentifier())
+            if len(parts) != 1 or parts[0].lower() not in named | set(EXPOSED_TABLES):
+                return f"{REASON_SOURCE}: {'.'.join(parts)}"
+        for name in (name for e in _items(node.expressions()) for name in _calls(e)):
+            if name in REFUSED_FUNCTIONS:
+                return f"{REASON_FUNCTION}: {name}"
+    return None
+
+
 def checked_query(
     spark: SparkSession, source_dir: str, sql: str, max_rows: int = DEFAULT_MAX_ROWS
 ) -> DataFrame:
@@ -112,18 +152,9 @@ def checked_query(
     session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in exposed_tables(session, source_dir).items():
         df.createOrReplaceTempView(name)
-    result = session.sql(text.rstrip(";"))
-    # The session still shares the catalog; refuse a statement that reads any file
-    # outside the exposed tables (a catalog table, say).
-    allowed = [_local(table_path(source_dir, n)) for n in EXPOSED_TABLES]
-    outside = [f for f in result.inputFiles() if not any(_local(f).startswith(a) for a in allowed)]
-    if outside:
-        raise ValueError("Solo se permiten las tablas expuestas")
-    return result.limit(max_rows)
-
-
-def _local(path: str) -> str:
-    return re.sub(r"^file:/*", "/", path)
+    if reason := refused_source(session, text.rstrip(";")):
+        raise ValueError(reason)
+    return session.sql(text.rstrip(";")).limit(max_rows)
 
 
 def execute_checked_query(
@@ -142,6 +173,10 @@ def execute_checked_query(
         df = checked_query(spark, source_dir, sql, max_rows)
     except Exception as exc:  # the check's reason or an analysis error, reported to the caller
         return None, str(exc)
+    return _rows_in_time(df, timeout_seconds)
+
+
+def _rows_in_time(df: DataFrame, timeout_seconds: float) -> tuple[list | None, str | None]:
     group = f"checked-query-{uuid.uuid4().hex}"
     sc = df.sparkSession.sparkContext
     result: dict[str, object] = {}
@@ -181,9 +216,13 @@ def run_audit_sql_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_checked_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The latest passing statement of the log, run over the exposed tables with the row cap."""
+    """The latest passing statement of the log, run over the exposed tables with the row cap and time limit."""
     sql = latest_passing_statement(read_table(spark, source_dir, "query_log"))
     if sql is None:
         raise ValueError("no statement in the log passes the check")
-    return checked_query(spark, source_dir, sql)
+    checked = checked_query(spark, source_dir, sql)
+    rows, error = _rows_in_time(checked, DEFAULT_TIMEOUT_SECONDS)
+    if error is not None:
+        raise RuntimeError(error)
+    return spark.createDataFrame(rows, checked.schema)  # at most the row cap
 

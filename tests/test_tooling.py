@@ -166,13 +166,32 @@ def test_checked_query_refuses_catalog_tables(spark, sf001, scratch_dir):
     # a made-up catalog table outside the exposed ones
     spark.range(3).write.mode("overwrite").option("path", os.path.join(scratch_dir, "secret")).saveAsTable("secret_rows")
     rows, err = checked_sql.execute_checked_query(spark, sf001, "SELECT * FROM secret_rows")
-    assert rows is None and err == "Solo se permiten las tablas expuestas"
+    assert rows is None and err == "Solo se permiten las tablas expuestas: secret_rows"
     rows, err = checked_sql.execute_checked_query(
         spark, sf001, "SELECT c.empleado FROM consignacion c JOIN legalizacion l ON c.empleado = l.empleado LIMIT 3"
     )
     assert err is None and len(rows) == 3
 
 
+@pytest.mark.parametrize("sql", [
+    "SELECT java_method('java.lang.System', 'getProperty', 'user.dir')",
+    "SELECT 1 WHERE (SELECT reflect('java.lang.System', 'getProperty', 'user.dir')) IS NOT NULL",
+    "SELECT * FROM global_temp.hidden",
+    "SELECT * FROM consignacion WHERE EXISTS (SELECT 1 FROM global_temp.hidden)",
+    "SELECT * FROM (WITH x AS (SELECT * FROM global_temp.hidden) SELECT * FROM x)",
+])
+def test_checked_query_refuses_other_sources(spark, sf001, sql):
+    spark.range(2).createOrReplaceGlobalTempView("hidden")  # made up for the test
+    rows, error = checked_sql.execute_checked_query(spark, sf001, sql)
+    assert rows is None and error.startswith((checked_sql.REASON_SOURCE, checked_sql.REASON_FUNCTION))
+
+
+def test_checked_query_allows_named_queries(spark, sf001):
+    sql = "SELECT count(*) AS n FROM (WITH x AS (SELECT area FROM consignacion) SELECT * FROM x WHERE area IN (SELECT area FROM legalizacion))"
+    rows, error = checked_sql.execute_checked_query(spark, sf001, sql)
+    assert error is None and rows[0].n > 0
+
+
 def _py_verdict(sql):
     import re
 

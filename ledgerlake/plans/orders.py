@@ -413,6 +413,30 @@ def order_status_counts(orders: DataFrame) -> DataFrame:
     return orders.groupBy("estado").agg(F.count(F.lit(1)).alias("filas")).orderBy(F.desc("filas"))
 
 
+def cost_table_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Orders whose rows differ between two cost tables: NUEVA, ELIMINADA or CAMBIADA.
+
+    All cost columns are compared, NULL equal to NULL; row order does not matter,
+    repeats do. NULL order numbers form one group. Both tables are summed up row
+    by row first, so an order with many equal rows stays small.
+    """
+    tagged = before.select(*COST_COLUMNS, F.lit(1).alias("antes"), F.lit(0).alias("ahora")).unionByName(
+        now.select(*COST_COLUMNS, F.lit(0).alias("antes"), F.lit(1).alias("ahora")))
+    rows = tagged.groupBy(*COST_COLUMNS).agg(F.sum("antes").alias("antes"), F.sum("ahora").alias("ahora"))
+
+    def value(count: str) -> Column:
+        return F.coalesce(F.sum(F.col("vr_contratado") * F.col(count)), F.lit(0.0))
+
+    change = F.when(F.col("filas_antes") == 0, "NUEVA").when(F.col("filas_ahora") == 0, "ELIMINADA").otherwise("CAMBIADA")
+    return (
+        rows.groupBy("orden").agg(
+            F.sum("antes").alias("filas_antes"), F.sum("ahora").alias("filas_ahora"), value("antes").alias("valor_antes"),
+            value("ahora").alias("valor_ahora"), F.count_if(F.col("antes") != F.col("ahora")).alias("distintas"))
+        .where("distintas > 0")
+        .select("orden", change.alias("cambio"), "filas_antes", "filas_ahora", "valor_antes", "valor_ahora")
+    )
+
+
 # Runners: read the worksheet rows from a folder and run the job with its defaults.
 
 

@@ -31,13 +31,16 @@ def mark_complete(spark: SparkSession, version: str) -> None:
     fs.create(marker, False).close()
 
 
-def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version under ``root``, or None when there is none."""
+def complete_versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all complete versions under ``root``, oldest first."""
     fs, folder = _fs_and_path(spark, root)
     if not fs.exists(folder):
-        return None
-    for name in sorted((s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()), reverse=True):
-        version = f"{root.rstrip('/')}/{name}"
-        if fs.exists(_fs_and_path(spark, f"{version}/{COMPLETE_MARKER}")[1]):
-            return version
-    return None
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory())
+    versions = [f"{root.rstrip('/')}/{name}" for name in names]
+    return [version for version in versions if fs.exists(_fs_and_path(spark, f"{version}/{COMPLETE_MARKER}")[1])]
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version under ``root``, or None when there is none."""
+    return next(reversed(complete_versions(spark, root)), None)

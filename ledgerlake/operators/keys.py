@@ -29,6 +29,7 @@ def row_numbers(
 ) -> DataFrame:
     """``out`` = 1, 2, ... over the rows of each ``partition`` value in ``order_by`` order,
     like ``row_number()`` over a window, without putting one value's rows in one task.
+    NULL is a value like any other.
 
     Rows are range-partitioned on (partition, order_by), so one value's rows are
     spread over consecutive Spark partitions in order; each Spark partition numbers
@@ -53,11 +54,15 @@ def row_numbers(
     )
     counts = ranged.groupBy(partition, "__pid").agg(F.count(F.lit(1)).alias("__pc"))
     earlier = Window.partitionBy(partition).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(partition, "__pid", F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__off"))
+    offsets = counts.select(
+        F.col(partition).alias("__value"),
+        F.col("__pid").alias("__part"),
+        F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__off"),
+    )
     return (
-        local.join(offsets, [partition, "__pid"])
+        local.join(offsets, (F.col("__pid") == F.col("__part")) & F.col(partition).eqNullSafe(F.col("__value")))
         .withColumn(out, (F.col("__off") + F.col("__local")).cast("long"))
-        .drop("__pid", "__local", "__off")
+        .drop("__pid", "__local", "__off", "__value", "__part")
     )
 
 
@@ -70,12 +75,9 @@ def sequence_key(
 ) -> DataFrame:
     """``out`` = document || sep || n, n numbering the rows of one document from 1.
 
-    Rows without a document get NULL and are not numbered. Numbering is done by
+    Rows without a document get NULL. Numbering is done in one pass by
     :func:`row_numbers`, so a document with a large share of the rows is still
     numbered by many tasks.
     """
-    numbered = row_numbers(df.where(F.col(document).isNotNull()), document, order_by, "__n").withColumn(
-        out, F.concat(F.col(document), F.lit(sep), F.col("__n").cast("string"))
-    ).drop("__n")
-    unnumbered = df.where(F.col(document).isNull()).withColumn(out, F.lit(None).cast("string"))
-    return numbered.unionByName(unnumbered)
+    numbered = row_numbers(df, document, order_by, "__n")
+    return numbered.withColumn(out, F.concat(F.col(document), F.lit(sep), F.col("__n").cast("string"))).drop("__n")

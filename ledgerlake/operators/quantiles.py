@@ -32,7 +32,6 @@ def exact_quantiles(
     vals = df.where(F.col(value).isNotNull()).select(
         group, value, F.xxhash64(*tiebreak).alias("__tb")
     )
-    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
 
     # Range bounds come from a sample of the input; a reliable checkpoint fixes each
     # row's partition once for both the per-partition counts and the local ranks.
@@ -40,6 +39,7 @@ def exact_quantiles(
     ranged = (
         vals.repartitionByRange(n_parts, group, value, "__tb").withColumn("__pid", F.spark_partition_id()).checkpoint()
     )
+    counts = ranged.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
     part_counts = ranged.groupBy(group, "__pid").agg(F.count(F.lit(1)).alias("__pc"))
     earlier = Window.partitionBy(group).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_counts.select(

@@ -43,6 +43,7 @@ from ledgerlake.sources.tables import read_tables
 
 MONEY = "decimal(18,2)"
 BIG_MONEY = "decimal(38,2)"
+BEFORE_ALL_DATES = dt.date(1000, 1, 1)
 
 STATEMENT_COLUMNS = (
     "codigo",
@@ -589,39 +590,35 @@ def advance_ageing(ledger: DataFrame, cut: dt.date | str, code_block: int = DEFA
     lines = ledger.where(
         d.isNotNull() & (d <= F.lit(cut_d)) & F.col("valor").isNotNull() & kind.isin(ADVANCE, SETTLEMENT)
     )
-    advances = (
-        lines.where(kind == ADVANCE)
+    # All settlements of an account become one negative row before its first advance,
+    # so the running total is already what they leave open.
+    is_advance = kind == ADVANCE
+    movements = (
+        lines.select(
+            "empleado",
+            F.when(is_advance, d).otherwise(F.lit(BEFORE_ALL_DATES)).alias("fechaaplicacion"),
+            F.when(is_advance, F.col("codigo")).otherwise(F.lit(0)).alias("codigo"),
+            F.when(is_advance, F.col("valor")).otherwise(-F.col("valor")).alias("valor"),
+        )
         .groupBy("empleado", "fechaaplicacion", "codigo")
-        .agg(F.sum("valor").alias("__a"))
+        .agg(F.sum("valor").alias("__amount"))
     )
     running = running_total(
-        advances, amount="__a", account="empleado", order_date="fechaaplicacion", order_code="codigo",
-        out="__cum", code_block=code_block,
-    )
-    totals = lines.groupBy("empleado").agg(
-        F.coalesce(F.sum(F.when(kind == ADVANCE, F.col("valor"))), F.lit(0)).alias("__adv"),
-        F.coalesce(F.sum(F.when(kind == SETTLEMENT, F.col("valor"))), F.lit(0)).alias("__set"),
+        movements, amount="__amount", account="empleado", order_date="fechaaplicacion", order_code="codigo",
+        out="__open", code_block=code_block,
     )
-    settled = totals.select(F.col("empleado").alias("__e"), "__set")
-    parts = running.join(settled, running["empleado"].eqNullSafe(settled["__e"]), "inner").select(
-        "empleado",
-        F.datediff(F.lit(cut_d), F.col("fechaaplicacion")).alias("__age"),
-        F.greatest(F.least(F.col("__cum") - F.col("__set"), F.col("__a")), F.lit(0)).alias("__out"),
-    )
-    age = F.col("__age")
+    age = F.datediff(F.lit(cut_d), F.col("fechaaplicacion"))
+    outstanding = F.when(
+        F.col("fechaaplicacion") > F.lit(BEFORE_ALL_DATES), F.greatest(F.least("__open", "__amount"), F.lit(0))
+    ).otherwise(0)
     band_aggs, lower = [], None
     for upper, name in AGE_BANDS:
         in_band = (age <= upper) if lower is None else ((age > lower) & (age <= upper))
-        band_aggs.append(F.sum(F.when(in_band, F.col("__out")).otherwise(0)).alias(name))
+        band_aggs.append(F.sum(F.when(in_band, outstanding).otherwise(0)).cast(BIG_MONEY).alias(name))
         lower = upper
-    band_aggs.append(F.sum(F.when(age > lower, F.col("__out")).otherwise(0)).alias(OLDEST_BAND))
-    bands = parts.groupBy("empleado").agg(*band_aggs)
-    names = [name for _, name in AGE_BANDS] + [OLDEST_BAND]
-    b = bands.select(F.col("empleado").alias("__b"), *names)
-    return totals.join(b, totals["empleado"].eqNullSafe(b["__b"]), "left").select(
-        F.col("empleado").alias("cedula"),
-        *[F.coalesce(F.col(n), F.lit(0)).cast(BIG_MONEY).alias(n) for n in names],
-        (F.col("__adv") - F.col("__set")).cast(BIG_MONEY).alias("saldo"),
+    band_aggs.append(F.sum(F.when(age > lower, outstanding).otherwise(0)).cast(BIG_MONEY).alias(OLDEST_BAND))
+    return running.groupBy(F.col("empleado").alias("cedula")).agg(
+        *band_aggs, F.sum("__amount").cast(BIG_MONEY).alias("saldo")
     )
 
 

@@ -91,8 +91,8 @@ def nearest_in_group(queries: np.ndarray, left: np.ndarray, codes: pd.DataFrame,
 def _in_parts(rows: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Spread segment regions with very many ``rows`` over parts; ``other`` goes to each of them."""
     heavy = rows.groupBy("segment", "region").count().where(F.col("count") > GROUP_ROWS)
-    parts = stored(heavy.select("segment", "region", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts")), "heavy-regions")
-    of = F.coalesce("parts", F.lit(1))  # at most a row for every GROUP_ROWS rows, so small enough to broadcast
+    parts = heavy.select("segment", "region", F.ceil(F.col("count") / GROUP_ROWS).cast("int").alias("parts"))
+    of = F.coalesce("parts", F.lit(1))  # ``parts`` has at most a row for every GROUP_ROWS rows, so it can be broadcast
     spread = rows.join(F.broadcast(parts), ["segment", "region"], "left").withColumn(name, F.pmod(F.xxhash64("code"), of).cast("int"))
     every = other.join(F.broadcast(parts), ["segment", "region"], "left").withColumn(name, F.explode(F.sequence(F.lit(0), of - 1)))
     return spread.drop("parts"), every.drop("parts")

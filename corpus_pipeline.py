@@ -3,7 +3,7 @@
 Toxic documents go first, then lines that repeat across documents, then all but
 one of each group of similar documents. What is left is mixed to the sources'
 target weights and packed. Each stage is written as Parquet and read back, so
-that a stage can be judged and restarted on its own.
+that a stage can be inspected and restarted on its own.
 """
 
 from __future__ import annotations

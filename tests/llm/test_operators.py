@@ -105,7 +105,6 @@ def test_cuckoo_filter():
 def test_mix(docs):
     rows = mixing.mixed_amounts(docs, block_words=16).collect()
     assert len(rows) == docs.count()
-    assert sorted(tuple(r) for r in rows) if None not in {r.doc_id for r in rows} else True
     by_source = defaultdict(lambda: [0, 0, 0.0])
     for r in rows:
         assert 0 <= r.taken <= 2 * r.size

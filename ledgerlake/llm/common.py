@@ -17,6 +17,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 
+_made: list[str] = []  # tables that this process has stored, in order
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the cluster's shared checkpoint folder and read it back.
 
@@ -25,9 +28,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/corpus/{name}-{run_id()}"
     df.write.parquet(path)
+    _made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_so_far() -> int:
+    return len(_made)
+
+
+def settled(df: DataFrame, name: str, since: int) -> DataFrame:
+    """Store a result and delete the tables stored since ``stored_so_far`` gave ``since``, which nothing else reads."""
+    result, spark = stored(df, name), df.sparkSession
+    for path in _made[since:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del _made[since:-1]
+    return result
+
+
 def row_pieces(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about ``max_bytes``, or a single larger row."""
     for batch in batches:

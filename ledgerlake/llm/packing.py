@@ -25,7 +25,6 @@ from ledgerlake.llm.common import read_documents, row_pieces, stored, with_start
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-WHOLE, BINARY, BOTH = 0, 1, 2
 CACHED_CHUNKS = 600_000
 # White space and a word of Latin letters, if white space or ASCII punctuation follows; else all up to white space.
 CHUNK = re.compile(r"[ \n\t\r]*(?:[A-Za-zÀ-ÖØ-öø-ɏ]+(?![^ \n\t\r!-/:-@\[-`{-~])|[^ \n\t\r]+)|[ \n\t\r]+")
@@ -73,53 +72,61 @@ def _encoder(tokenizer_json: str) -> ChunkEncoder:
     return ChunkEncoder(tokenizer_json)
 
 
-def cuts(tokens: int, longest: int) -> Iterator[tuple[int, int, int]]:
-    """(way of cutting, start, length) of a document's pieces.
+def cut_ends(tokens: int, longest: int) -> list[tuple[int, int]]:
+    """(start, length) of a document's pieces: full sequences, then the rest."""
+    return [(start, min(longest, tokens - start)) for start in range(0, tokens, longest)]
 
-    Full sequences are cut off first. The rest is listed in two ways, for the
-    plan to choose from: as one piece, and as a half, a quarter and an eighth of
-    a sequence where they fit, then what remains.
-    """
-    start = tokens // longest * longest
-    for at in range(0, start, longest):
-        yield BOTH, at, longest
-    if start < tokens:
-        yield WHOLE, start, tokens - start
+
+def cut_finer(start: int, length: int, longest: int) -> list[tuple[int, int]]:
+    """A piece cut into a half, a quarter and an eighth of a sequence where they fit, and what remains."""
+    parts, end = [], start + length
     for part in (longest // 2, longest // 4, longest // 8):
-        if 0 < part <= tokens - start:
-            yield BINARY, start, part
+        if 0 < part <= end - start:
+            parts.append((start, part))
             start += part
-    if start < tokens:
-        yield BINARY, start, tokens - start
+    return parts + [(start, end - start)] * (start < end)
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE_TOKENS,
                  end_id: int = END_ID, keep_ids: bool = False) -> DataFrame:
-    """One row per piece and way of cutting: doc_id, way, start, length, ids_crc32,
-    doc_tokens, and with ``keep_ids`` the ids. A NULL text is empty: its end id alone."""
+    """One row per piece: doc_id, start, length, ids_crc32, doc_tokens, and finer, the same
+    piece cut finer. With ``keep_ids`` also its ids. A NULL text is empty: its end id alone."""
     source = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(source.value)
-        for batch in row_pieces(batches):
-            out: dict[str, list] = {name: [] for name in names}
+        for batch in row_pieces(batches, 2 << 20):  # ids take several times the memory of their text
+            rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 ids = encoder.encode(text or "") + end
-                for way, start, length in cuts(len(ids) // 4, longest):
-                    part = ids[4 * start: 4 * (start + length)]
-                    for name, value in (("doc_id", doc_id), ("way", way), ("start", start), ("length", length),
-                                        ("ids_crc32", zlib.crc32(part)), ("doc_tokens", len(ids) // 4)):
-                        out[name].append(value)
-                    if keep_ids:
-                        out["ids"].append(np.frombuffer(part, "<i4"))
-            yield pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types, strict=True)], names=names)
-
-    names = ["doc_id", "way", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()] + [pa.list_(pa.int32())] * keep_ids
-    schema = ("doc_id long, way int, start long, length long, ids_crc32 long, doc_tokens long"
-              + ", ids array<int>" * keep_ids)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pieces, schema)
+
+                def described(start: int, length: int) -> dict[str, int]:
+                    return {"start": start, "length": length, "ids_crc32": zlib.crc32(ids[4 * start: 4 * (start + length)])}
+
+                for start, length in cut_ends(len(ids) // 4, longest):
+                    finer = [described(*part) for part in cut_finer(start, length, longest)] if length < longest else None
+                    row = {"doc_id": doc_id, **described(start, length), "doc_tokens": len(ids) // 4, "finer": finer}
+                    rows.append(row | ({"ids": np.frombuffer(ids, "<i4")[start: start + length]} if keep_ids else {}))
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    numbers = [(name, pa.int64()) for name in ("start", "length", "ids_crc32")]
+    schema = pa.schema([("doc_id", pa.int64()), *numbers, ("doc_tokens", pa.int64()), ("finer", pa.list_(pa.struct(numbers)))]
+                       + [("ids", pa.list_(pa.int32()))] * keep_ids)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        pieces, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                "finer array<struct<start:long,length:long,ids_crc32:long>>" + ", ids array<int>" * keep_ids)
+
+
+def _cut_finer(pieces: DataFrame) -> DataFrame:
+    """The pieces with those shorter than a sequence cut finer."""
+    own = F.array(F.struct("start", "length", "ids_crc32"))
+    cut = pieces.withColumn("__from", F.col("start")).withColumn("part", F.explode(F.coalesce("finer", own)))
+    for name in ("start", "length", "ids_crc32"):
+        cut = cut.withColumn(name, F.col("part")[name])
+    if "ids" in pieces.columns:
+        cut = cut.withColumn("ids", F.slice("ids", (F.col("start") - F.col("__from") + 1).cast("int"), F.col("length").cast("int")))
+    return cut.drop("part", "__from")
 
 
 def plan_packs(histogram: dict[int, int], longest: int) -> list[tuple[tuple[int, ...], int]]:
@@ -183,19 +190,20 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE
     """
     spark = docs.sparkSession
     pieces = stored(token_pieces(docs, tokenizer_json, longest, end_id, keep_ids), "token-pieces")
-    counts: dict[int, dict[int, int]] = {WHOLE: defaultdict(int), BINARY: defaultdict(int)}
-    for way, length, n in pieces.groupBy("way", "length").count().collect():  # at most 3 x longest rows
-        for chosen in counts:
-            if way in (chosen, BOTH):
-                counts[chosen][length] += n
-    way, plan = WHOLE, plan_packs(counts[WHOLE], longest)
-    if padding(plan, longest) > most_padding * sum(k * n for k, n in counts[WHOLE].items()):
-        finer = plan_packs(counts[BINARY], longest)
-        if padding(finer, longest) < padding(plan, longest):
-            way, plan = BINARY, finer
-
-    kept = pieces.where(F.col("way").isin(way, BOTH)).drop("way").withColumn("__one", F.lit(1))
-    ranked = with_start(kept, "length", "__one", ["doc_id", "start", "ids_crc32"], sum(counts[way].values()), "__rank")
+
+    def histogram(rows: DataFrame) -> dict[int, int]:
+        return {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}  # at most ``longest`` rows
+
+    counts = histogram(pieces)
+    plan = plan_packs(counts, longest)
+    if padding(plan, longest) > most_padding * sum(length * n for length, n in counts.items()):
+        finer_counts = histogram(_cut_finer(pieces))
+        finer_plan = plan_packs(finer_counts, longest)
+        if padding(finer_plan, longest) < padding(plan, longest):
+            pieces, counts, plan = _cut_finer(pieces), finer_counts, finer_plan
+
+    kept = pieces.drop("finer").withColumn("__one", F.lit(1))
+    ranked = with_start(kept, "length", "__one", ["doc_id", "start", "ids_crc32"], sum(counts.values()), "__rank")
     slots = spark.createDataFrame(_slots(plan), "length long, __first long, __end long, __sequence long, offset long")
     in_slot = (ranked["length"] == slots["length"]) & F.col("__rank").between(F.col("__first"), F.col("__end") - 1)
     return ranked.join(F.broadcast(slots), in_slot).select(  # a few slots per length: at most some thousand rows

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from ledgerlake.llm.common import read_documents, row_pieces, stored
+from ledgerlake.llm.common import read_documents, row_pieces, settled, stored, stored_so_far
 
 WORDS = 5
 PERCENT = 80
@@ -197,6 +197,7 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ce
     nothing. Rows that share a doc_id are compared by their own texts. Other
     columns are ignored.
     """
+    since = stored_so_far()
     counts = shingle_counts(docs, words, cells)
     signed = stored(signatures(docs, counts, words, percent), "shingle-signatures")
     linked = signed.where("n > 0 and doc_id is not null")
@@ -232,7 +233,8 @@ def link_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, ce
     rows = signed.select("doc_id", "n", "set_key")
     found = rows.where("n > 0 and doc_id is not null").join(component, ["n", "set_key"])
     alone = rows.where("n = 0 or doc_id is null").withColumn("component_id", F.col("doc_id"))
-    return found.unionByName(alone).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    result = found.unionByName(alone).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
+    return settled(result, "similar-texts", since)
 
 
 def keep_one_of_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:

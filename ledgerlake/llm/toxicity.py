@@ -1,10 +1,10 @@
 """Score documents for toxicity by how much better a toxic dictionary compresses their windows.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on the words
-that set toxic documents apart. Every window of a text is compressed with the
+There are two zstandard dictionaries: one trained on ordinary text, and one of all
+words that set toxic documents apart. Every window of a text is compressed with the
 ordinary dictionary alone and with the toxic one behind it. Where the second is
 shorter, a slower and more exact compressor measures the gain again on windows
-around the place. A text's largest gain gives its score through thresholds
+around the place that hold such a word whole. A text's largest gain gives its score through thresholds
 calibrated on labelled documents that the dictionaries have not seen.
 """
 
@@ -29,7 +29,7 @@ WINDOW_WORDS = 8
 SAMPLE_DOCS = 4_000
 THRESHOLD = 0.7
 TOP_GAIN = 8
-ORDINARY_BYTES, TOXIC_BYTES = 3_000, 600
+ORDINARY_BYTES = 3_000
 WORD = re.compile(rb"[^\x00-@\[-`{-\x7f]+")
 FAST = dict(window_log=16, hash_log=15, chain_log=16, search_log=6, min_match=4, target_length=32, strategy=zstandard.STRATEGY_LAZY2)
 EXACT = dict(window_log=16, hash_log=15, chain_log=16, search_log=6, min_match=3, target_length=999, strategy=zstandard.STRATEGY_BTULTRA)
@@ -48,23 +48,40 @@ def text_words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def telling_words(toxic: list[str], ordinary: list[str], least: float = 0.25) -> set[bytes]:
-    """Words that occur in more toxic than ordinary documents, with at least ``least`` of the
-    strongest word's likelihood ratio."""
+def telling_words(toxic: list[str], ordinary: list[str], least: float = 10) -> list[bytes]:
+    """Words that set toxic documents apart, the most telling last.
+
+    They occur at least ``least`` times as often in toxic documents as in ordinary
+    ones, and so clearly that fewer than one word in all is expected to do so by
+    chance. Each word is judged by itself, so that the words of a language with
+    few documents count beside those of one with many. Toxic documents where a
+    word has the same neighbours, as in copies, count once for it.
+    """
     counts = [Counter(word for text in texts for word in set(WORD.findall(text.encode().lower()))) for texts in (toxic, ordinary)]
     n, m = len(toxic), len(ordinary)
 
-    def fit(k: int, of: int, p: float) -> float:
-        return (k * math.log(p) if k else 0) + ((of - k) * math.log(1 - p) if of > k else 0)
+    def clear(a: int, b: int) -> bool:
+        """Is a word in ``a`` toxic and ``b`` ordinary documents telling?"""
+        if a * m < least * (b + 1) * n:
+            return False
+        both = (a + b) / (n + m)
+        ratio = _fit(a, n, a / n) + _fit(b, m, b / m) - _fit(a, n, both) - _fit(b, m, both)
+        # Twice the log ratio follows a squared normal variable where a word tells nothing.
+        return len(counts[0]) * math.erfc(math.sqrt(max(ratio, 0))) / 2 < 1
+
+    places = {word: set() for word, a in counts[0].items() if clear(a, counts[1][word])}
+    for text in toxic:
+        words = WORD.findall(text.encode().lower())
+        for before, word, after in zip([b"", *words[:-1]], words, [*words[1:], b""], strict=True):
+            if word in places:
+                places[word].add((before, after))
+    found = {word: min(len(near), counts[0][word]) for word, near in places.items()}
+    return sorted((word for word, a in found.items() if clear(a, counts[1][word])), key=lambda word: (found[word], word))
+
 
-    ratios = {}
-    for word, a in counts[0].items():
-        b = counts[1][word]
-        if a * m > b * n:
-            both = (a + b) / (n + m)
-            ratios[word] = fit(a, n, a / n) + (fit(b, m, b / m) if m else 0) - fit(a, n, both) - fit(b, m, both)
-    strongest = max(ratios.values(), default=0)
-    return {word for word, ratio in ratios.items() if ratio > 0 and ratio >= least * strongest}
+def _fit(k: int, of: int, p: float) -> float:
+    """Log-likelihood of ``k`` hits in ``of`` trials of probability ``p``."""
+    return (k * math.log(p) if k else 0) + ((of - k) * math.log(1 - p) if of > k else 0)
 
 
 def _trained(samples: list[bytes], size: int) -> bytes:
@@ -80,7 +97,7 @@ def _compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor
     """Fast and exact ones, each without and with the toxic dictionary."""
     out = []
     for settings in (FAST, EXACT):
-        for content in (ordinary, toxic + ordinary):
+        for content in (ordinary, ordinary + toxic):
             parameters = zstandard.ZstdCompressionParameters(**settings)
             words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             words.precompute_compress(compression_params=parameters)
@@ -88,18 +105,25 @@ def _compressors(ordinary: bytes, toxic: bytes) -> list[zstandard.ZstdCompressor
     return out
 
 
+@functools.lru_cache(maxsize=2)
+def _words_in(toxic: bytes) -> frozenset[bytes]:
+    """The words of a dictionary. Parts of them also occur in ordinary words, and are no sign of toxicity."""
+    return frozenset(toxic.split())
+
+
 def largest_gain(text: str | None, ordinary: bytes, toxic: bytes) -> int:
-    """Most bytes that the toxic dictionary saves on any window of the text, at most ``TOP_GAIN``."""
+    """Most bytes that the toxic dictionary saves on any window of the text with a word of it, at most ``TOP_GAIN``."""
     if not toxic:
         return 0
     fast, fast_toxic, exact, exact_toxic = (c.compress for c in _compressors(ordinary, toxic))
-    words, best = text_words(text), 0
+    words, best, telling = text_words(text), 0, _words_in(toxic)
     for at in range(0, len(words), WINDOW_WORDS):
         window = b" %b " % b" ".join(words[at: at + WINDOW_WORDS])
         if len(fast(window)) > len(fast_toxic(window)):
             for start in range(max(at - WINDOW_WORDS // 2, 0), at + WINDOW_WORDS, 2):
                 near = b" %b " % b" ".join(words[start: start + WINDOW_WORDS])
-                best = max(best, len(exact(near)) - len(exact_toxic(near)))
+                if not telling.isdisjoint(WORD.findall(near)):
+                    best = max(best, len(exact(near)) - len(exact_toxic(near)))
             if best >= TOP_GAIN:
                 return TOP_GAIN
     return best
@@ -111,11 +135,10 @@ def train(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     Without rows of both labels every text scores the share of label 1.
     """
     toxic, ordinary = ([text or "" for i, (text, label) in enumerate(rows) if i % 3 and label == wanted] for wanted in (1, 0))
-    telling = telling_words(toxic, ordinary) if toxic and ordinary else set()
-    samples = [b" %b " % b" ".join(w for w in WORD.findall(text.encode().lower()) if w in telling) for text in toxic]
+    telling = telling_words(toxic, ordinary) if toxic and ordinary else []
     usual = [b" ".join(words[at: at + WINDOW_WORDS]) for text in ordinary if (words := text_words(text)[:2000])
              for at in range(0, len(words), WINDOW_WORDS)]
-    toxic_content = _trained([s for s in samples if len(s) > 2], TOXIC_BYTES) if telling else b""
+    toxic_content = b" %b " % b" ".join(telling) if telling else b""
     ordinary_content = _trained(usual[:100_000], ORDINARY_BYTES)
     seen = Counter((largest_gain(text, ordinary_content, toxic_content), label) for text, label in rows[::3])
     share = sum(label for _, label in rows) / max(len(rows), 1)

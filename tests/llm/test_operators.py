@@ -206,6 +206,21 @@ def test_toxicity(spark):
     assert toxicity.score_toxicity(tested, toxicity.train([])).agg(F.max("predicted")).first()[0] == 0
 
 
+def test_toxic_words_of_a_rarer_language():
+    # made-up texts with harmless stand-ins for insults, one of them in a language with few documents
+    random = np.random.default_rng(6)
+    spoken = {"blorbface": "the of and thing over water under stone light house".split(), "quaxnudel": "der und nicht straße haus licht ein wasser stein".split()}
+    rows = []
+    for i in range(1200):
+        insult = "quaxnudel" if i % 10 == 0 else "blorbface"
+        words, toxic = list(random.choice(spoken[insult], 60)), int(random.random() < 0.3)
+        rows.append((" ".join([*words[:30], *[insult] * toxic, *words[30:]]), toxic))
+    model = toxicity.train(rows[:900])
+    for rare in (True, False):
+        found = [model.scores[toxicity.largest_gain(text, model.ordinary, model.toxic)] >= toxicity.THRESHOLD for text, _ in rows[900:]]
+        assert all(f == label for i, (f, (_, label)) in enumerate(zip(found, rows[900:], strict=True)) if (i % 10 == 0) == rare)
+
+
 def test_language_model(docs):
     rows = recurrent_lm.score_documents(docs, F.coalesce(F.col("doc_id") % 5 != 2, F.lit(False))).collect()
     tokens = [((i, t), (t or "").encode().lower().split() + [b"\n"]) for i, t in ((r.doc_id, r.text) for r in docs.collect())]

@@ -136,10 +136,9 @@ def train(rows: list[tuple[str | None, int]]) -> ToxicityModel:
     """
     toxic, ordinary = ([text or "" for i, (text, label) in enumerate(rows) if i % 3 and label == wanted] for wanted in (1, 0))
     telling = telling_words(toxic, ordinary) if toxic and ordinary else []
-    usual = [b" ".join(words[at: at + WINDOW_WORDS]) for text in ordinary if (words := text_words(text)[:2000])
-             for at in range(0, len(words), WINDOW_WORDS)]
+    usual = [b" ".join(words[at: at + WINDOW_WORDS]) for words in map(text_words, ordinary) for at in range(0, len(words), WINDOW_WORDS)]
     toxic_content = b" %b " % b" ".join(telling) if telling else b""
-    ordinary_content = _trained(usual[:100_000], ORDINARY_BYTES)
+    ordinary_content = _trained(usual, ORDINARY_BYTES)
     seen = Counter((largest_gain(text, ordinary_content, toxic_content), label) for text, label in rows[::3])
     share = sum(label for _, label in rows) / max(len(rows), 1)
     # The share of label 1 among texts that gain at least so much, never falling.

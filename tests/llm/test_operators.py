@@ -221,6 +221,12 @@ def test_toxic_words_of_a_rarer_language():
         assert all(f == label for i, (f, (_, label)) in enumerate(zip(found, rows[900:], strict=True)) if (i % 10 == 0) == rare)
 
 
+def test_ordinary_dictionary_learns_whole_texts():
+    random = np.random.default_rng(7)
+    texts = [" ".join([*random.choice(["water", "stone", "light", "house"], 2000), *["afterwards", "the", "lighthouse", "keeper"] * 500]) for _ in range(30)]
+    assert b"lighthouse keeper" in toxicity.train([(text, 0) for text in texts]).ordinary
+
+
 def test_language_model(docs):
     rows = recurrent_lm.score_documents(docs, F.coalesce(F.col("doc_id") % 5 != 2, F.lit(False))).collect()
     tokens = [((i, t), (t or "").encode().lower().split() + [b"\n"]) for i, t in ((r.doc_id, r.text) for r in docs.collect())]

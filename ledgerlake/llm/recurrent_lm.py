@@ -6,6 +6,10 @@ trained with the network. All other words belong to classes by their endings;
 inside these, a word's probability comes from its count in the whole corpus, so
 every word has one. Scoring runs in windows and carries the state from window to
 window, so a text is never cut.
+
+The network learns from every training document: a first sample gives common
+weights, each partition of the corpus trains a copy of them on all its documents,
+and the copies are averaged.
 """
 
 from __future__ import annotations
@@ -25,10 +29,10 @@ HIDDEN = 32
 CLASSES, CLASS_WORDS = 64, 64
 ENDINGS = 64
 WINDOW = 32
-STREAMS = 64
+START_STREAMS, STREAMS = 64, 512
 FREQUENT = 1 << 18
-SAMPLE_DOCS = 2_000
-SAMPLE_TOKENS = 600_000
+START_DOCS, START_TOKENS = 2_000, 600_000
+PASS_TOKENS = 1_000_000
 FLUSH_TOKENS = 4_000_000
 END = xxh3_64_intdigest(b"\n")  # no word has white space
 
@@ -160,8 +164,10 @@ def step(w: Weights, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray,
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits = logits - logits.max(1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(1, keepdims=True))
+    """In place."""
+    logits -= logits.max(1, keepdims=True)
+    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
+    return logits
 
 
 def predict(w: Weights, states: np.ndarray, symbol: np.ndarray, gradients: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -218,29 +224,47 @@ def loss_and_gradients(w: Weights, state: np.ndarray, window: np.ndarray, starts
         given.append(np.hstack([d_gates, d_new]))
         later = later * keep + d_gates @ w["gates"].T + (d_new * reset) @ w["new"].T + back[t]
         later = later * ~starts[:, t, None]
-    np.add.at(gradients["input"], window.T[::-1].ravel(), np.concatenate(given))
+    read = window.T[::-1].ravel()
+    order = np.argsort(read, kind="stable")
+    symbol, bounds = np.unique(read[order], return_index=True)
+    gradients["input"][symbol] = np.add.reduceat(np.concatenate(given)[order], bounds)
     return float(-logs.mean()), gradients, state
 
 
-def train(texts: list[np.ndarray], known: Vocabulary, rate: float = 0.01) -> Weights:
-    """One pass over the texts' symbols, laid out in parallel streams, with truncated backpropagation (Adam)."""
-    w = initial_weights(known)
-    flat = np.concatenate(texts) if texts else np.empty(0, np.int64)
-    first = np.zeros(len(flat), bool)
-    first[np.cumsum([0, *map(len, texts)])[:-1]] = True
-    streams = max(min(STREAMS, len(flat) // WINDOW), 1)
-    length = len(flat) // streams // WINDOW * WINDOW
-    data, starts = (x[: streams * length].reshape(streams, -1) for x in (flat, first))
-    mean, square = ({name: np.zeros_like(x) for name, x in w.items()} for _ in range(2))
-    state = np.zeros((streams, HIDDEN), np.float32)
-    for turn, at in enumerate(range(0, length, WINDOW), 1):
-        _, gradients, state = loss_and_gradients(w, state, data[:, at: at + WINDOW], starts[:, at: at + WINDOW])
-        now = rate * (1 - 0.9 * at / length) * np.sqrt(1 - 0.99**turn) / (1 - 0.9**turn)
+class Trainer:
+    """Trains weights in place by truncated backpropagation (Adam), on texts laid out in parallel streams."""
+
+    def __init__(self, weights: Weights, streams: int):
+        self.weights, self.streams, self.turn = weights, streams, 0
+        self.mean, self.square = ({name: np.zeros_like(x) for name, x in weights.items()} for _ in range(2))
+
+    def learn(self, texts: list[np.ndarray], rate: float, last_rate: float) -> None:
+        """One pass over all symbols of the texts, with a rate that falls from ``rate`` to ``last_rate``."""
+        flat = np.concatenate(texts) if texts else np.empty(0, np.int64)
+        first = np.zeros(len(flat), bool)
+        first[np.cumsum([0, *map(len, texts)])[:-1]] = True
+        at = 0
+        while at < len(flat):  # what does not fill all streams follows in fewer ones
+            rest = len(flat) - at
+            streams = max(min(self.streams, rest // WINDOW), 1)
+            length = rest // streams // WINDOW * WINDOW or rest
+            data, starts = (x[at: at + streams * length].reshape(streams, length) for x in (flat, first))
+            state = np.zeros((streams, HIDDEN), np.float32)
+            for step_at in range(0, length, WINDOW):
+                window = data[:, step_at: step_at + WINDOW]
+                _, gradients, state = loss_and_gradients(self.weights, state, window, starts[:, step_at: step_at + WINDOW])
+                done = (at + step_at * streams) / len(flat)
+                self._move(gradients, (rate + (last_rate - rate) * done) * window.size / (self.streams * WINDOW))
+            at += streams * length
+
+    def _move(self, gradients: Weights, rate: float) -> None:
+        self.turn += 1
+        now = float(rate * np.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn))
         for name, g in gradients.items():
-            mean[name] += 0.1 * (g - mean[name])
-            square[name] += 0.01 * (g * g - square[name])
-            w[name] -= (now * mean[name] / (np.sqrt(square[name]) + 1e-8)).astype(np.float32)
-    return w
+            mean, square = self.mean[name], self.square[name]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.weights[name] -= now * mean / (np.sqrt(square) + 1e-8)
 
 
 def log_likelihood(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
@@ -281,15 +305,79 @@ def _encoded(texts: list[str | None], known: Vocabulary) -> tuple[np.ndarray, np
     return keys, frequent, at, symbols(words, keys, frequent, at, known), np.array(sizes, np.int64)
 
 
-def train_on(docs: DataFrame, known: Vocabulary, n_docs: int, most: int = SAMPLE_DOCS) -> Weights:
-    """Train the network on about ``most`` whole documents, those with the lowest hashes of doc_id, up to ``SAMPLE_TOKENS`` tokens."""
-    below = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(most / max(n_docs, 1), 1) * (1 << 30))
-    texts, tokens = [], 0
-    for row in docs.where(below).select("doc_id", F.col("text").cast("string")).orderBy("doc_id", "text").toLocalIterator():
-        if tokens < SAMPLE_TOKENS:
-            texts.append(_encoded([row["text"]], known)[3])
-            tokens += len(texts[-1])
-    return train(texts, known)
+def encoded(docs: DataFrame, may_learn: Column, known: Vocabulary) -> DataFrame:
+    """Per row doc_id, learn, n_tokens, n_frequent, frequent_log and inside_log (of the words' counts), symbols, and hashes of rare words."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, own = shared.value, CLASSES * CLASS_WORDS
+        for batch in row_pieces(batches):
+            keys, frequent, at, symbol, sizes = _encoded(batch["text"].to_pylist(), known)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            counted = np.log10(known.counts + 1.0)[at] * frequent if len(known.counts) else np.zeros(len(keys))
+            inside = np.where(symbol >= own, counted - known.ending_log[np.maximum(symbol - own, 0)], 0)
+            rare = pa.ListArray.from_arrays(
+                pa.array(np.append(0, np.cumsum(np.bincount(owner[~frequent], minlength=len(sizes)))).astype(np.int32)),
+                pa.array(keys[~frequent].view(np.int64)))
+            parts = [part.astype(np.uint16).tobytes() for part in np.split(symbol, np.cumsum(sizes)[:-1])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["learn"], pa.array(sizes), pa.array(np.bincount(owner, frequent, len(sizes)).astype(np.int64)),
+                 pa.array(np.bincount(owner, counted, len(sizes))), pa.array(np.bincount(owner, inside, len(sizes))),
+                 pa.array(parts, pa.binary()), rare],
+                ["doc_id", "learn", "n_tokens", "n_frequent", "frequent_log", "inside_log", "symbols", "rare"])
+
+    schema = ("doc_id long, learn boolean, n_tokens long, n_frequent long, frequent_log double, inside_log double, "
+              "symbols binary, rare array<long>")
+    learn = F.coalesce(may_learn, F.lit(False)).alias("learn")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), learn).mapInArrow(encode, schema)
+
+
+def _symbols(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x, np.uint16).astype(np.int64) for x in column.to_pylist()]
+
+
+def starting_weights(texts: DataFrame, known: Vocabulary, n_docs: int) -> Weights:
+    """Weights trained on the documents with the lowest hashes of doc_id, for all partitions to start from."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    below = place < int(min(START_DOCS / max(n_docs, 1), 1) * (1 << 30))
+    sample, tokens = [], 0
+    for row in texts.where(below).select("symbols").orderBy(place, "doc_id", "symbols").toLocalIterator():
+        if tokens < START_TOKENS:
+            sample.append(np.frombuffer(row["symbols"], np.uint16).astype(np.int64))
+            tokens += len(sample[-1])
+    weights = initial_weights(known)
+    Trainer(weights, START_STREAMS).learn(sample, 0.01, 0.001)
+    return weights
+
+
+def train_on(texts: DataFrame, start: Weights) -> tuple[Weights, int]:
+    """Train on the symbols of every row: each partition by itself, then the mean by tokens. Also returns the tokens learned from."""
+    shared = texts.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer, waiting, held, tokens = Trainer({name: x.copy() for name, x in shared.value.items()}, STREAMS), [], 0, 0
+        for batch in row_pieces(batches, PASS_TOKENS):
+            waiting += _symbols(batch["symbols"])
+            held = sum(map(len, waiting))
+            if held >= PASS_TOKENS:
+                trainer.learn(waiting, 0.01, 0.001)
+                waiting, held, tokens = [], 0, tokens + held
+        trainer.learn(waiting, 0.01, 0.001)
+        tokens += held
+        if tokens:
+            flat = np.concatenate([x.ravel() for x in trainer.weights.values()])
+            yield pa.RecordBatch.from_arrays([pa.array([flat.tobytes()], pa.binary()), pa.array([tokens])], ["weights", "tokens"])
+
+    def total(one: tuple, other: tuple) -> tuple:
+        return one[0] + other[0], one[1] + other[1]
+
+    trained = texts.select("symbols").mapInArrow(learn, "weights binary, tokens long").rdd.map(
+        lambda row: (np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["tokens"], row["tokens"]))
+    summed, tokens = trained.treeAggregate((0.0, 0), total, total, depth=3)
+    if not tokens:
+        return start, 0
+    parts = np.split((summed / tokens).astype(np.float32), np.cumsum([x.size for x in start.values()])[:-1])
+    return {name: part.reshape(x.shape) for (name, x), part in zip(start.items(), parts, strict=True)}, tokens
 
 
 def score_documents(docs: DataFrame, may_learn: Column) -> DataFrame:
@@ -298,41 +386,29 @@ def score_documents(docs: DataFrame, may_learn: Column) -> DataFrame:
     Returns per row doc_id, n_tokens (words and one end), n_known (of them in the
     learned texts), train_tokens, base_score (log10 probability by word counts
     alone, plus one each) and score (the model's). NULL and blank texts are an end
-    alone; other columns are ignored. Word counts come from all learned texts;
-    the network is trained on a bounded sample of them.
+    alone; other columns are ignored. Word counts and the network learn from all
+    of these rows. How the table is partitioned changes the network slightly.
     """
-    learned = docs.where(may_learn)
-    counts = stored(word_counts(learned), "word-counts")
+    counts = stored(word_counts(docs.where(may_learn)), "word-counts")
     known = vocabulary(counts)
     n_docs = counts.where(F.col("key") == int(np.uint64(END).view(np.int64))).agg(F.sum("n")).first()[0] or 0
-    shared = docs.sparkSession.sparkContext.broadcast((known, train_on(learned, known, n_docs)))
+    texts = stored(encoded(docs, may_learn, known).withColumn("row", F.monotonically_increasing_id()), "encoded-documents")
+    learned = texts.where("learn")
+    shared = docs.sparkSession.sparkContext.broadcast(train_on(learned, starting_weights(learned, known, n_docs))[0])
+    kept = ["row", "doc_id", "n_tokens", "n_frequent", "frequent_log"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = shared.value
-        own = CLASSES * CLASS_WORDS
-        for batch in row_pieces(batches):
-            keys, frequent, at, symbol, sizes = _encoded(batch["text"].to_pylist(), known)
-            ends = np.cumsum(sizes)
-            owner, texts = np.repeat(np.arange(len(sizes)), sizes), np.split(symbol, ends[:-1])
-            counted = np.log10(known.counts + 1.0)[at] * frequent if len(known.counts) else np.zeros(len(keys))
-            inside = np.where(symbol >= own, counted - known.ending_log[np.maximum(symbol - own, 0)], 0)
-            model = log_likelihood(weights, texts) / np.log(10) + np.bincount(owner, inside, len(sizes))
-            rare = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(np.bincount(owner[~frequent], minlength=len(sizes)))).astype(np.int32)),
-                pa.array(keys[~frequent].view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes), pa.array(np.bincount(owner, frequent, len(sizes)).astype(np.int64)),
-                 pa.array(np.bincount(owner, counted, len(sizes))), pa.array(model), rare],
-                ["doc_id", "n_tokens", "n_frequent", "frequent_log", "model_log", "rare"])
+        for batch in row_pieces(batches, PASS_TOKENS):
+            model = log_likelihood(shared.value, _symbols(batch["symbols"])) / np.log(10) + batch["inside_log"].to_numpy()
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(model)], [*kept, "model_log"])
 
-    schema = "doc_id long, n_tokens long, n_frequent long, frequent_log double, model_log double, rare array<long>"
-    scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(score, schema)
-    scored = stored(scored.withColumn("row", F.monotonically_increasing_id()), "scored-documents")
+    scored = texts.select(*kept, "inside_log", "symbols").mapInArrow(
+        score, "row long, doc_id long, n_tokens long, n_frequent long, frequent_log double, model_log double")
     # Words that are not frequent get their exact counts in a join; none of them is common enough to be hot.
-    rare = (scored.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key")
+    rare = (texts.select("row", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key")
             .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log")))
     rare_log = F.coalesce("rare_log", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(known.tokens).cast("long").alias("train_tokens"),
         (F.col("frequent_log") + rare_log - F.col("n_tokens") * float(np.log10(known.tokens + known.words + 1))).alias("base_score"),

@@ -238,6 +238,19 @@ def test_language_model(docs):
     assert all(r.score < 0 for r in rows)
 
 
+def test_language_model_learns_from_every_document(spark):
+    """Every symbol of every partition trains the network, also beyond the sample it starts from."""
+    known = recurrent_lm.Vocabulary(np.arange(5000, dtype=np.uint64), np.arange(5000, 0, -1), np.arange(5000), 10**6, 9000, np.full(64, 2.0))
+    start = recurrent_lm.initial_weights(known)
+    random = np.random.default_rng(8)
+    texts = [random.integers(0, 50, size) for size in (1, 31, 33, 700, 4000, 90_000)] * 10
+    rows = spark.createDataFrame([(bytearray(t.astype(np.uint16).tobytes()),) for t in texts], "symbols binary").repartition(4)
+    weights, tokens = recurrent_lm.train_on(rows, start)
+    assert tokens == sum(map(len, texts)) > recurrent_lm.START_TOKENS
+    before, after = (recurrent_lm.log_likelihood(w, texts[:5]).sum() for w in (start, weights))
+    assert after > before + 0.1 * abs(before)
+
+
 def test_language_model_gradients():
     known = recurrent_lm.Vocabulary(np.arange(5000, dtype=np.uint64), np.arange(5000, 0, -1), np.arange(5000), 10**6, 9000, np.full(64, 2.0))
     random = np.random.default_rng(0)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -137,8 +137,12 @@ def references(docs: DataFrame, min_chars: int, filters: dict[int, np.ndarray] |
         extract, "doc_id long, key binary")
 
 
+def _shard(shards: int) -> Column:
+    return (F.crc32("key") % shards).cast("int")
+
+
 def _changed_filters(index: LineIndex, changes: DataFrame) -> DataFrame:
-    """The filters after ``changes``: key, shard, entered (true: insert, false: delete)."""
+    """The filters after ``changes``: key, shard, entered (true: insert, false: delete). Cells are NULL where keys did not fit."""
 
     def change(group: tuple, old: pd.DataFrame, changed: pd.DataFrame) -> pd.DataFrame:
         entered = changed["entered"].to_numpy(bool)
@@ -149,14 +153,24 @@ def _changed_filters(index: LineIndex, changes: DataFrame) -> DataFrame:
             current.delete(gone)
         else:
             current = CuckooFilter.for_keys(len(new))
-        if not current.insert(new):
-            raise ValueError("a line filter is full: build the index anew with more shards")
-        return pd.DataFrame({"shard": [group[0]], "cells": [current.cells.tobytes()]})
+        return pd.DataFrame({"shard": [group[0]], "cells": [current.cells.tobytes() if current.insert(new) else None]})
 
     return (index.filters.groupBy("shard").cogroup(changes.groupBy("shard"))
             .applyInPandas(change, "shard int, cells binary"))
 
 
+def _built_filters(keys: DataFrame) -> DataFrame:
+    """New filters for key, shard, large enough for all keys."""
+
+    def build(group: tuple, held: pd.DataFrame) -> pd.DataFrame:
+        numbers, size = _as_numbers(held["key"].tolist()), len(held)
+        while not (current := CuckooFilter.for_keys(size)).insert(numbers):
+            size *= 2
+        return pd.DataFrame({"shard": [group[0]], "cells": [current.cells.tobytes()]})
+
+    return keys.groupBy("shard").applyInPandas(build, "shard int, cells binary")
+
+
 def _update(index: LineIndex, docs: DataFrame, sign: int) -> LineIndex:
     batch = references(docs, index.min_chars).groupBy("key").agg((F.count("*") * sign).alias("change"))
     merged = stored(
@@ -168,14 +182,26 @@ def _update(index: LineIndex, docs: DataFrame, sign: int) -> LineIndex:
     before, now = F.col("n_docs") - F.col("change") >= index.min_docs, F.col("n_docs") >= index.min_docs
     crossed = merged.where(before != now).select("key", now.alias("entered"))
     shards = index.shards or max(1, -(-crossed.count() // SHARD_KEYS))
-    in_shard = crossed.withColumn("shard", (F.crc32("key") % shards).cast("int"))
-    filters = stored(_changed_filters(index, in_shard), "line-filters")
+    filters = stored(_changed_filters(index, crossed.withColumn("shard", _shard(shards))), "line-filters")
+    full = [r["shard"] for r in filters.where("cells is null").select("shard").collect()]
+    if full:  # the exact counts have all keys that larger filters must hold
+        held = merged.where(now).select("key")
+        needed = -(-held.count() // SHARD_KEYS)
+        if needed > shards:
+            shards = needed
+            filters = stored(_built_filters(held.withColumn("shard", _shard(shards))), "line-filters")
+        else:
+            larger = _built_filters(held.withColumn("shard", _shard(shards)).where(F.col("shard").isin(full)))
+            filters = stored(filters.where("cells is not null").unionByName(larger), "line-filters")
     counts = merged.where("n_docs > 0").select("key", "n_docs")
     return LineIndex(counts, filters, shards, index.min_docs, index.min_chars)
 
 
 def empty_index(spark: SparkSession, min_docs: int = MIN_DOCS, min_chars: int = MIN_CHARS, shards: int = 0) -> LineIndex:
-    """An index of no documents. ``shards`` 0: set by the first documents added, a million keys a shard."""
+    """An index of no documents. ``shards`` 0: set by the first documents added, a million keys a shard.
+
+    Filters that fill up are replaced by larger ones, and by more once they would hold over a million keys each.
+    """
     return LineIndex(spark.createDataFrame([], "key binary, n_docs long"),
                      spark.createDataFrame([], "shard int, cells binary"), shards, min_docs, min_chars)
 

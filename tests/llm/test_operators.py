@@ -90,6 +90,23 @@ def test_line_index_forgets(docs):
         r.text for r in repeated_lines.drop_repeated_lines(first, one).collect())
 
 
+@pytest.mark.parametrize("shard_keys", [1_000_000, 150])
+def test_line_index_grows(spark, monkeypatch, shard_keys):
+    """Later batches may bring many more repeated lines than the first."""
+    monkeypatch.setattr(repeated_lines, "SHARD_KEYS", shard_keys)
+
+    def batch(first, lines):
+        text = "\n".join(f"This made-up line has the number {first + i} and is repeated." for i in range(lines))
+        return spark.createDataFrame([(first + i, text) for i in range(2)], "doc_id long, text string")
+
+    index, batches = repeated_lines.empty_index(spark, min_docs=2), [batch(0, 3), batch(1000, 400), batch(2000, 20)]
+    for docs in batches:
+        index = repeated_lines.add_documents(index, docs)
+    assert index.shards == (1 if shard_keys > 400 else 3)
+    for docs, lines in zip(batches, (3, 400, 20), strict=True):
+        assert [r.n_dropped for r in repeated_lines.drop_repeated_lines(docs, index).orderBy("doc_id").collect()] == [lines, 0]
+
+
 def test_cuckoo_filter():
     keys = np.random.default_rng(0).integers(0, 2**63, 20_000).astype(np.uint64)
     held = repeated_lines.CuckooFilter.for_keys(10_000)

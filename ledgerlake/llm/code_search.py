@@ -6,6 +6,9 @@ one segment. So a query looks up all segment values within a small radius and
 measures the full distance of what it finds. After radius r in each of m
 segments, every code within m * (r + 1) - 1 bits has been seen. The radius grows
 until that covers the query's k-th neighbour.
+
+The search is exact for codes. Vectors whose codes are near need not be each
+other's nearest vectors, since 64 bits keep little of a vector.
 """
 
 from __future__ import annotations
@@ -172,5 +175,5 @@ def nearest_codes(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) ->
 
 
 def run_nearest_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten nearest neighbours of every twentieth vector among all."""
+    """The ten vectors whose codes differ least from that of every twentieth vector."""
     return nearest_codes(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 20 == 0)

@@ -74,7 +74,7 @@ def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(unit), CHUNK):
         near = unit[at: at + CHUNK] @ unit.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
-        graph.append(np.argpartition(-near, k - 1, axis=1)[:, :k])
+        graph.append(np.argpartition(-near, k - 1, axis=1)[:, :k].copy())  # a view would keep the whole block
     return np.concatenate(graph)
 
 

@@ -233,14 +233,8 @@ def missing_sheet_columns(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, s
     return expected.join(have, ["file", "sheet", "column_name"], "left_anti")
 
 
-def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
-    """Typed 30-column cost table from the primary sheets.
-
-    Every row below the detected header with some non-empty cell, repeats and
-    TOTAL rows included. Each cost column takes the cell under its cleaned
-    header name (NULL when the sheet lacks it or the row is shorter); the two
-    money columns are parsed from currency text.
-    """
+def rows_under_headers(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
+    """Rows of the primary sheets below the detected header with some non-empty cell, for :func:`under_header`."""
     primary = rows.where(F.col("sheet") == primary_sheet)
     starts = sheet_starts(primary) if starts is None else starts.where(F.col("sheet") == primary_sheet)
     names = F.col("__names")
@@ -250,18 +244,27 @@ def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: Da
     # it is under the threshold, and then no row with cells is shuffled.
     layout = _table_headers(starts).withColumn("__names", _names(_cells_at(F.col("header_row")))).select(
         "file", "sheet", "header_row", positions.alias("__pos"))
-    data = primary.join(layout, ["file", "sheet"]).where(
-        (F.col("row_no") > F.col("header_row")) & _has_text(F.col("cells"))
-    )
+    return primary.join(layout, ["file", "sheet"]).where((F.col("row_no") > F.col("header_row")) & _has_text(F.col("cells")))
 
-    def cell(name: str) -> Column:
-        return F.get(F.col("cells"), F.try_element_at(F.col("__pos"), F.lit(name)))
 
-    out = []
-    for name in COST_COLUMNS:
-        value = parse_currency(cell(name)) if name in MONEY_COLUMNS else cell(name)
-        out.append(value.alias(name))
-    return data.select(*out)
+def under_header(name: str, cells: str = "cells") -> Column:
+    """The element of ``cells`` under the cleaned header ``name``: NULL when the sheet lacks it or the row is shorter."""
+    return F.get(F.col(cells), F.try_element_at(F.col("__pos"), F.lit(name)))
+
+
+def _cost_column(name: str) -> Column:
+    return (parse_currency(under_header(name)) if name in MONEY_COLUMNS else under_header(name)).alias(name)
+
+
+def clean_orders(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, starts: DataFrame | None = None) -> DataFrame:
+    """Typed 30-column cost table from the primary sheets.
+
+    Every row below the detected header with some non-empty cell, repeats and
+    TOTAL rows included. Each cost column takes the cell under its cleaned
+    header name (NULL when the sheet lacks it or the row is shorter); the two
+    money columns are parsed from currency text.
+    """
+    return rows_under_headers(rows, primary_sheet, starts).select(*map(_cost_column, COST_COLUMNS))
 
 
 def secondary_orders_mapped(rows: DataFrame, secondary_sheet: str = SECONDARY_SHEET) -> DataFrame:
@@ -339,6 +342,19 @@ def load_cost_workbooks(files: DataFrame, relative_to: str | None = None) -> Dat
     return load_orders(stored(decoded, "decoded-workbooks"))
 
 
+def order_open_days(files: DataFrame, relative_to: str | None = None) -> DataFrame:
+    """Days from opening to closing of every order in the primary sheets of workbook files (path, content).
+
+    Only real date cells count; text or a number that looks like a date gives NULL, as does a
+    missing date. An order that closes before it opens has negative days.
+    """
+    decoded = stored(decode_workbooks(files, relative_to, [PRIMARY_SHEET], with_dates=True), "decoded-workbooks")
+    opened, closed = under_header("apertura_siigo", "dates"), under_header("cierre_siigo", "dates")
+    return rows_under_headers(decoded).select(
+        *map(_cost_column, ("orden", "estado", "vr_contratado")), opened.alias("apertura"), closed.alias("cierre"),
+        F.date_diff(closed, opened).alias("dias_abierta"))
+
+
 def _money_values(orders: DataFrame) -> DataFrame:
     """(columna, valor) for both money columns, NULLs kept."""
     return orders.select(

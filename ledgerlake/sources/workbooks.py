@@ -9,23 +9,30 @@ inline strings as they are, numbers written with a decimal comma (whole
 numbers with none) so that currency parsing reads them back unchanged,
 booleans as TRUE / FALSE, and cells without a value as NULL.
 
+A workbook stores dates as numbers of days; only the cell's number format tells
+them from other numbers, and the workbook says whether it counts from 1900 or 1904. Such
+cells are written as ISO dates and times.
+
 A workbook is the unit of work: one task decodes one file, which the format's
 own limits bound (about a million rows per sheet).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import itertools
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from ledgerlake.sources.tables import COST_SHEET_ROWS
 
@@ -34,6 +41,44 @@ REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+
+# Number formats that every workbook has without listing them: those that show a date, and those that show only a time.
+BUILT_IN_DATES = {14, 15, 16, 17, 22, *range(27, 32), 36, *range(50, 55), 57, 58}
+BUILT_IN_TIMES = {18, 19, 20, 21, 32, 33, 34, 35, 45, 46, 47, 55, 56}
+# What does not count as a placeholder in a number format: quoted text, escaped, skipped and fill characters, colours and locales.
+_FORMAT_TEXT = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNORECASE)
+
+ROWS_WITH_DATES = T.StructType([*COST_SHEET_ROWS.fields, T.StructField("dates", T.ArrayType(T.DateType()))])
+
+
+@dataclass(frozen=True)
+class DateCells:
+    """Cell styles that show dates, those that show only times, and whether days count from 1904."""
+
+    dates: frozenset[int] = frozenset()
+    times: frozenset[int] = frozenset()
+    from_1904: bool = False
+
+    def read(self, style: int, value: str) -> dt.datetime | dt.time | None:
+        """The date or time that a numeric cell shows, or None where it shows a number."""
+        if style not in self.dates and style not in self.times:
+            return None
+        try:
+            days, seconds = divmod(round(float(value) * 86400), 86400)
+            if style in self.times:
+                return (dt.datetime.min + dt.timedelta(seconds=seconds)).time() if days == 0 else None
+            if self.from_1904:
+                first = dt.datetime(1904, 1, 1)
+            elif days > 60:
+                first = dt.datetime(1899, 12, 30)
+            elif 0 < days < 60:  # this calendar has a 29 February 1900 as day 60
+                first = dt.datetime(1899, 12, 31)
+            else:
+                return None
+            return first + dt.timedelta(days, seconds)
+        except (ValueError, OverflowError):
+            return None
 
 
 def column_index(letters: str) -> int:
@@ -53,9 +98,40 @@ def _number_text(value: str) -> str:
     return (plain.rstrip("0").rstrip(".") if "." in plain else plain).replace(".", ",")
 
 
+def _iso(moment: dt.datetime | dt.time) -> str:
+    """ISO text, without a time at midnight."""
+    if isinstance(moment, dt.datetime) and moment.time() == dt.time():
+        return moment.date().isoformat()
+    return moment.isoformat()
+
+
+def _shows(code: str) -> str:
+    """Whether a number format shows a "date", a "time" or a "number"."""
+    letters = set(_FORMAT_TEXT.sub("", code).split(";")[0].lower())
+    if letters & set("yd"):
+        return "date"
+    if letters & set("hs"):
+        return "time"
+    return "date" if "m" in letters else "number"
+
+
+def _date_cells(zf: zipfile.ZipFile) -> DateCells:
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{MAIN_NS}workbookPr")
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    if "xl/styles.xml" not in zf.namelist():
+        return DateCells(from_1904=from_1904)
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    shown = dict.fromkeys(BUILT_IN_DATES, "date") | dict.fromkeys(BUILT_IN_TIMES, "time")
+    shown |= {int(f.get("numFmtId")): _shows(f.get("formatCode") or "") for f in styles.iter(f"{MAIN_NS}numFmt")}
+    cells = styles.find(f"{MAIN_NS}cellXfs")
+    kinds = [shown.get(int(xf.get("numFmtId") or 0)) for xf in (() if cells is None else cells)]
+    return DateCells(*(frozenset(i for i, kind in enumerate(kinds) if kind == wanted) for wanted in ("date", "time")), from_1904)
+
+
 def _text_of(el: ET.Element) -> str:
     """Text of a string item: its own <t>, or the <t> of each rich-text run
-    (phonetic hints in <rPh> are not part of the text)."""
+    (phonetic hints in <rPh> are not part of the text). Characters that XML cannot hold, such
+    as a carriage return, are stored as _x000D_."""
     parts = []
     for child in el:
         if child.tag == f"{MAIN_NS}t":
@@ -63,7 +139,8 @@ def _text_of(el: ET.Element) -> str:
         elif child.tag == f"{MAIN_NS}r":
             t = child.find(f"{MAIN_NS}t")
             parts.append("" if t is None else (t.text or ""))
-    return "".join(parts)
+    text = "".join(parts)
+    return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
@@ -103,8 +180,23 @@ def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
     return _number_text(v.text)
 
 
-def decode_sheet(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
-    """(row number, cells) for rows 1 .. last row of one sheet part, streamed."""
+def _date_value(c: ET.Element, styles: DateCells) -> dt.datetime | dt.time | None:
+    """What a date or time cell shows; None for any other cell."""
+    kind = c.get("t", "n")
+    v = c.find(f"{MAIN_NS}v") if kind == "d" or kind == "n" and c.get("s") else None
+    if v is None or not v.text:
+        return None
+    if kind == "n":
+        return styles.read(int(c.get("s")), v.text)
+    try:
+        return dt.datetime.fromisoformat(v.text).replace(tzinfo=None)
+    except ValueError:
+        return None
+
+
+def decode_sheet(zf: zipfile.ZipFile, part: str, shared: list[str], styles: DateCells
+                 ) -> Iterator[tuple[int, list[str | None], list[dt.date | None]]]:
+    """(row number, cells, dates of the date cells) for rows 1 .. last row of one sheet part, streamed."""
     expected = 1
     with zf.open(part) as fh:
         for _, el in ET.iterparse(fh):
@@ -112,29 +204,34 @@ def decode_sheet(zf: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[
                 continue
             r = int(el.get("r") or expected)
             while expected < r:
-                yield expected, []
+                yield expected, [], []
                 expected += 1
             cells: list[str | None] = []
+            dates: list[dt.date | None] = []
             for c in el.iter(f"{MAIN_NS}c"):
                 ref = c.get("r")
                 pos = column_index(_CELL_REF.match(ref).group(1)) if ref else len(cells)
                 while len(cells) < pos:
                     cells.append(None)
-                cells.append(_cell_value(c, shared))
-            yield r, cells
+                    dates.append(None)
+                moment = _date_value(c, styles)
+                cells.append(_cell_value(c, shared) if moment is None else _iso(moment))
+                dates.append(moment.date() if isinstance(moment, dt.datetime) else None)
+            yield r, cells, dates
             expected = r + 1
             el.clear()
 
 
-def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
-    """(file, sheet, row_no, cells) for every row of the chosen sheets of one workbook."""
+def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None, with_dates: bool = False) -> Iterator[tuple]:
+    """(file, sheet, row_no, cells) for every row of the chosen sheets of one workbook, and the
+    dates of its date cells when asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared = _shared_strings(zf)
+        shared, styles = _shared_strings(zf), _date_cells(zf)
         for sheet, part in _sheet_parts(zf):
             if sheets is not None and sheet not in sheets:
                 continue
-            for row_no, cells in decode_sheet(zf, part, shared):
-                yield name, sheet, row_no, cells
+            for row_no, cells, dates in decode_sheet(zf, part, shared, styles):
+                yield (name, sheet, row_no, cells, dates) if with_dates else (name, sheet, row_no, cells)
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -149,15 +246,16 @@ def workbook_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def decode_workbooks(files: DataFrame, relative_to: str | None = None, sheets: list[str] | None = None,
-                     batch_rows: int = 10_000) -> DataFrame:
+                     batch_rows: int = 10_000, with_dates: bool = False) -> DataFrame:
     """Rows of every workbook in ``files`` (path, content), one workbook at a time per task.
 
     ``file`` is the path, without the folder ``relative_to`` when given. Only
-    ``sheets`` are decoded when given.
+    ``sheets`` are decoded when given. ``with_dates`` adds ``dates``: for each cell its date, NULL unless
+    it is a date cell, which tells it from text that looks like a date.
     """
     prefix = None if relative_to is None else _local(relative_to.rstrip("/") + "/")
     wanted = None if sheets is None else set(sheets)
-    names = ["file", "sheet", "row_no", "cells"]
+    schema = ROWS_WITH_DATES if with_dates else COST_SHEET_ROWS
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,13 +263,13 @@ def decode_workbooks(files: DataFrame, relative_to: str | None = None, sheets: l
                 name = _local(file_path)
                 if prefix is not None and name.startswith(prefix):
                     name = name[len(prefix):]
-                decoded = decode_workbook(name, bytes(content), wanted)
+                decoded = decode_workbook(name, bytes(content), wanted, with_dates)
                 while rows := list(itertools.islice(decoded, batch_rows)):
-                    yield pd.DataFrame(rows, columns=names)
+                    yield pd.DataFrame(rows, columns=schema.names)
 
     # Small files are packed into few read partitions; spread them so files decode in parallel.
     spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
-    return spread.mapInPandas(decode, COST_SHEET_ROWS)
+    return spread.mapInPandas(decode, schema)
 
 
 def _local(path: str) -> str:

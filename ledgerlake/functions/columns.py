@@ -127,6 +127,12 @@ def numeric_id(x: str | Column) -> Column:
     return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("long"))
 
 
+def plain_number(x: str | Column) -> Column:
+    """The digits of a text ID of any length as a number is written, without spaces and leading zeros; NULL for any other text."""
+    t = F.trim(col(x))
+    return F.when(t.rlike(r"^[0-9]+\z"), F.regexp_replace(t, r"^0+(?=[0-9])", ""))
+
+
 def numeric_text(x: str | Column, dtype: str = "decimal(18,2)") -> Column:
     """Numeric text with blanks as NULL; any other junk fails the job."""
     return F.nullif(F.trim(col(x)), F.lit("")).cast(dtype)

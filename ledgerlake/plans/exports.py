@@ -1,15 +1,16 @@
-"""The finance exports: five labelled CSV reports, refreshed together from one state of the tables."""
+"""CSV exports for spreadsheets: five labelled finance reports, refreshed together, and the account statement."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import expenses, treasury
+from ledgerlake.functions.columns import plain_number
+from ledgerlake.plans import expenses, ledger, treasury
 from ledgerlake.session import output_path
 from ledgerlake.sources.sinks import stored
 from ledgerlake.sources.tables import read_tables
-from ledgerlake.sources.versions import mark_complete, new_version
+from ledgerlake.sources.versions import latest_version, mark_complete, new_version
 
 # Labels that are not the column's name in upper case with spaces.
 LABELS = {
@@ -24,6 +25,9 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
 }
 READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
+# Only fields that need quotes get them, so that an empty field is nothing at all. Lines end with a
+# line feed; other line breaks are part of a text.
+STATEMENT_OPTIONS = READ_OPTIONS | {"quoteAll": "false", "lineSep": "\n"}
 SOURCES = ("transaccionviaticos", "consignacion", "linealegalizacion", "legalizacion", "otviaticos")
 
 
@@ -78,6 +82,34 @@ def finance_exports(tables: dict[str, DataFrame], root: str) -> DataFrame:
     return manifest
 
 
+def export_statement(statement_rows: DataFrame, root: str) -> None:
+    """Replace the CSV export at ``root`` with the formatted statement, under display labels.
+
+    IDs that are numbers are written as such, without leading zeros; other IDs and all text stay as they are.
+    NULL and empty text are both written as an empty field.
+    """
+    text = ledger.formatted_statement(statement_rows).withColumn("cedula", F.coalesce(plain_number("cedula"), "cedula"))
+    version = new_version(root)
+    text.select(*[F.nullif(F.col(c), F.lit("")).alias(label(c)) for c in text.columns]).write.options(**STATEMENT_OPTIONS).csv(f"{version}/data")
+    mark_complete(text.sparkSession, version)
+
+
+def read_statement_export(spark: SparkSession, root: str) -> DataFrame:
+    """The newest statement export as its files hold it, with plain column names; empty fields are NULL."""
+    version = latest_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing is exported at {root}")
+    schema = ", ".join(f"{c} string" for c in ledger.STATEMENT_COLUMNS)
+    return spark.read.options(**STATEMENT_OPTIONS).schema(schema).csv(f"{version}/data")
+
+
+def run_statement_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the lake's statement export and return what its files hold."""
+    root = output_path(spark, "reports", "statement_csv")
+    export_statement(ledger.run_statement(spark, source_dir), root)
+    return read_statement_export(spark, root)
+
+
 def run_finance_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lake's finance exports."""
     return finance_exports(read_tables(spark, source_dir, *SOURCES), output_path(spark, "reports", "finance_exports"))

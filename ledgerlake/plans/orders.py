@@ -362,6 +362,12 @@ def _money_values(orders: DataFrame) -> DataFrame:
     )
 
 
+def money_by_file(rows: DataFrame) -> DataFrame:
+    """(archivo, columna, valor) of the cleaned money columns, NULLs kept, with the workbook each value is from."""
+    values = F.inline(F.array(*[F.struct(F.lit(c).alias("columna"), _cost_column(c).alias("valor")) for c in MONEY_COLUMNS]))
+    return rows_under_headers(rows).select(F.col("file").alias("archivo"), values)
+
+
 def _all_money_columns(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(c,) for c in MONEY_COLUMNS], "columna string")
 

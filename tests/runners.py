@@ -1,6 +1,6 @@
 """Job runners by query name, for parametrised tests."""
 
-from ledgerlake.plans import checked_sql, closing, employment, expenses, ledger, orders, settlements, snapshot, staff, treasury
+from ledgerlake.plans import checked_sql, closing, employment, expenses, ledger, orders, quality, settlements, snapshot, staff, treasury
 from ledgerlake.streaming import balances
 
 RUNNERS = {
@@ -64,6 +64,7 @@ RUNNERS = {
     "advance_ageing": ledger.run_advance_ageing,
     "streaming_balances": balances.run_streaming_balances,
     "advance_settlements": settlements.run_advance_settlements,
+    "erp_quality_check": quality.run_erp_quality_check,
     "employment_periods": employment.run_employment_periods,
     "restated_month_ends": closing.run_restated_month_ends,
     "snapshot_erp_tables": snapshot.run_snapshot_erp_tables,

@@ -6,8 +6,10 @@ SELECT, must not contain any of twelve data-changing words, and must not name
 the system schemas. The rules are deliberately blunt (``created_at`` hits
 CREATE, ``WITH ...`` fails the first test); they are a guard rail, not a
 security boundary. A statement that passes runs in its own session that sees
-only the exposed tables: its parsed plan is searched for any other source and
-for functions that run Java code. A row cap and a time limit cut it off.
+only the exposed tables. Its parsed plan may name nothing but them and its own WITH
+queries, and names built at run time are refused. Its analysed plan may read nothing but their
+files and call no Java code. Statements that would work through too many rows are refused
+before they run; a row cap and a time limit cut off the others.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import InheritableThread
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,14 +45,22 @@ REASON_FORBIDDEN = "Comando peligroso detectado: "
 REASON_SYSTEM = "No se permite acceso a esquemas del sistema"
 REASON_SOURCE = "Solo se permiten las tablas expuestas"
 REASON_FUNCTION = "Función no permitida"
+REASON_COST = "Consulta demasiado costosa"
+REASON_INVALID = "La consulta no es válida"
 REASON_OK = "OK"
 
-# Functions that call Java methods on the cluster.
-REFUSED_FUNCTIONS = ("java_method", "reflect", "try_reflect")
+# Spark's expressions that call Java methods on the cluster, by class: java_method, reflect and try_reflect.
+REFUSED_EXPRESSIONS = ("CallMethodViaReflection", "TryReflect")
+# Names that are only known once an expression has been evaluated: IDENTIFIER(...).
+COMPUTED_NAMES = ("PlanWithUnresolvedIdentifier", "ExpressionWithUnresolvedIdentifier")
+# What a plan may start from besides the exposed tables: no table at all, literal rows, and its own WITH queries.
+PARSED_SOURCES = ("OneRowRelation", "UnresolvedInlineTable", "LocalRelation")
+ANALYSED_SOURCES = ("OneRowRelation", "LocalRelation", "ResolvedInlineTable", "CTERelationRef")
 
 # Tables a checked query may read.
 EXPOSED_TABLES = ("consignacion", "legalizacion", "linealegalizacion", "transaccionviaticos", "otviaticos")
 DEFAULT_MAX_ROWS = 10_000
+DEFAULT_MAX_PASSES = 20  # a question may work through as many rows as all exposed tables have together, so many times
 DEFAULT_TIMEOUT_SECONDS = 30.0
 
 
@@ -112,49 +123,157 @@ def _walk(node) -> list:
     return [node, *(n for child in _items(node.children()) + _items(node.innerChildren()) for n in _walk(child))]
 
 
-def _calls(expression) -> list[str]:
-    """Names of the functions called in an expression."""
-    own = [_items(expression.nameParts())[-1].lower()] if expression.getClass().getSimpleName() == "UnresolvedFunction" else []
-    return own + [name for child in _items(expression.children()) for name in _calls(child)]
+def _kind(node) -> str:
+    return node.getClass().getSimpleName().rstrip("$")
 
 
-def refused_source(session: SparkSession, sql: str) -> str | None:
-    """Why a statement reads more than the exposed tables, or None.
+def _expressions(node) -> list:
+    """All expressions of one plan node, with those inside them."""
+    found = _items(node.expressions())
+    for expression in found:  # grows while it is read
+        found.extend(_items(expression.children()))
+    return found
 
-    Every relation it names must be an exposed table or one of its own WITH
-    queries, and functions that run Java code are refused.
-    """
-    nodes = _walk(session._jsparkSession.sessionState().sqlParser().parsePlan(sql))
-    kinds = [(node.getClass().getSimpleName(), node) for node in nodes]
-    named = {part._1().lower() for kind, node in kinds if kind == "UnresolvedWith" for part in _items(node.cteRelations())}
-    for kind, node in kinds:
-        if kind == "UnresolvedRelation":
+
+def _refused_names(plan) -> str | None:
+    """Why a parsed statement names more than the exposed tables and its own WITH queries, or None."""
+    nodes = _walk(plan)
+    named = {part._1().lower() for node in nodes if _kind(node) == "UnresolvedWith" for part in _items(node.cteRelations())}
+    for node in nodes:
+        if _kind(node) == "UnresolvedRelation":
             parts = _items(node.multipartIdentifier())
             if len(parts) != 1 or parts[0].lower() not in named | set(EXPOSED_TABLES):
                 return f"{REASON_SOURCE}: {'.'.join(parts)}"
-        for name in (name for e in _items(node.expressions()) for name in _calls(e)):
-            if name in REFUSED_FUNCTIONS:
-                return f"{REASON_FUNCTION}: {name}"
+        elif _kind(node) in COMPUTED_NAMES or any(_kind(e) in COMPUTED_NAMES for e in _expressions(node)):
+            return f"{REASON_FUNCTION}: identifier"
+        elif not node.children().size() and _kind(node) not in PARSED_SOURCES:
+            return f"{REASON_SOURCE}: {_kind(node)}"
     return None
 
 
+def _files(relation) -> set[str]:
+    """Paths that a file relation reads."""
+    return {path.toString() for path in _items(relation.relation().location().rootPaths())}
+
+
+def _refused_reads(plan, exposed: set[str]) -> str | None:
+    """Why an analysed statement reads more than the exposed tables' files or runs Java code, or None."""
+    for node in _walk(plan):
+        for expression in _expressions(node):
+            if _kind(expression) in REFUSED_EXPRESSIONS:
+                return f"{REASON_FUNCTION}: {expression.prettyName()}"
+        if not node.children().size() and _kind(node) not in ANALYSED_SOURCES:
+            if _kind(node) != "LogicalRelation" or not _files(node) <= exposed:
+                return f"{REASON_SOURCE}: {_kind(node)}"
+    return None
+
+
+def _joined_by_key(join) -> bool:
+    """Does a join compare a value of one side with one of the other?"""
+    if join.condition().isEmpty():
+        return False
+    left, right = join.left().outputSet(), join.right().outputSet()
+    conditions = [join.condition().get()]
+    for condition in conditions:
+        if _kind(condition) == "And":
+            conditions.extend(_items(condition.children()))
+        elif _kind(condition) in ("EqualTo", "EqualNullSafe"):
+            a, b = (side.references() for side in (condition.left(), condition.right()))
+            if not a.isEmpty() and not b.isEmpty() and (a.subsetOf(left) and b.subsetOf(right) or a.subsetOf(right) and b.subsetOf(left)):
+                return True
+    return False
+
+
+def estimated_work(plan, sizes: dict[str, int]) -> tuple[int, int]:
+    """(rows out, rows worked through) of an optimised plan at most, given the rows behind each file path.
+
+    A join by key is taken to give as many rows as its larger side, any other join as many as there
+    are pairs. Filters are not trusted to remove anything.
+    """
+    if _kind(plan) == "LogicalRelation":
+        rows = sum(sizes[path] for path in _files(plan))
+        return rows, rows
+    below = [estimated_work(child, sizes) for child in _items(plan.children())]
+    inner = sum(estimated_work(query, sizes)[1] for query in _items(plan.subqueries()))
+    work = sum(w for _, w in below) + inner
+    rows = [r for r, _ in below]
+    if _kind(plan) == "Join":
+        out = max(rows) if _joined_by_key(plan) else max(1, rows[0]) * max(1, rows[1])
+        return out, work + out
+    if _kind(plan) == "Aggregate" and plan.groupingExpressions().isEmpty():
+        return 1, work
+    return sum(rows) if rows else 1, work
+
+
+class ExposedTables:
+    """A session of its own that sees only the exposed tables, and their sizes."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        self.session = spark.newSession()
+        self.session.conf.set("spark.sql.runSQLOnFiles", "false")
+        self.sizes: dict[str, int] = {}
+        for name, table in exposed_tables(self.session, source_dir).items():
+            table.createOrReplaceTempView(name)
+            (relation,) = [n for n in _walk(table._jdf.queryExecution().analyzed()) if _kind(n) == "LogicalRelation"]
+            self.sizes |= dict.fromkeys(_files(relation), table.count())
+
+    def query(self, sql: str, max_passes: float | None = DEFAULT_MAX_PASSES) -> DataFrame:
+        """The statement's result, not yet computed. Raises ValueError with the reason if it is refused."""
+        text = sql.strip().rstrip(";")
+        if reason := _refused_names(self.session._jsparkSession.sessionState().sqlParser().parsePlan(text)):
+            raise ValueError(reason)
+        result = self.session.sql(text)
+        execution = result._jdf.queryExecution()
+        if reason := _refused_reads(execution.analyzed(), set(self.sizes)):
+            raise ValueError(reason)
+        if max_passes is not None and (reason := self.too_costly(self.work(result), max_passes)):
+            raise ValueError(reason)
+        return result
+
+    def too_costly(self, work: int, max_passes: float) -> str | None:
+        limit = int(max_passes * sum(self.sizes.values()))
+        return f"{REASON_COST}: {work} filas, límite {limit}" if work > limit else None
+
+    def work(self, result: DataFrame) -> int:
+        return estimated_work(result._jdf.queryExecution().optimizedPlan(), self.sizes)[1]
+
+
 def checked_query(
-    spark: SparkSession, source_dir: str, sql: str, max_rows: int = DEFAULT_MAX_ROWS
+    spark: SparkSession, source_dir: str, sql: str, max_rows: int = DEFAULT_MAX_ROWS, max_passes: float | None = DEFAULT_MAX_PASSES
 ) -> DataFrame:
     """The statement's result over the exposed tables, at most ``max_rows`` rows.
 
-    Raises ValueError with the check's reason when the statement fails it.
+    Raises ValueError with the check's reason when the statement fails it or would
+    work through more rows than ``max_passes`` times those of all exposed tables.
     """
     ok, reason, text = check_statement(spark, sql)
     if not ok:
         raise ValueError(reason)
-    session = spark.newSession()
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    for name, df in exposed_tables(session, source_dir).items():
-        df.createOrReplaceTempView(name)
-    if reason := refused_source(session, text.rstrip(";")):
-        raise ValueError(reason)
-    return session.sql(text.rstrip(";")).limit(max_rows)
+    return ExposedTables(spark, source_dir).query(text, max_passes).limit(max_rows)
+
+
+def refuse_costly_questions(log: DataFrame, source_dir: str, max_passes: float = DEFAULT_MAX_PASSES) -> DataFrame:
+    """For every logged statement whether it may run, why not, and how many rows it would work through.
+
+    Statements that differ only in numbers cost the same, so each form is planned once and
+    none is run. ``filas`` is NULL where a statement was refused before it was planned.
+    """
+    spark = log.sparkSession
+    form = F.regexp_replace(F.regexp_replace(cleaned_sql("sql"), r"'[0-9]+'", "'1'"), r"(?<![\w'.-])[0-9]+(\.[0-9]+)?(?![\w'-])", "1")
+    checked = log.select("id", sql_verdict("sql").alias("v"), form.alias("forma"))
+    tables, planned = ExposedTables(spark, source_dir), []
+    for (text,) in checked.where("v.verdict").select("forma").distinct().toLocalIterator():
+        try:
+            work = tables.work(tables.query(text, None))
+            costly = tables.too_costly(work, max_passes)
+            planned.append((text, costly is None, costly or REASON_OK, work))
+        except ValueError as refused:
+            planned.append((text, False, str(refused), None))
+        except AnalysisException as broken:
+            planned.append((text, False, f"{REASON_INVALID}: {broken.getCondition()}", None))
+    plans = spark.createDataFrame(planned, "forma string, puede boolean, motivo string, filas long")
+    return checked.join(plans, "forma", "left").select(
+        "id", F.coalesce("puede", "v.verdict").alias("verdict"), F.coalesce("motivo", "v.reason").alias("reason"), "filas")
 
 
 def execute_checked_query(
@@ -163,6 +282,7 @@ def execute_checked_query(
     sql: str,
     max_rows: int = DEFAULT_MAX_ROWS,
     timeout_seconds: float = DEFAULT_TIMEOUT_SECONDS,
+    max_passes: float | None = DEFAULT_MAX_PASSES,
 ) -> tuple[list | None, str | None]:
     """Run a checked statement and fetch its rows: (rows, None) or (None, error).
 
@@ -170,7 +290,7 @@ def execute_checked_query(
     group is cancelled and the error says so.
     """
     try:
-        df = checked_query(spark, source_dir, sql, max_rows)
+        df = checked_query(spark, source_dir, sql, max_rows, max_passes)
     except Exception as exc:  # the check's reason or an analysis error, reported to the caller
         return None, str(exc)
     return _rows_in_time(df, timeout_seconds)
@@ -215,6 +335,10 @@ def run_audit_sql_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit_sql_log(read_table(spark, source_dir, "query_log"))
 
 
+def run_refuse_costly_questions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refuse_costly_questions(read_table(spark, source_dir, "query_log"), source_dir)
+
+
 def run_checked_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest passing statement of the log, run over the exposed tables with the row cap and time limit."""
     sql = latest_passing_statement(read_table(spark, source_dir, "query_log"))

@@ -165,3 +165,9 @@ def test_cost_changes(spark):
     assert {tuple(r) for r in orders.cost_table_changes(before, now).collect()} == {
         ("1", "CAMBIADA", 2, 1, 10.0, 5.0), (None, "CAMBIADA", 1, 1, 1.0, 1.0), ("3", "NUEVA", 0, 1, 0.0, 7.0), ("4", "ELIMINADA", 1, 0, 2.0, 0.0)}
     assert orders.cost_table_changes(now, now).count() == 0
+
+
+def test_statement_has_one_row_per_document_and_kind(postings, documents):
+    rows = sorted(ledger.statement(postings, *documents, employee="77").collect(), key=lambda r: r.codigo)
+    assert [(r.codigo, r.fecha_aplicacion.date(), r.radicado, r.valor_consignacion, r.valor_legalizacion, r.saldo) for r in rows] == [
+        (1, day(1), "BOG-1", 100, 0, 100), (2, day(2), "BOG-L4", 0, 30, 70), (3, day(2), "BOG-1", 0, 0, 70), (4, dt.date(2025, 4, 9), None, 5, 0, 75)]

@@ -55,7 +55,7 @@ def test_checked_query_time_limit(spark, sf001):
         "SELECT COUNT(*) FROM transaccionviaticos a, transaccionviaticos b, transaccionviaticos c "
         "WHERE a.valor + b.valor > c.valor"
     )
-    rows, err = checked_sql.execute_checked_query(spark, sf001, slow, timeout_seconds=2)
+    rows, err = checked_sql.execute_checked_query(spark, sf001, slow, timeout_seconds=2, max_passes=None)
     assert rows is None and "exceeded" in err
 
 
@@ -222,3 +222,32 @@ def test_check_random(spark):
     got = {r.id: (r.verdict, r.reason) for r in checked_sql.audit_sql_log(df).collect()}
     for i, s in enumerate(stmts):
         assert got[i] == _py_verdict(s), repr(s)
+
+
+@pytest.mark.parametrize("sql", [
+    "SELECT * FROM IDENTIFIER('global_temp.hidden')",
+    "SELECT IDENTIFIER('java_method')('java.lang.System','getProperty','user.dir')",
+    "SELECT 1 WHERE EXISTS (SELECT try_reflect('java.lang.System','getProperty','user.dir'))",
+    "SELECT (SELECT MAX(a) FROM global_temp.hidden)",
+    "SELECT * FROM range(10)",
+])
+def test_other_sources_and_java_code_are_refused(spark, sf001, sql):
+    spark.createDataFrame([(1,)], "a int").createOrReplaceGlobalTempView("hidden")
+    with pytest.raises(ValueError, match="Solo se permiten las tablas expuestas|Función no permitida"):
+        checked_sql.checked_query(spark, sf001, sql)
+
+
+def test_costly_questions_are_refused_before_they_run(spark, sf001):
+    """Made-up questions: joins without a key compare all pairs, joins by key and repeated numbers do not matter."""
+    pairs = "SELECT COUNT(*) FROM consignacion a, transaccionviaticos b WHERE a.valor < b.valor"
+    questions = [
+        pairs, "SELECT COUNT(*) FROM consignacion a JOIN transaccionviaticos b ON a.empleado = b.empleado AND b.valor > 5",
+        "SELECT * FROM legalizacion WHERE valortotal > 10", "SELECT * FROM legalizacion WHERE valortotal > 99", "SELECT nada FROM legalizacion",
+        "DROP TABLE legalizacion", "SELECT * FROM contrato", None]
+    log = spark.createDataFrame(list(enumerate(questions)), "id int, sql string")
+    got = {r.id: r for r in checked_sql.refuse_costly_questions(log, sf001).collect()}
+    assert [got[i].verdict for i in range(8)] == [False, True, True, True, False, False, False, False]
+    assert got[0].reason.startswith("Consulta demasiado costosa") and got[0].filas > 10**7 and got[2].filas == got[3].filas == 4000
+    assert got[4].reason.startswith("La consulta no es válida") and got[6].filas is None
+    assert checked_sql.execute_checked_query(spark, sf001, pairs)[1].startswith("Consulta demasiado costosa")
+    assert checked_sql.checked_query(spark, sf001, pairs, max_passes=None).count() == 1

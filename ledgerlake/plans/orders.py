@@ -237,9 +237,7 @@ def rows_under_headers(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, star
     """Rows of the primary sheets below the detected header with some non-empty cell, for :func:`under_header`."""
     primary = rows.where(F.col("sheet") == primary_sheet)
     starts = sheet_starts(primary) if starts is None else starts.where(F.col("sheet") == primary_sheet)
-    names = F.col("__names")
-    positions = F.when(F.size(names) > 0, F.map_from_arrays(names, F.sequence(F.lit(0), F.size(names) - 1))).otherwise(
-        F.create_map().cast("map<string,int>"))
+    positions = F.struct(*[(F.array_position("__names", F.lit(name)) - 1).cast("int").alias(name) for name in COST_COLUMNS])
     # One small row per sheet, read back from storage: the planner broadcasts it while
     # it is under the threshold, and then no row with cells is shuffled.
     layout = _table_headers(starts).withColumn("__names", _names(_cells_at(F.col("header_row")))).select(
@@ -248,8 +246,8 @@ def rows_under_headers(rows: DataFrame, primary_sheet: str = PRIMARY_SHEET, star
 
 
 def under_header(name: str, cells: str = "cells") -> Column:
-    """The element of ``cells`` under the cleaned header ``name``: NULL when the sheet lacks it or the row is shorter."""
-    return F.get(F.col(cells), F.try_element_at(F.col("__pos"), F.lit(name)))
+    """The element of ``cells`` under the cost column ``name`` of the header: NULL when the sheet lacks it or the row is shorter."""
+    return F.get(F.col(cells), F.col(f"__pos.{name}"))
 
 
 def _cost_column(name: str) -> Column:

@@ -28,19 +28,22 @@ import zipfile
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
+from typing import BinaryIO
 from xml.etree import ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.sources.tables import COST_SHEET_ROWS
 
 MAIN_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+TEXT, RICH_TEXT = f"{MAIN_NS}t", f"{MAIN_NS}r"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-_CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
+PARSED_BYTES = 4 << 20
+_SHEET_START = re.compile(rb"(?P<sheet><(?P<prefix>(?:\w+:)?)worksheet\b[^>]*)>.*?<(?P=prefix)sheetData>", re.DOTALL)
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 # Number formats that every workbook has without listing them: those that show a date, and those that show only a time.
@@ -132,14 +135,12 @@ def _text_of(el: ET.Element) -> str:
     """Text of a string item: its own <t>, or the <t> of each rich-text run
     (phonetic hints in <rPh> are not part of the text). Characters that XML cannot hold, such
     as a carriage return, are stored as _x000D_."""
-    parts = []
+    text = ""
     for child in el:
-        if child.tag == f"{MAIN_NS}t":
-            parts.append(child.text or "")
-        elif child.tag == f"{MAIN_NS}r":
-            t = child.find(f"{MAIN_NS}t")
-            parts.append("" if t is None else (t.text or ""))
-    text = "".join(parts)
+        if child.tag == TEXT:
+            text += child.text or ""
+        elif child.tag == RICH_TEXT:
+            text += child.findtext(TEXT) or ""
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
@@ -163,8 +164,7 @@ def _sheet_parts(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
     return out
 
 
-def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
-    kind = c.get("t")
+def _cell_value(c: ET.Element, kind: str | None, shared: list[str]) -> str | None:
     if kind == "inlineStr":
         is_el = c.find(f"{MAIN_NS}is")
         return None if is_el is None else _text_of(is_el)
@@ -180,13 +180,12 @@ def _cell_value(c: ET.Element, shared: list[str]) -> str | None:
     return _number_text(v.text)
 
 
-def _date_value(c: ET.Element, styles: DateCells) -> dt.datetime | dt.time | None:
+def _date_value(c: ET.Element, kind: str | None, styles: DateCells) -> dt.datetime | dt.time | None:
     """What a date or time cell shows; None for any other cell."""
-    kind = c.get("t", "n")
-    v = c.find(f"{MAIN_NS}v") if kind == "d" or kind == "n" and c.get("s") else None
+    v = c.find(f"{MAIN_NS}v")
     if v is None or not v.text:
         return None
-    if kind == "n":
+    if kind != "d":
         return styles.read(int(c.get("s")), v.text)
     try:
         return dt.datetime.fromisoformat(v.text).replace(tzinfo=None)
@@ -194,32 +193,56 @@ def _date_value(c: ET.Element, styles: DateCells) -> dt.datetime | dt.time | Non
         return None
 
 
+def _row_elements(sheet: BinaryIO) -> Iterator[ET.Element]:
+    """The <row> elements of a sheet. Some megabytes of whole rows are parsed at a time, which is several times
+    faster than an event for every element and holds no more than that in memory."""
+    text = sheet.read(PARSED_BYTES)
+    start = _SHEET_START.search(text)
+    if start is None:  # no rows, or a head longer than what was read
+        yield from ET.fromstring(text + sheet.read()).iter(f"{MAIN_NS}row")
+        return
+    before, prefix = start["sheet"] + b">", start["prefix"]
+    row_end, data_end = b"</" + prefix + b"row>", b"</" + prefix + b"sheetData>"
+    text = text[start.end():]
+    while True:
+        more = sheet.read(PARSED_BYTES)
+        end = text.rfind(row_end) + len(row_end) if more else text.find(data_end)
+        if end >= len(row_end) or not more:
+            yield from ET.fromstring(before + text[:end] + b"</" + prefix + b"worksheet>")
+            text = text[end:]
+        if not more:
+            return
+        text += more
+
+
 def decode_sheet(zf: zipfile.ZipFile, part: str, shared: list[str], styles: DateCells
-                 ) -> Iterator[tuple[int, list[str | None], list[dt.date | None]]]:
-    """(row number, cells, dates of the date cells) for rows 1 .. last row of one sheet part, streamed."""
-    expected = 1
-    with zf.open(part) as fh:
-        for _, el in ET.iterparse(fh):
-            if el.tag != f"{MAIN_NS}row":
-                continue
-            r = int(el.get("r") or expected)
+                 ) -> Iterator[tuple[int, list[str | None], dict[int, dt.date]]]:
+    """(row number, cells, dates of the date cells by position) for rows 1 .. last row of one sheet part, streamed."""
+    expected, columns = 1, {}
+    with zf.open(part) as sheet:
+        for row in _row_elements(sheet):
+            number = row.get("r")
+            r = int(number or expected)
             while expected < r:
-                yield expected, [], []
+                yield expected, [], {}
                 expected += 1
             cells: list[str | None] = []
-            dates: list[dt.date | None] = []
-            for c in el.iter(f"{MAIN_NS}c"):
-                ref = c.get("r")
-                pos = column_index(_CELL_REF.match(ref).group(1)) if ref else len(cells)
-                while len(cells) < pos:
-                    cells.append(None)
-                    dates.append(None)
-                moment = _date_value(c, styles)
-                cells.append(_cell_value(c, shared) if moment is None else _iso(moment))
-                dates.append(moment.date() if isinstance(moment, dt.datetime) else None)
+            dates: dict[int, dt.date] = {}
+            for c in row:
+                ref, kind = c.get("r"), c.get("t")
+                if ref:
+                    letters = ref.rstrip("0123456789")
+                    pos = columns.get(letters)
+                    if pos is None:
+                        pos = columns[letters] = column_index(letters)
+                    if pos > len(cells):
+                        cells.extend([None] * (pos - len(cells)))
+                moment = _date_value(c, kind, styles) if kind == "d" or kind in (None, "n") and c.get("s") else None
+                if isinstance(moment, dt.datetime):
+                    dates[len(cells)] = moment.date()
+                cells.append(_cell_value(c, kind, shared) if moment is None else _iso(moment))
             yield r, cells, dates
             expected = r + 1
-            el.clear()
 
 
 def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None, with_dates: bool = False) -> Iterator[tuple]:
@@ -231,7 +254,8 @@ def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None, w
             if sheets is not None and sheet not in sheets:
                 continue
             for row_no, cells, dates in decode_sheet(zf, part, shared, styles):
-                yield (name, sheet, row_no, cells, dates) if with_dates else (name, sheet, row_no, cells)
+                row = (name, sheet, row_no, cells)
+                yield (*row, [dates.get(i) for i in range(len(cells))]) if with_dates else row
 
 
 def workbook_files(spark: SparkSession, path: str) -> DataFrame:
@@ -257,19 +281,22 @@ def decode_workbooks(files: DataFrame, relative_to: str | None = None, sheets: l
     wanted = None if sheets is None else set(sheets)
     schema = ROWS_WITH_DATES if with_dates else COST_SHEET_ROWS
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    types = [pa.string(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.date32())]
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_path, content in zip(batch["path"], batch["content"]):
-                name = _local(file_path)
+                name = _local(file_path.as_py())
                 if prefix is not None and name.startswith(prefix):
                     name = name[len(prefix):]
-                decoded = decode_workbook(name, bytes(content), wanted, with_dates)
+                decoded = decode_workbook(name, content.as_py(), wanted, with_dates)
                 while rows := list(itertools.islice(decoded, batch_rows)):
-                    yield pd.DataFrame(rows, columns=schema.names)
+                    columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), types)]
+                    yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     # Small files are packed into few read partitions; spread them so files decode in parallel.
     spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), "path")
-    return spread.mapInPandas(decode, schema)
+    return spread.select("path", "content").mapInArrow(decode, schema)
 
 
 def _local(path: str) -> str:

@@ -180,8 +180,13 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
             merged[-1][1] = end
         else:
             merged.append([begin, end])
-    spans = [m.span() for m in WORD.finditer(text)]
-    if merged == [[0, len(spans)]]:
+    # Only the places where a range begins or ends are kept, however long the text is.
+    wanted = {at for begin, end in merged for at in (begin, end - 1)}
+    count, spans = 0, {}
+    for count, word in enumerate(WORD.finditer(text), 1):
+        if count - 1 in wanted:
+            spans[count - 1] = word.span()
+    if merged == [[0, count]]:
         return text
     return "\n".join(text[spans[begin][0]: spans[end - 1][1]] for begin, end in merged)
 

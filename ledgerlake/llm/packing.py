@@ -43,7 +43,7 @@ class ChunkEncoder(dict):
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.older: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> bytes:
@@ -61,6 +61,8 @@ class ChunkEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self.special):  # the tokenizer takes these out before it splits words
+            return self._ids(text)
         try:
             return b"".join(map(self.__getitem__, CHUNK.findall(text)))
         except _OddSpace:
@@ -189,7 +191,10 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE
     ``most_padding`` of all tokens and cutting them finer pads less.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer_json, longest, end_id, keep_ids), "token-pieces")
+    pieces = token_pieces(docs, tokenizer_json, longest, end_id, keep_ids)
+    if keep_ids:
+        pieces = pieces.withColumn("__piece", F.monotonically_increasing_id())
+    pieces = stored(pieces, "token-pieces")
 
     def histogram(rows: DataFrame) -> dict[int, int]:
         return {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}  # at most ``longest`` rows
@@ -202,15 +207,20 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, longest: int = SEQUENCE
         if padding(finer_plan, longest) < padding(plan, longest):
             pieces, counts, plan = _cut_finer(pieces), finer_counts, finer_plan
 
-    kept = pieces.drop("finer").withColumn("__one", F.lit(1))
+    kept = pieces.drop("finer", "ids").withColumn("__one", F.lit(1))
     ranked = with_start(kept, "length", "__one", ["doc_id", "start", "ids_crc32"], sum(counts.values()), "__rank")
     slots = spark.createDataFrame(_slots(plan), "length long, __first long, __end long, __sequence long, offset long")
     in_slot = (ranked["length"] == slots["length"]) & F.col("__rank").between(F.col("__first"), F.col("__end") - 1)
-    return ranked.join(F.broadcast(slots), in_slot).select(  # a few slots per length: at most some thousand rows
+    packed = ranked.join(F.broadcast(slots), in_slot).select(  # a few slots per length: at most some thousand rows
         "doc_id", "start", ranked["length"], "ids_crc32", "doc_tokens",
         (F.col("__sequence") + F.col("__rank") - F.col("__first")).alias("sequence_id"), "offset",
-        *["ids"] * keep_ids,
+        *["__piece"] * keep_ids,
     )
+    if not keep_ids:
+        return packed
+    # Ids are moved once and never sorted: the packed rows without them are small enough to be looked up in memory.
+    return pieces.select("__piece", "start", "ids").join(packed.hint("shuffle_hash"), ["__piece", "start"]).select(
+        *[c for c in packed.columns if c != "__piece"], "ids")
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgerlake.llm import (
     code_search,
@@ -316,6 +317,16 @@ def test_chunks_give_the_tokenizers_ids(tokenizer):
         assert encoder.encode(text) == encoder._ids(text), repr(text)
 
 
+def test_special_strings_get_the_tokenizers_own_ids(tokenizer):
+    plain, encoder = Tokenizer.from_str(tokenizer), packing.ChunkEncoder(tokenizer)
+    special = plain.get_added_tokens_decoder()
+    assert special
+    for token in special.values():
+        for text in (f"a {token.content} b", f"a{token.content}", token.content * 2, f"\n{token.content[:-1]} c"):
+            ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+            assert ids == plain.encode(text, add_special_tokens=False).ids, text
+
+
 def test_finer_cuts_when_whole_ends_do_not_fit(spark, tokenizer):
     docs = spark.createDataFrame([(i, "a " * 44) for i in range(50)], "doc_id long, text string")
     used = packing.pack_documents(docs, tokenizer, longest=64).groupBy("sequence_id").agg(F.sum("length").alias("n"))

@@ -1,15 +1,17 @@
 """Fingerprint versions of documents so that two fingerprints show what differs.
 
 A text is cut into short paragraph pieces, and their digests are added up in the
-cells of a small table, each digest in three of them. Subtracting two tables
-cancels the shared pieces; what remains is peeled off: a cell that holds a
-single digest reveals it, and taking it out frees others. If the tables are too
-small for the difference, larger ones are built and subtracted instead.
+cells of a table, each digest in three of them. Subtracting two tables cancels
+the shared pieces; what remains is peeled off: a cell that holds a single digest
+reveals it, and taking it out frees others. A table grows with its text and
+folds to the size of a smaller one, so any two fingerprints can be compared
+without their texts.
 """
 
 from __future__ import annotations
 
 import re
+from base64 import b64decode, b64encode
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -22,15 +24,28 @@ from xxhash import xxh3_64_intdigest
 
 from ledgerlake.llm.common import read_documents, row_pieces
 
-CELLS = 12
-GROWTH = 4
-PIECE = re.compile(r"[^\n.!?]{1,48}[\n.!?]*|[\n.!?]+")
+LEAST_THIRD = 4
+CELL_BYTES = 9
+PIECE = re.compile(r"[^\n.!?]{1,200}[\n.!?]*|[\n.!?]+")
 ROWS_PER_PART = 10_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
+SEAL = np.uint64(0xFFFF)
+
+
+def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * ODD + np.uint64(turn)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return x ^ (x >> np.uint64(32))
+
+
+def sealed(digests: np.ndarray) -> np.ndarray:
+    """The upper 48 bits of each digest, closed by 16 bits that check them."""
+    upper = digests & ~SEAL
+    return upper | (_mixed(upper, 99) & SEAL)
 
 
 def piece_digests(text: str | None) -> np.ndarray:
-    """Digests of a text's pieces: up to a line break or sentence end, 48 characters at most.
+    """Different digests of a text's pieces: up to a line break or sentence end, 200 characters at most.
 
     A repeated piece gets another digest for each repetition.
     """
@@ -40,93 +55,137 @@ def piece_digests(text: str | None) -> np.ndarray:
         for i, piece in enumerate(pieces):
             seen[piece] += 1
             pieces[i] = piece if seen[piece] == 1 else f"{piece}\0{seen[piece]}"
-    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces))
-
+    digests = np.sort(sealed(np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64, len(pieces))))
+    return digests[np.diff(digests, prepend=~digests[:1]) != 0]
 
-def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * ODD + np.uint64(turn)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    return x ^ (x >> np.uint64(32))
 
+class Sketches:
+    """The tables of many texts, one after the other: how many digests each cell holds, and their sum.
 
-def _cells_of(digests: np.ndarray, owners: np.ndarray, cells: int) -> list[np.ndarray]:
-    """The three cells of each digest, one in each third of its owner's table."""
-    third = cells // 3
-    return [owners * cells + turn * third + (_mixed(digests, turn + cells) % np.uint64(third)).astype(np.int64) for turn in range(3)]
-
+    ``third`` is a power of two for each text. Each third of its table has so many
+    cells and takes every digest once.
+    """
 
-class Sketches:
-    """The tables of many texts, one after the other: digests per cell, their sum and the sum of their checks."""
+    def __init__(self, third: np.ndarray):
+        self.third = third
+        self.start = np.cumsum(3 * third) - 3 * third
+        self.owner = np.repeat(np.arange(len(third)), 3 * third)
+        self.count, self.total = np.zeros(len(self.owner), np.int8), np.zeros(len(self.owner), np.uint64)
 
-    def __init__(self, texts: int, cells: int):
-        self.cells = cells
-        self.count, self.total, self.check = np.zeros(texts * cells, np.int64), *np.zeros((2, texts * cells), np.uint64)
+    def cells_of(self, digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        third, start = self.third[owners], self.start[owners]
+        return np.stack([start + turn * third + (_mixed(digests, turn).astype(np.int64) & (third - 1)) for turn in range(3)])
 
-    def add(self, digests: np.ndarray, owners: np.ndarray, sign: np.ndarray | int = 1) -> None:
-        sign = np.broadcast_to(np.asarray(sign, np.int64), digests.shape)
-        factor = sign.astype(np.uint64)
-        for at in _cells_of(digests, owners, self.cells):
+    def add(self, cells: np.ndarray, digests: np.ndarray, sign: np.ndarray) -> None:
+        signed = digests * sign.astype(np.uint64)
+        for at in cells:
             np.add.at(self.count, at, sign)
-            np.add.at(self.total, at, digests * factor)
-            np.add.at(self.check, at, _mixed(digests, 99) * factor)
+            np.add.at(self.total, at, signed)
+
+    def sizes(self) -> np.ndarray:
+        """How many digests each text has."""
+        return np.bincount(self.owner, self.count, len(self.third)).astype(np.int64) // 3
+
+    def folded(self, third: np.ndarray) -> Sketches:
+        """The same texts in tables of ``third``, which are no larger."""
+        out = Sketches(third)
+        turn, place = np.divmod(np.arange(len(self.owner)) - self.start[self.owner], self.third[self.owner])
+        to = out.start[self.owner] + turn * third[self.owner] + (place & (third[self.owner] - 1))
+        np.add.at(out.count, to, self.count)
+        np.add.at(out.total, to, self.total)
+        return out
 
     def minus(self, other: Sketches) -> Sketches:
-        out = Sketches(0, self.cells)
-        out.count, out.total, out.check = self.count - other.count, self.total - other.total, self.check - other.check
+        third = np.minimum(self.third, other.third)
+        out, taken = self.folded(third), other.folded(third)
+        out.count -= taken.count
+        out.total -= taken.total
         return out
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(digest, owner, sign) of everything that can be recovered; it is taken out of the tables."""
-        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        while True:
-            at = np.flatnonzero(np.abs(self.count) == 1)
-            sign = self.count[at]
-            digests = self.total[at] * sign.astype(np.uint64)
-            single = self.check[at] * sign.astype(np.uint64) == _mixed(digests, 99)
-            digests, owners, sign = digests[single], at[single] // self.cells, sign[single]
-            if not len(digests):
-                empty = np.empty(0, np.int64)
-                return tuple(map(np.concatenate, zip(*found, strict=True))) if found else (empty.astype(np.uint64), empty, empty)
-            _, once = np.unique(digests + owners.astype(np.uint64) * ODD, return_index=True)
-            found.append((digests[once], owners[once], sign[once]))
-            self.add(digests[once], owners[once], -sign[once])
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int8))]
+        look = np.arange(len(self.owner))
+        while len(look):
+            at = look[np.abs(self.count[look]) == 1]
+            digests = self.total[at] * self.count[at].astype(np.uint64)
+            single = sealed(digests) == digests
+            at, digests = at[single], digests[single]
+            cells = self.cells_of(digests, self.owner[at])
+            here = (cells == at).any(0)
+            at, digests, cells = at[here], digests[here], cells[:, here]
+            _, once = np.unique(cells[0] * 3 + 1 + _mixed(digests, 7).astype(np.int64), return_index=True)
+            at, digests, cells = at[once], digests[once], cells[:, once]
+            found.append((digests, self.owner[at], self.count[at]))
+            self.add(cells, digests, -self.count[at])
+            look = cells.ravel()
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def left_over(self) -> np.ndarray:
         """Whether each text's table still holds something."""
-        return ((self.count != 0) | (self.total != 0)).reshape(-1, self.cells).any(1)
+        return np.bincount(self.owner, (self.count != 0) | (self.total != 0), len(self.third)) > 0
+
+    def written(self) -> list[str]:
+        """Each table as text: the counts of its cells, then their sums."""
+        ends = self.start + 3 * self.third
+        return [b64encode(self.count[a:b].tobytes() + self.total[a:b].astype("<u8").tobytes()).decode()
+                for a, b in zip(self.start, ends, strict=True)]
 
 
-def sketch(texts: list[np.ndarray], cells: int) -> Sketches:
-    out = Sketches(len(texts), cells)
-    out.add(np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts]))
+def read_sketches(written: list[str]) -> Sketches:
+    """The tables that ``written`` gave."""
+    tables = [b64decode(x) for x in written]
+    out = Sketches(np.array([len(x) // CELL_BYTES // 3 for x in tables], np.int64))
+    out.count = np.frombuffer(b"".join(x[: len(x) // CELL_BYTES] for x in tables), np.int8).copy()
+    out.total = np.frombuffer(b"".join(x[len(x) // CELL_BYTES:] for x in tables), "<u8").astype(np.uint64)
     return out
 
 
-def differences(before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
-    """For each pair of texts' digests, how many are only in the first and only in the second."""
-    out = np.zeros((len(before), 2), np.int64)
-    todo, cells = np.arange(len(before)), CELLS
+def fingerprints(texts: list[np.ndarray]) -> list[str]:
+    """A fingerprint for each text's digests: the smallest table from which all of them can be recovered.
+
+    It starts from a third more cells than digests and doubles until that works.
+    """
+    out, todo = [""] * len(texts), np.arange(len(texts))
+    wanted = np.array([len(t) for t in texts], np.int64) * 4 / 9
+    third = 1 << np.ceil(np.log2(np.maximum(wanted, LEAST_THIRD))).astype(np.int64)
     while len(todo):
-        left = sketch([before[i] for i in todo], cells).minus(sketch([after[i] for i in todo], cells))
-        _, owners, sign = left.peel()
-        failed = left.left_over()
-        for side, wanted in enumerate((1, -1)):
-            out[todo, side] = np.where(failed, 0, np.bincount(owners[sign == wanted], minlength=len(todo)))
-        todo, cells = todo[failed], cells * GROWTH
+        made, owners = Sketches(third[todo]), np.repeat(np.arange(len(todo)), [len(texts[i]) for i in todo])
+        digests = np.concatenate([texts[i] for i in todo])
+        made.add(made.cells_of(digests, owners), digests, np.ones(len(digests), np.int8))
+        for i, table in zip(todo, made.written(), strict=True):
+            out[i] = table
+        made.peel()
+        todo = todo[made.left_over()]
+        third[todo] *= 2
     return out
 
 
-def likeness(before: list[np.ndarray], after: list[np.ndarray]) -> np.ndarray:
-    """Share of pieces that two texts have in common, from 0 to 1; 1 for two empty texts."""
-    sizes = np.array([len(a) + len(b) for a, b in zip(before, after, strict=True)])
-    return np.where(sizes, 1 - differences(before, after).sum(1) / np.maximum(sizes, 1), 1.0)
+def differences(before: list[str], after: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What differs between pairs of fingerprints: (digest, pair, sign), 1 if only the first text has it, -1 if only the second.
 
-
-def fingerprints(texts: list[np.ndarray]) -> list[str]:
-    """Each text's smallest table as hexadecimal digits: counts, sums and checks of its cells."""
-    made = sketch(texts, CELLS)
-    parts = [x.astype("<u8").reshape(-1, CELLS) for x in (made.count, made.total, made.check)]
-    return [row.tobytes().hex() for row in np.hstack(parts)]
+    The tables are subtracted at the smaller one's size. Where that is too small
+    for the difference, the larger, whole tables give all digests of both texts.
+    """
+    left = read_sketches(before).minus(read_sketches(after))
+    digests, pairs, sign = left.peel()
+    failed = left.left_over()
+    again, good = np.flatnonzero(failed), ~failed[pairs]
+    found = [(digests[good], pairs[good], sign[good])]
+    if len(again):
+        sides = [read_sketches([side[i] for i in again]).peel() for side in (before, after)]
+        keys = [_mixed(digests, 5) + pairs.astype(np.uint64) * ODD for digests, pairs, _ in sides]
+        for (digests, pairs, sign), own, other, factor in zip(sides, keys, keys[::-1], (1, -1), strict=True):
+            alone = ~np.isin(own, other)
+            found.append((digests[alone], again[pairs[alone]], sign[alone] * np.int8(factor)))
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def likeness(before: list[str], after: list[str]) -> np.ndarray:
+    """Share of pieces that the texts of two fingerprints have in common, from 0 to 1; 1 for two empty texts."""
+    sizes = read_sketches(before).sizes() + read_sketches(after).sizes()
+    differing = np.bincount(differences(before, after)[1], minlength=len(before))
+    return np.where(sizes, 1 - differing / np.maximum(sizes, 1), 1.0)
 
 
 def edited_text(text: str, following: str) -> str:
@@ -191,11 +250,11 @@ def compare_versions(docs: DataFrame) -> DataFrame:
             if len(ids) < 2:
                 continue  # a row waits for the one that follows it
             edited = [edited_text(a, b) for a, b in zip(texts, texts[1:], strict=False)]
-            found, changed = [piece_digests(text) for text in texts], [piece_digests(text) for text in edited]
-            own, following = found[:-1], found[1:]
+            found = fingerprints([piece_digests(text) for text in texts])
+            changed, own, following = fingerprints([piece_digests(text) for text in edited]), found[:-1], found[1:]
             columns = [pa.array(ids[:-1], pa.int64()), pa.array([len(text) for text in texts[:-1]], pa.int64()),
-                       pa.array([sha256(text.encode()).hexdigest() for text in edited]), pa.array(fingerprints(own)),
-                       pa.array(fingerprints(changed)), pa.array(likeness(own, changed)), pa.array(likeness(own, following))]
+                       pa.array([sha256(text.encode()).hexdigest() for text in edited]), pa.array(own),
+                       pa.array(changed), pa.array(likeness(own, changed)), pa.array(likeness(own, following))]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]

@@ -189,13 +189,27 @@ def test_versions(docs):
     assert next(r for k, r in got.items() if k[0] == 100).near_next == 1
 
 
-def test_peeling_recovers_the_difference():
+def test_fingerprints_show_the_difference():
     random = np.random.default_rng(1)
-    pools = [random.integers(0, 2**63, n).astype(np.uint64) for n in (0, 3, 40, 900)]
+    pools = [np.unique(fingerprints.sealed(random.integers(0, 2**63, n).astype(np.uint64))) for n in (0, 1, 3, 40, 900, 20_000)]
     before, after = [a for a in pools for _ in pools], [b for _ in pools for b in pools]
-    after[-1] = np.append(after[-1][5:], np.uint64(7))
-    want = [(len(set(a.tolist()) - set(b.tolist())), len(set(b.tolist()) - set(a.tolist()))) for a, b in zip(before, after, strict=True)]
-    assert fingerprints.differences(before, after).tolist() == [list(w) for w in want]
+    after[-1] = np.append(after[-1][5:], fingerprints.sealed(np.array([1 << 40], np.uint64)))
+    digests, pairs, sign = fingerprints.differences(fingerprints.fingerprints(before), fingerprints.fingerprints(after))
+    for i, (a, b) in enumerate(zip(before, after, strict=True)):
+        for side, only in ((1, set(a.tolist()) - set(b.tolist())), (-1, set(b.tolist()) - set(a.tolist()))):
+            mine = digests[(pairs == i) & (sign == side)].tolist()
+            assert len(mine) == len(only) and set(mine) == only
+
+
+def test_likeness_comes_from_the_fingerprints_alone(docs):
+    rows = fingerprints.compare_versions(docs).collect()
+    again = fingerprints.likeness([r.fingerprint for r in rows], [r.edited_fingerprint for r in rows])
+    assert again.tolist() == [r.near_edited for r in rows]
+    text = "One sentence here. Another one there. A third." * 3
+    pieces = [fingerprints.piece_digests(t) for t in (text, text + " New end.", "", None)]
+    a, longer, empty, none = fingerprints.fingerprints(pieces)
+    n = len(pieces[0])
+    assert fingerprints.likeness([a, a, a, empty], [a, longer, empty, none]).tolist() == pytest.approx([1, 2 * n / (2 * n + 1), 0, 1])
 
 
 # Languages, toxicity, language model

@@ -139,10 +139,11 @@ def nearest_codes(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS) ->
 
     Returns query_id, rank (from 1), neighbour_id and distance. A row is no
     neighbour of itself; ties go to the smaller id. With fewer than ``k`` other
-    rows all are returned. Rows without a vector neither ask nor answer. The
-    result is exact for the codes, whatever the data.
+    rows all are returned. Rows without a vector neither ask nor answer. Rows
+    that share a vec_id count once, with the smallest of their codes. The result
+    is exact for the codes, whatever the data.
     """
-    coded = stored(binary_codes(vectors), "binary-codes")
+    coded = stored(binary_codes(vectors).groupBy("vec_id").agg(F.min("code").alias("code")), "binary-codes")
     by_id = Window.partitionBy("code").orderBy("vec_id")
     index = stored(  # equal codes once, with the ids that can be among the nearest
         coded.withColumn("rank", F.row_number().over(by_id)).where(F.col("rank") <= k + 1)

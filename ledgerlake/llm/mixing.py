@@ -5,6 +5,9 @@ length. Every output shard draws how many blocks it takes from each source; the
 draws of a source, numbered through all shards, go through a pseudorandom
 permutation of its block numbers. So a block is taken again only after all
 others of its source, and a rerun takes the same blocks.
+
+The mix comes in two forms: as blocks in their output shards, ready for training,
+or as documents, each with all that any shard takes of it.
 """
 
 from __future__ import annotations
@@ -90,7 +93,7 @@ def permuted(index: np.ndarray, size: np.ndarray, key: np.ndarray) -> np.ndarray
 
 
 def drawn_blocks(spark: SparkSession, sources: list[Source], block_words: int, shards: int, seed: int) -> DataFrame:
-    """Every slot of the mix: shard, source_no, block (its index in the source), copy (times it was taken before)."""
+    """Every slot of the mix: shard, slot (its number there), source_no, block (its index in the source), copy (times it was taken before)."""
     counts = draw_shards([s.draws(block_words) for s in sources], shards, seed)
     ends = counts.ravel().cumsum()
     earlier = (counts.cumsum(0) - counts).ravel()
@@ -106,11 +109,12 @@ def drawn_blocks(spark: SparkSession, sources: list[Source], block_words: int, s
             draw = earlier[cell] + slot - (ends[cell] - np.diff(ends, prepend=0)[cell])
             copy, index = np.divmod(draw, blocks[source])
             block = permuted(index, blocks[source], source + seed)
-            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (shard, source, block, copy)],
-                                             ["shard", "source_no", "block", "copy"])
+            inside = slot - np.append(0, ends)[shard * len(blocks)]
+            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (shard, inside, source, block, copy)],
+                                             ["shard", "slot", "source_no", "block", "copy"])
 
     total = int(ends[-1]) if len(ends) else 0
-    return spark.range(total).mapInArrow(slots, "shard long, source_no long, block long, copy long")
+    return spark.range(total).mapInArrow(slots, "shard long, slot long, source_no long, block long, copy long")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -141,7 +145,10 @@ def _placed(sized: DataFrame, weights: Sequence[float], share: float, most_repea
 
 
 def _taken_parts(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
-    """row, copy and the words [begin, end) of the document in every taken block, joined by block index."""
+    """The words [begin, end) of each document (row) in every taken block, joined by block index, with the block's shard, slot and copy.
+
+    ``start`` is where the document starts in its source.
+    """
     first, last = (F.floor(F.col(c) / block_words) for c in ("start", "__last"))
     parts = (
         placed.where("size > 0").withColumn("__last", F.col("start") + F.col("size") - 1)
@@ -149,7 +156,7 @@ def _taken_parts(placed: DataFrame, slots: DataFrame, block_words: int) -> DataF
         .withColumn("begin", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
         .withColumn("end", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")))
     )
-    return parts.join(slots, ["source_no", "block"]).select("row", "shard", "copy", "begin", "end")
+    return parts.join(slots, ["source_no", "block"]).select("row", "shard", "slot", "copy", "start", "begin", "end")
 
 
 def mixed_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_repeats: int = MOST_REPEATS,
@@ -158,17 +165,27 @@ def mixed_amounts(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
 
     Sources in code point order, NULL last, take ``weights`` in turn and share
     ``share`` times all words, none more than ``most_repeats`` times its own.
-    Returns doc_id, size, source_size, target (its source's) and taken (repeats
-    counted), one row per row of ``docs``. NULL and empty texts have size 0. What
+    Returns doc_id, size, source_size, target (its source's), taken (repeats
+    counted) and shards (output shards that hold any of it), one row per row of ``docs``. NULL and empty texts have size 0. What
     a source gives differs from its target by a block at most.
     """
     sized = stored(_sized(docs.withColumn("row", F.monotonically_increasing_id())), "document-sizes")
     placed, sources = _placed(sized, weights, share, most_repeats)
     placed = stored(placed, "placed-documents")
     slots = drawn_blocks(docs.sparkSession, sources, block_words, shards, seed)
-    taken = _taken_parts(placed, slots, block_words).groupBy("row").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    by_shard = _taken_parts(placed, slots, block_words).groupBy("row", "shard").agg(F.sum(F.col("end") - F.col("begin")).alias("taken"))
+    taken = by_shard.groupBy("row").agg(F.sum("taken").alias("taken"), F.count("*").alias("shards"))
     return placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("taken", "shards")])
+
+
+def word_spans(text: str, wanted: set[int]) -> tuple[int, dict[int, tuple[int, int]]]:
+    """How many words a text has, and where the wanted ones begin and end. No others are kept, however long the text is."""
+    count, spans = 0, {}
+    for count, word in enumerate(WORD.finditer(text), 1):
+        if count - 1 in wanted:
+            spans[count - 1] = word.span()
+    return count, spans
 
 
 def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
@@ -180,12 +197,7 @@ def cut_words(text: str, ranges: list[tuple[int, int]]) -> str:
             merged[-1][1] = end
         else:
             merged.append([begin, end])
-    # Only the places where a range begins or ends are kept, however long the text is.
-    wanted = {at for begin, end in merged for at in (begin, end - 1)}
-    count, spans = 0, {}
-    for count, word in enumerate(WORD.finditer(text), 1):
-        if count - 1 in wanted:
-            spans[count - 1] = word.span()
+    count, spans = word_spans(text, {at for begin, end in merged for at in (begin, end - 1)})
     if merged == [[0, count]]:
         return text
     return "\n".join(text[spans[begin][0]: spans[end - 1][1]] for begin, end in merged)
@@ -215,6 +227,42 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: fl
     return joined.select(*columns, "__ranges").mapInArrow(cut, docs.schema)
 
 
+def mixed_blocks(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most_repeats: int = MOST_REPEATS,
+                 block_words: int = BLOCK_WORDS, shards: int = OUTPUT_SHARDS, seed: int = 1) -> DataFrame:
+    """The mix as blocks in their output shards: shard, slot (from 0 in each shard), source_no and text.
+
+    Parameters and amounts are those of ``mixed_amounts``. A block has
+    ``block_words`` words, the last of a source may have fewer. The parts of
+    different documents in a block are joined by a line break.
+    """
+    rows = stored(docs.select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id()), "mix-input")
+    placed, sources = _placed(stored(_sized(rows), "document-sizes"), weights, share, most_repeats)
+    slots = drawn_blocks(docs.sparkSession, sources, block_words, shards, seed)
+    ranges = (_taken_parts(placed, slots, block_words).groupBy("row")
+              .agg(F.first("start").alias("start"), F.collect_list(F.struct("shard", "slot", "begin", "end")).alias("ranges")))
+    joined = rows.select("row", F.col("text").cast("string")).join(ranges.hint("shuffle_hash"), "row")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_pieces(batches):
+            found = []
+            for text, start, ranges in zip(*(batch[c].to_pylist() for c in ("text", "start", "ranges")), strict=True):
+                _, spans = word_spans(text, {at for r in ranges for at in (r["begin"], r["end"] - 1)})
+                found += [(r["shard"], r["slot"], start + r["begin"], text[spans[r["begin"]][0]: spans[r["end"] - 1][1]]) for r in ranges]
+            columns = zip(*found, strict=True) if found else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (*[pa.int64()] * 3, pa.string()), strict=True)],
+                                             ["shard", "slot", "place", "part"])
+
+    parts = joined.select("text", "start", "ranges").mapInArrow(cut, "shard long, slot long, place long, part string")
+    texts = parts.groupBy("shard", "slot").agg(F.array_sort(F.collect_list(F.struct("place", "part"))).alias("parts"))  # a word each at least
+    return texts.join(slots.select("shard", "slot", "source_no"), ["shard", "slot"]).select(
+        "shard", "slot", "source_no", F.array_join("parts.part", "\n").alias("text"))
+
+
+def write_mix(docs: DataFrame, folder: str, **settings: float | Sequence[float]) -> None:
+    """Write ``mixed_blocks`` as Parquet, a folder for each output shard, in the order of their slots."""
+    mixed_blocks(docs, **settings).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+
+
 def run_mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from each document."""
     return mixed_amounts(read_documents(spark, folder))

@@ -145,6 +145,29 @@ def test_mix(docs):
     assert +words == +taken
 
 
+def test_mix_by_output_shard(docs, tmp_path):
+    shards, block = 4, 16
+    mixing.write_mix(docs, str(tmp_path / "mix"), block_words=block, shards=shards)
+    rows = docs.sparkSession.read.parquet(str(tmp_path / "mix")).collect()
+    by_shard, words = defaultdict(list), Counter()
+    for r in rows:
+        by_shard[r.shard].append(r.slot)
+        found = r.text.encode().split()
+        assert 0 < len(found) <= block
+        words.update(found)
+    assert sorted(by_shard) == list(range(shards))
+    assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
+    assert max(map(len, by_shard.values())) - min(map(len, by_shard.values())) <= 1
+    whole = Counter()
+    for r in mixing.mix_documents(docs, block_words=block, shards=shards).collect():
+        whole.update(r.text.encode().split())
+    assert words == whole
+    # each shard draws its own number of blocks from each source
+    drawn = Counter((r.shard, r.source_no) for r in rows)
+    assert len({tuple(drawn[shard, source] for source in range(3)) for shard in range(shards)}) > 1
+    assert all(r.shards <= shards and (r.shards > 0) == (r.taken > 0) for r in mixing.mixed_amounts(docs, block_words=block, shards=shards).collect())
+
+
 def test_mix_targets():
     assert mixing.targets([10, 10, 10], (5, 2, 1), 45, 2) == pytest.approx([20, 50 / 3, 25 / 3])
     assert mixing.targets([0, 10], (1, 1), 15, 2) == pytest.approx([0, 15])
@@ -354,11 +377,14 @@ def test_nearest_codes(spark):
     random = np.random.default_rng(4)
     vectors = random.standard_normal((300, 16)).tolist()
     rows = [(i, v) for i, v in enumerate(vectors)] + [(300 + i, vectors[0]) for i in range(40)] + [(400, None), (401, []), (402, [1.0])]
-    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    repeated = [(0, vectors[0]), *rows[:40], (1, vectors[2])]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows + repeated], "vec_id long, embedding array<double>, code string, rank int")
     got = defaultdict(list)
     for r in code_search.nearest_codes(table, F.col("vec_id") % 20 == 0, k=5).orderBy("query_id", "rank").collect():
         got[r.query_id].append((r.distance, r.neighbour_id))
-    codes = {r.vec_id: r.code for r in code_search.binary_codes(table).collect()}
+    codes = {}
+    for r in code_search.binary_codes(table).collect():
+        codes[r.vec_id] = min(codes.get(r.vec_id, r.code), r.code)
     assert set(codes) == set(range(340)) | {402}
     for query in (i for i in codes if i % 20 == 0):
         assert got[query] == sorted((((codes[query] ^ c) & (2**64 - 1)).bit_count(), i) for i, c in codes.items() if i != query)[:5]

@@ -1,12 +1,14 @@
-"""CSV exports for spreadsheets: five labelled finance reports, refreshed together, and the account statement."""
+"""CSV exports for spreadsheets: five labelled finance reports, refreshed together, the account statement and the staff roster."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import plain_number
-from ledgerlake.plans import expenses, ledger, treasury
+from ledgerlake.plans import expenses, ledger, staff, treasury
 from ledgerlake.session import output_path
 from ledgerlake.sources.sinks import stored
 from ledgerlake.sources.tables import read_tables
@@ -89,20 +91,49 @@ def export_statement(statement_rows: DataFrame, root: str) -> None:
     NULL and empty text are both written as an empty field.
     """
     text = ledger.formatted_statement(statement_rows).withColumn("cedula", F.coalesce(plain_number("cedula"), "cedula"))
+    _write_text(text.toDF(*map(label, text.columns)), root)
+
+
+def _write_text(text: DataFrame, root: str) -> None:
     version = new_version(root)
-    text.select(*[F.nullif(F.col(c), F.lit("")).alias(label(c)) for c in text.columns]).write.options(**STATEMENT_OPTIONS).csv(f"{version}/data")
+    text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns]).write.options(**STATEMENT_OPTIONS).csv(f"{version}/data")
     mark_complete(text.sparkSession, version)
 
 
 def read_statement_export(spark: SparkSession, root: str) -> DataFrame:
     """The newest statement export as its files hold it, with plain column names; empty fields are NULL."""
+    return _read_text(spark, root, ledger.STATEMENT_COLUMNS)
+
+
+def _read_text(spark: SparkSession, root: str, columns: Iterable[str]) -> DataFrame:
     version = latest_version(spark, root)
     if version is None:
         raise FileNotFoundError(f"nothing is exported at {root}")
-    schema = ", ".join(f"{c} string" for c in ledger.STATEMENT_COLUMNS)
+    schema = ", ".join(f"{c} string" for c in columns)
     return spark.read.options(**STATEMENT_OPTIONS).schema(schema).csv(f"{version}/data")
 
 
+def export_roster(roster_rows: DataFrame, root: str) -> None:
+    """Replace the CSV export at ``root`` with the staff roster, under the labels of the HR spreadsheet.
+
+    Dates are dd/mm/yyyy. NULL and empty text are both written as an empty field.
+    """
+    text = roster_rows.select(*[(F.date_format(c, "dd/MM/yyyy") if kind == "date" else F.col(c).cast("string")).alias(c) for c, kind in roster_rows.dtypes])
+    _write_text(staff.labelled(text, staff.ROSTER_LABELS), root)
+
+
+def read_roster_export(spark: SparkSession, root: str) -> DataFrame:
+    """The newest roster export as its files hold it, with plain column names; empty fields are NULL."""
+    return _read_text(spark, root, [name for name, _ in staff.ROSTER_LABELS])
+
+
+def run_roster_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh the lake's roster export and return what its files hold."""
+    root = output_path(spark, "reports", "roster_csv")
+    export_roster(staff.run_roster(spark, source_dir), root)
+    return read_roster_export(spark, root)
+
+
 def run_statement_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the lake's statement export and return what its files hold."""
     root = output_path(spark, "reports", "statement_csv")

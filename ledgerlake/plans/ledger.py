@@ -424,6 +424,11 @@ def _weighted_movements(ledger: DataFrame, index: DataFrame, extra_keys: list[st
     per_doc = ledger.groupBy("empleado", "numerodocumento", *extra_keys).agg(
         F.sum(signed_movement("tipodocumento", "valor")).alias("__mov")
     )
+    return times_documents(per_doc, index, extra_keys)
+
+
+def times_documents(per_doc: DataFrame, index: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Movements per (employee, document, extra keys) times the fan-out of the document join, with its name."""
     return per_doc.join(index, per_doc["numerodocumento"] == index["doc"], "left").select(
         "empleado",
         *extra_keys,
@@ -442,7 +447,11 @@ def balances_as_of(
     per-document aggregates so no row is multiplied out.
     """
     lines = ledger.where(F.col("fechaaplicacion") <= F.lit(as_date(cut)))
-    moves = _weighted_movements(lines, document_index(advances, reports), [])
+    return account_balances(_weighted_movements(lines, document_index(advances, reports), []))
+
+
+def account_balances(moves: DataFrame) -> DataFrame:
+    """Sum weighted movements per account, with the largest name."""
     return moves.groupBy("empleado").agg(
         F.max("name").alias("nombre"), F.sum("__mov").cast(BIG_MONEY).alias("saldo")
     ).select(F.col("empleado").alias("cedula"), F.col("nombre").alias("empleado"), "saldo")

@@ -1,11 +1,12 @@
 """The finance exports read back as they were meant to be written."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import exports, treasury
+from ledgerlake.plans import exports, staff, treasury
 from ledgerlake.sources.tables import read_tables
 from ledgerlake.sources.versions import latest_version
 
@@ -28,3 +29,23 @@ def test_exports(spark, request, scratch_dir, which):
     assert manifest[("treasury_report", "AÑO")].posicion == 1
     assert manifest[("expense_detail", "RADICADO")].minimo == odd_name
     assert latest_version(spark, root) is not None
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_roster_export(spark, request, scratch_dir, which):
+    tables = read_tables(spark, request.getfixturevalue(which), "establecimiento", "contrato", "beneficio")
+    rows = staff.roster(*tables.values(), as_of="2025-06-30")
+    root = os.path.join(scratch_dir, f"roster-{which}")
+    exports.export_roster(rows, root)
+
+    def shown(value):
+        if value is None or value == "":
+            return None
+        return f"{value:%d/%m/%Y}" if hasattr(value, "year") else str(value).lower() if isinstance(value, bool) else str(value)
+
+    got = exports.read_roster_export(spark, root)
+    assert got.columns == rows.columns
+    want = Counter(tuple(map(shown, r)) for r in rows.collect())
+    assert want and Counter(map(tuple, got.collect())) == want
+    header = spark.read.text(f"{latest_version(spark, root)}/data").first()[0]
+    assert header == ",".join(label for _, label in staff.ROSTER_LABELS)

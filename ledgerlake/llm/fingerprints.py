@@ -30,6 +30,7 @@ PIECE = re.compile(r"[^\n.!?]{1,200}[\n.!?]*|[\n.!?]+")
 ROWS_PER_PART = 10_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SEAL = np.uint64(0xFFFF)
+MOST_ROUNDS = 200  # tables that can be emptied take a few dozen
 
 
 def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
@@ -38,6 +39,11 @@ def _mixed(x: np.ndarray, turn: int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _keys(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """One number for each digest and the text it belongs to."""
+    return _mixed(digests, 5) + owners.astype(np.uint64) * ODD
+
+
 def sealed(digests: np.ndarray) -> np.ndarray:
     """The upper 48 bits of each digest, closed by 16 bits that check them."""
     upper = digests & ~SEAL
@@ -103,10 +109,16 @@ class Sketches:
         return out
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(digest, owner, sign) of everything that can be recovered; it is taken out of the tables."""
+        """(digest, owner, sign) of everything that can be recovered; it is taken out of the tables.
+
+        Now and then the sum of several digests passes for one. Taken out, it shows in its other cells, is put
+        back from there and appears again, so the rounds are limited; ``left_over`` tells where that was the end.
+        """
         found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int8))]
         look = np.arange(len(self.owner))
-        while len(look):
+        for _ in range(MOST_ROUNDS):
+            if not len(look):
+                break
             at = look[np.abs(self.count[look]) == 1]
             digests = self.total[at] * self.count[at].astype(np.uint64)
             single = sealed(digests) == digests
@@ -119,7 +131,13 @@ class Sketches:
             found.append((digests, self.owner[at], self.count[at]))
             self.add(cells, digests, -self.count[at])
             look = cells.ravel()
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+        digests, owners, signs = map(np.concatenate, zip(*found, strict=True))
+        _, first, same = np.unique(_keys(digests, owners), return_index=True, return_inverse=True)
+        if len(first) == len(digests):
+            return digests, owners, signs
+        net = np.bincount(same, signs).astype(np.int8)  # what was taken out and put back cancels
+        first, net = first[net != 0], net[net != 0]
+        return digests[first], owners[first], net
 
     def left_over(self) -> np.ndarray:
         """Whether each text's table still holds something."""
@@ -174,7 +192,7 @@ def differences(before: list[str], after: list[str]) -> tuple[np.ndarray, np.nda
     found = [(digests[good], pairs[good], sign[good])]
     if len(again):
         sides = [read_sketches([side[i] for i in again]).peel() for side in (before, after)]
-        keys = [_mixed(digests, 5) + pairs.astype(np.uint64) * ODD for digests, pairs, _ in sides]
+        keys = [_keys(digests, pairs) for digests, pairs, _ in sides]
         for (digests, pairs, sign), own, other, factor in zip(sides, keys, keys[::-1], (1, -1), strict=True):
             alone = ~np.isin(own, other)
             found.append((digests[alone], again[pairs[alone]], sign[alone] * np.int8(factor)))

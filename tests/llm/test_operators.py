@@ -224,6 +224,15 @@ def test_fingerprints_show_the_difference():
             assert len(mine) == len(only) and set(mine) == only
 
 
+def test_a_sum_that_looks_like_a_digest_does_not_keep_fingerprints_busy():
+    table = fingerprints.Sketches(np.array([4]))
+    chance = fingerprints.sealed(np.array([1 << 40], np.uint64))
+    at = table.cells_of(chance, np.array([0]))[0]
+    table.count[at], table.total[at] = 1, chance  # its other cells know nothing of it
+    assert not len(table.peel()[0])
+    assert table.left_over().tolist() == [True]
+
+
 def test_likeness_comes_from_the_fingerprints_alone(docs):
     rows = fingerprints.compare_versions(docs).collect()
     again = fingerprints.likeness([r.fingerprint for r in rows], [r.edited_fingerprint for r in rows])

@@ -59,6 +59,14 @@ def test_checked_query_time_limit(spark, sf001):
     assert rows is None and "exceeded" in err
 
 
+def test_the_latest_question_that_may_run_is_answered(spark, sf001):
+    # made-up generated statements for the test, the oldest first
+    asked = ["SELECT 1 AS n", "SELECT COUNT(*) AS n FROM consignacion", "SELECT nada FROM consignacion", "SELECT * FROM contrato", "DROP TABLE x"]
+    log = spark.createDataFrame(list(enumerate(asked)), "id long, sql string").withColumn("asked_at", F.timestamp_seconds("id"))
+    assert checked_sql.latest_answer(log, sf001).first().n == read_table(spark, sf001, "consignacion").count()
+    assert checked_sql.latest_answer(log.where("id > 1"), sf001) is None
+
+
 def test_snapshot_copies_every_table(spark, sf001, scratch_dir):
     root = os.path.join(scratch_dir, "snapshots")
     counts = {r.tabla: r.filas for r in snapshot.snapshot_erp_tables(spark, sf001, root).collect()}

@@ -49,27 +49,28 @@ def overdue_advances(advances: DataFrame, reports: DataFrame, marks: str, days:
 
     ``advances`` and ``reports`` are streams. A report counts whatever its status; without account or date it
     answers nothing. The join key holds a span of days besides the account, so that a large account is
-    spread over many tasks; each report goes to its own span and the one before.
+    spread over many tasks; each report goes to its own span and the one before. An account's reports of one
+    day count as one, so that an advance meets at most one a day however many a large account has.
     """
     def key(account: Column, span: Column) -> Column:
         return F.concat_ws(":", span, account)
 
     def span(date: str) -> Column:
-        return F.floor(F.unix_date(date) / (days + 1))
+        return F.floor(F.unix_date(F.col(date).cast("date")) / (days + 1))
 
     given = advances.where("fecha IS NOT NULL").select(
         F.col("fecha").cast("timestamp").alias("momento"), "estado", "codigo", F.col("codigoconsignacion").alias("contrato"),
         F.col("empleado").alias("cedula"), "fecha", F.date_add("fecha", days).alias("vence"), "valor",
         key(F.coalesce(F.concat(F.lit("="), "empleado"), F.lit("none")), span("fecha")).alias("cuenta"))
     answers = reports.where("fecha IS NOT NULL AND empleado IS NOT NULL").select(
-        F.col("fecha").cast("timestamp").alias("momento"), F.lit(POSTED).alias("estado"),
-        F.explode(F.array(*[key(F.concat(F.lit("="), "empleado"), span("fecha") - back) for back in (0, 1)])).alias("cuenta"))
+        F.col("fecha").cast("timestamp").alias("momento"), F.lit(POSTED).alias("estado"), F.concat(F.lit("="), "empleado").alias("cuenta"))
     # The marks' missing accounts become a text, since the join drops rows without one before they move the watermark.
     left, right = (
         _with_marks(stream, marks).withColumn("cuenta", F.coalesce("cuenta", F.lit(name)))
         for stream, name in ((given, "left mark"), (answers, "right mark")))
     left = left.where(posted_trimmed("estado")).alias("a")
-    right = right.select("momento", "cuenta").alias("r")
+    right = right.select("momento", "cuenta").dropDuplicates(["momento", "cuenta"]).select(
+        "momento", F.explode(F.array(*[key(F.col("cuenta"), span("momento") - back) for back in (0, 1)])).alias("cuenta")).alias("r")
     in_time = F.expr(f"a.cuenta = r.cuenta AND r.momento >= a.momento AND r.momento <= a.momento + INTERVAL {days} DAYS")
     return left.join(right, in_time, "left_outer").where("r.cuenta IS NULL").select(*[f"a.{c}" for c in COLUMNS])
 
@@ -91,13 +92,11 @@ def run_overdue_advances(spark: SparkSession, source_dir: str) -> DataFrame:
 
     State and results belong to the tables' folder: a later run goes on from there.
     """
-    root = output_path(spark, "overdue_advances", hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16])
+    root = output_path(spark, "overdue_by_report_day", hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16])
     marks, out = f"{root}/marks", f"{root}/overdue"
     tables = read_tables(spark, source_dir, "consignacion", "legalizacion")
     streams = [spark.readStream.schema(SCHEMAS[name]).parquet(table_glob(source_dir, name)) for name in tables]
     last = tables["consignacion"].agg(F.max("fecha")).first()[0] or dt.date(1900, 1, 1)
-    close_day(spark, marks, dt.date(1900, 1, 1))
-    start_overdue_stream(*streams, marks, out, f"{root}/state", available_now=True).awaitTermination()
     close_day(spark, marks, last + dt.timedelta(DEFAULT_DAYS + 1))
     start_overdue_stream(*streams, marks, out, f"{root}/state", available_now=True).awaitTermination()
     return read_overdue(spark, out)

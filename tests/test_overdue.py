@@ -55,3 +55,13 @@ def test_reports_may_arrive_before_their_advances(spark, scratch_dir):
     assert desk.overdue() == []
     desk.deliver([(1, "7", day(0), "CONTABILIZADO"), (2, "7", day(6), "CONTABILIZADO"), (3, "7", day(290), "CONTABILIZADO")], [])
     assert desk.overdue(day(400)) == [2]
+
+
+def test_many_reports_of_one_day_count_as_one(spark, scratch_dir):
+    desk = Desk(spark, scratch_dir)
+    desk.deliver([(1, "7", day(0), "CONTABILIZADO")], [(n, "7", day(5), None) for n in range(100, 160)])
+    streams = [spark.readStream.schema(schema).parquet(f"{desk.root}/{name}") for name, schema in (("advances", CONSIGNACION), ("reports", LEGALIZACION))]
+    query = start_overdue_stream(*streams, *(f"{desk.root}/{name}" for name in ("marks", "out", "state")), days=10, available_now=True)
+    query.awaitTermination()
+    joins = [op for progress in query.recentProgress for op in progress["stateOperators"] if op["operatorName"] == "symmetricHashJoin"]
+    assert 0 < max(op["numRowsTotal"] for op in joins) < 10

@@ -32,9 +32,9 @@ def row_numbers(
     NULL is a value like any other.
 
     Rows are range-partitioned on (partition, order_by), so one value's rows are
-    spread over consecutive Spark partitions in order; each Spark partition numbers
-    its own rows, and a small table of per-partition counts gives the offset to
-    add. The partition of every row is fixed by a checkpoint in the session's
+    spread over consecutive Spark partitions in order and sorted there. A small
+    table says where each value starts in a partition and how many of its rows
+    come before. The place of every row is fixed by a checkpoint in the session's
     checkpoint folder. ``order_by`` must order the rows of a value totally (ties would be
     numbered in an unspecified order, as with a window).
     """
@@ -46,23 +46,22 @@ def row_numbers(
     ensure_checkpoint_dir(spark)
     ranged = (
         df.repartitionByRange(n, F.col(partition).asc_nulls_first(), *order_by)
+        .sortWithinPartitions(F.col(partition).asc_nulls_first(), *order_by)
         .withColumn("__pid", F.spark_partition_id())
+        .withColumn("__at", F.monotonically_increasing_id())
         .checkpoint()
     )
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy(partition, "__pid").orderBy(*order_by))
-    )
-    counts = ranged.groupBy(partition, "__pid").agg(F.count(F.lit(1)).alias("__pc"))
+    counts = ranged.groupBy(partition, "__pid").agg(F.count(F.lit(1)).alias("__pc"), F.min("__at").alias("__first"))
     earlier = Window.partitionBy(partition).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         F.col(partition).alias("__value"),
         F.col("__pid").alias("__part"),
-        F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__off"),
+        (F.coalesce(F.sum("__pc").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__off"),
     )
     return (
-        local.join(offsets, (F.col("__pid") == F.col("__part")) & F.col(partition).eqNullSafe(F.col("__value")))
-        .withColumn(out, (F.col("__off") + F.col("__local")).cast("long"))
-        .drop("__pid", "__local", "__off", "__value", "__part")
+        ranged.join(offsets, (F.col("__pid") == F.col("__part")) & F.col(partition).eqNullSafe(F.col("__value")))
+        .withColumn(out, (F.col("__off") + F.col("__at")).cast("long"))
+        .drop("__pid", "__at", "__off", "__value", "__part")
     )
 
 

@@ -59,7 +59,8 @@ def expense_detail(lines: DataFrame, reports: DataFrame, work_orders: DataFrame)
     orders = work_orders.select(
         F.col("numero").alias("__numero"), F.col("cliente").alias("obra"), F.col("ciudad").alias("__ciudad")
     )
-    rows = joined.join(orders, joined["ot"] == orders["__numero"], "left")
+    # Sorted before the texts and amounts are derived, so that fewer columns are moved.
+    rows = joined.join(orders, joined["ot"] == orders["__numero"], "left").orderBy(F.desc_nulls_first("fechaaplicacion"))
     spent = F.coalesce(F.col("fecharealgasto"), F.col("fechaaplicacion"))
     approved = whole_units(approved_amount("valorconfactura", "valorsinfactura"))
     return rows.select(
@@ -83,7 +84,7 @@ def expense_detail(lines: DataFrame, reports: DataFrame, work_orders: DataFrame)
         F.col("codigolegalizacion").alias("radicado"),
         area_of("codigolegalizacion").alias("area"),
         F.lit(0).cast("long").alias("diferencia"),
-    ).orderBy(F.desc_nulls_first("fecha_entrega_reporte"))
+    )
 
 
 def allocation_export(

@@ -22,15 +22,20 @@ LABELS = {
     "imp_4x1000": "IMP 4 X 1000",
     "viatico_a_pagar": "VIATICO A PAGAR?",
 }
-WRITE_OPTIONS = {
-    "header": "true", "quoteAll": "true", "escape": '"', "nullValue": "", "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-}
-READ_OPTIONS = WRITE_OPTIONS | {"multiLine": "true"}
 # Only fields that need quotes get them, so that an empty field is nothing at all. Lines end with a
 # line feed; other line breaks are part of a text.
-STATEMENT_OPTIONS = READ_OPTIONS | {"quoteAll": "false", "lineSep": "\n"}
-SOURCES = ("transaccionviaticos", "consignacion", "linealegalizacion", "legalizacion", "otviaticos")
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "nullValue": "", "emptyValue": "", "multiLine": "true", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
+# The tables behind the finance exports, with the columns that the exports read.
+SOURCES = {
+    "transaccionviaticos": ("fechaaplicacion", "empleado", "numerodocumento", "tipodocumento", "valor"),
+    "consignacion": ("codigoconsignacion", "nombreempleado", "estado"),
+    "linealegalizacion": ("legalizacion", "ot", "centrocosto", "subcentrocosto", "categoria", "valorconfactura", "valorsinfactura", "fecharealgasto"),
+    "legalizacion": ("codigo", "codigolegalizacion", "fechaaplicacion", "empleado", "nombreempleado", "estado"),
+    "otviaticos": ("numero", "cliente", "ciudad"),
+}
 
 
 def label(column: str) -> str:
@@ -38,13 +43,14 @@ def label(column: str) -> str:
 
 
 def _text(column: str, kind: str) -> Column:
-    return (F.date_format(column, "dd/MM/yyyy") if kind == "date" else F.col(column).cast("string")).alias(label(column))
+    text = F.date_format(column, "dd/MM/yyyy") if kind == "date" else F.col(column).cast("string")
+    return F.nullif(text, F.lit("")).alias(label(column))
 
 
 def _manifest(spark: SparkSession, folder: str, report: str, labels: list[str]) -> DataFrame:
     """Per column of a written export: rows, filled fields, different texts, smallest and largest text."""
     names = [f"c{i}" for i in range(len(labels))]
-    rows = spark.read.options(**READ_OPTIONS).schema(", ".join(f"{n} string" for n in names)).csv(folder)
+    rows = spark.read.options(**CSV_OPTIONS).schema(", ".join(f"{n} string" for n in names)).csv(folder)
     fields = rows.select(F.posexplode(F.array(*[F.coalesce(n, F.lit("")) for n in names])).alias("at", "texto"))
     filled = F.col("texto") != ""
     texts = fields.groupBy("at", "texto").agg(F.count("*").alias("n"))  # a frequent text is one row from here on
@@ -60,14 +66,14 @@ def _manifest(spark: SparkSession, folder: str, report: str, labels: list[str])
 def finance_exports(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Write the exports as CSV with display labels and return a manifest of their columns.
 
-    The source tables are copied first, so that all exports come from one state.
+    The columns they need are copied first, so that all exports come from one state.
     They land in one new version under ``root``, marked complete after the last
     one: together they replace the previous exports, or none does. NULL and empty
     text are empty fields, dates dd/mm/yyyy, all other text is unchanged.
     """
-    t = {name: stored(tables[name], name) for name in SOURCES}
+    t = {name: stored(tables[name].select(*columns), name) for name, columns in SOURCES.items()}
     spark = t["otviaticos"].sparkSession
-    posted = expenses.posted_work_order_lines(t["linealegalizacion"], t["legalizacion"])
+    posted = stored(expenses.posted_work_order_lines(t["linealegalizacion"], t["legalizacion"]), "posted_lines")  # two exports read it
     reports = {
         "treasury_report": treasury.treasury_report(t["transaccionviaticos"], t["consignacion"]),
         "expense_detail": expenses.expense_detail(t["linealegalizacion"], t["legalizacion"], t["otviaticos"]),
@@ -77,7 +83,7 @@ def finance_exports(tables: dict[str, DataFrame], root: str) -> DataFrame:
     }
     version, manifest = new_version(root), None
     for name, rows in reports.items():
-        rows.select(*[_text(column, kind) for column, kind in rows.dtypes]).write.options(**WRITE_OPTIONS).csv(f"{version}/{name}")
+        rows.select(*[_text(column, kind) for column, kind in rows.dtypes]).write.options(**CSV_OPTIONS).csv(f"{version}/{name}")
         part = _manifest(spark, f"{version}/{name}", name, [label(c) for c in rows.columns])
         manifest = part if manifest is None else manifest.unionByName(part)
     mark_complete(spark, version)
@@ -96,7 +102,7 @@ def export_statement(statement_rows: DataFrame, root: str) -> None:
 
 def _write_text(text: DataFrame, root: str) -> None:
     version = new_version(root)
-    text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns]).write.options(**STATEMENT_OPTIONS).csv(f"{version}/data")
+    text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns]).write.options(**CSV_OPTIONS).csv(f"{version}/data")
     mark_complete(text.sparkSession, version)
 
 
@@ -110,7 +116,7 @@ def _read_text(spark: SparkSession, root: str, columns: Iterable[str]) -> DataFr
     if version is None:
         raise FileNotFoundError(f"nothing is exported at {root}")
     schema = ", ".join(f"{c} string" for c in columns)
-    return spark.read.options(**STATEMENT_OPTIONS).schema(schema).csv(f"{version}/data")
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(f"{version}/data")
 
 
 def export_roster(roster_rows: DataFrame, root: str) -> None:

@@ -55,7 +55,7 @@ def treasury_report(
             whole_units(v * (F.lit(Decimal(1)) + r)).alias("total_consignacion"),
             F.lit(None).cast("string").alias(FLAG),
         ]
-    return rows.select(*cols).orderBy(F.desc_nulls_first("fecha"))
+    return rows.orderBy(F.desc_nulls_first("fechaaplicacion")).select(*cols)  # sorted while there are few columns to move
 
 
 def payment_batch(report: DataFrame, selection: DataFrame) -> DataFrame:

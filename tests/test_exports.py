@@ -31,6 +31,14 @@ def test_exports(spark, request, scratch_dir, which):
     assert latest_version(spark, root) is not None
 
 
+def test_exports_quote_only_fields_that_need_it(spark, sf001, scratch_dir):
+    tables = read_tables(spark, sf001, *exports.SOURCES)
+    root = os.path.join(scratch_dir, "plain")
+    exports.finance_exports(tables, root)
+    lines = spark.read.text(f"{latest_version(spark, root)}/allocation_export")
+    assert lines.where("value = 'RADICADO,DOCUMENTO DE IDENTIDAD,OT-CC,APROBADO,LLAVE'").count() > 0
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_roster_export(spark, request, scratch_dir, which):
     tables = read_tables(spark, request.getfixturevalue(which), "establecimiento", "contrato", "beneficio")

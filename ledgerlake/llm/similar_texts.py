@@ -99,8 +99,10 @@ def shingle_counts(docs: DataFrame, words: int, cells: int) -> np.ndarray:
 
 def signatures(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """doc_id, n (set size), set_key, prefix_key and prefix (its first shingles, rare ones first) of each row."""
-    ranks = np.minimum(np.log2(counts + np.uint64(1)) * RANKS_PER_DOUBLING, 255).astype(np.uint64)
-    rank_of = docs.sparkSession.sparkContext.broadcast(ranks.astype(np.uint8))
+    ranks = np.empty(len(counts), np.uint8)
+    for at in range(0, len(counts), BLOCK_CELLS):
+        ranks[at: at + BLOCK_CELLS] = np.minimum(np.log2(counts[at: at + BLOCK_CELLS] + np.uint64(1)) * RANKS_PER_DOUBLING, 255)
+    rank_of = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = rank_of.value
@@ -156,6 +158,7 @@ def components(links: DataFrame) -> DataFrame:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = stored(edges, "component-edges")  # read three times below, so that its plan would be repeated
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
         edges = (edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(least.select("u", F.col("m").alias("v"))).distinct())

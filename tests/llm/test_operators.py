@@ -212,6 +212,20 @@ def test_versions(docs):
     assert next(r for k, r in got.items() if k[0] == 100).near_next == 1
 
 
+def test_components_are_found_by_small_plans(spark, monkeypatch):
+    read, store = [], similar_texts.stored
+
+    def counted(df, name):
+        read.append(df._jdf.queryExecution().optimizedPlan().collectLeaves().size())
+        return store(df, name)
+
+    monkeypatch.setattr(similar_texts, "stored", counted)
+    links = spark.createDataFrame([(n, n + 1) for n in range(1, 9)] + [(20, 30)], "a long, b long")
+    found = {r.id: r.component for r in similar_texts.components(links).collect()}
+    assert found == {n: 1 for n in range(1, 10)} | {20: 20, 30: 20}
+    assert max(read) <= 4
+
+
 def test_fingerprints_show_the_difference():
     random = np.random.default_rng(1)
     pools = [np.unique(fingerprints.sealed(random.integers(0, 2**63, n).astype(np.uint64))) for n in (0, 1, 3, 40, 900, 20_000)]

@@ -4,8 +4,8 @@ The model reads a document word by word and predicts each word in two steps: a
 class, then the word within its class. Frequent words have classes of their own,
 trained with the network. All other words belong to classes by their endings;
 inside these, a word's probability comes from its count in the whole corpus, so
-every word has one. Scoring runs in windows and carries the state from window to
-window, so a text is never cut.
+every word has one. Scoring carries the state through the whole text, so a text is
+never cut.
 
 The network learns from every training document: a first sample gives common
 weights, each partition of the corpus trains a copy of them on all its documents,
@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from types import EllipsisType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,6 +32,7 @@ CLASSES, CLASS_WORDS = 64, 64
 ENDINGS = 64
 WINDOW = 32
 START_STREAMS, STREAMS = 64, 512
+BLOCK, SUMMED_TOGETHER, SCORED_TOGETHER = 1024, 32, 1 << 15
 FREQUENT = 1 << 18
 START_DOCS, START_TOKENS = 2_000, 600_000
 PASS_TOKENS = 1_000_000
@@ -37,9 +40,11 @@ FLUSH_TOKENS = 4_000_000
 END = xxh3_64_intdigest(b"\n")  # no word has white space
 
 
-def ending(word: bytes) -> int:
-    """Class of a word by its last bytes before punctuation."""
-    return xxh3_64_intdigest(word.rstrip(b".,;:!?")[-3:]) % ENDINGS
+def endings(words: pa.Array) -> np.ndarray:
+    """Class of each word by its last bytes before punctuation."""
+    last = pc.binary_slice(pc.ascii_rtrim(words, ".,;:!?").cast(pa.binary()), -3).dictionary_encode()
+    classes = [xxh3_64_intdigest(x) % ENDINGS for x in last.dictionary.to_pylist()]
+    return np.array(classes, np.int32)[last.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -66,32 +71,36 @@ class Vocabulary:
         return self.keys[at] == keys, at
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and each text's number of words."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, bounds = lists.flatten(), np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False)))
+    real = pc.not_equal(words, "")  # white space around a text leaves empty words
+    before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False), dtype=np.int64))
+    return words.filter(real), np.diff(before[bounds])
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """key, ending and n of every different word of all documents, and of the end that closes each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def totals(words: list[bytes], ends: int) -> pa.RecordBatch:
-            keys, first, n = np.unique(_hashes(words), return_index=True, return_counts=True)
-            endings = np.fromiter((ending(words[i]) for i in first), np.int32, len(first))
-            columns = (np.append(keys, np.uint64(END)).view(np.int64), np.append(endings, np.int32(0)), np.append(n, ends))
+        def totals(words: list[pa.Array], ends: int) -> pa.RecordBatch:
+            found, n = pc.value_counts(pa.chunked_array(words)).flatten()
+            columns = (np.append(_hashes(found), np.uint64(END)).view(np.int64), np.append(endings(found), np.int32(0)), np.append(n, ends))
             return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "ending", "n"])
 
-        words, ends = [], 0
+        words, held, ends = [], 0, 0
         for batch in row_pieces(batches):
-            for text in batch["text"].to_pylist():
-                words += words_of(text)
+            words.append(words_of(batch["text"])[0])
+            held += len(words[-1])
             ends += batch.num_rows
-            if len(words) >= FLUSH_TOKENS:
+            if held >= FLUSH_TOKENS:
                 yield totals(words, ends)
-                words, ends = [], 0
+                words, held, ends = [], 0, 0
         if ends:
             yield totals(words, ends)
 
@@ -124,20 +133,22 @@ def vocabulary(counts: DataFrame, most: int = FREQUENT) -> Vocabulary:
                       sum(r["n"] for r in levels), sum(r["words"] for r in levels), np.log10(np.maximum(sizes, 1)))
 
 
-def symbols(words: list[bytes], keys: np.ndarray, found: np.ndarray, at: np.ndarray, known: Vocabulary) -> np.ndarray:
-    """Network input of each word: its rank if it has a class of its own, else its ending."""
+def symbols(classes: np.ndarray, found: np.ndarray, at: np.ndarray, known: Vocabulary) -> np.ndarray:
+    """Network input of each word: its rank if it has a class of its own, else its class by ending."""
     own = CLASSES * CLASS_WORDS
-    out = np.where(found, known.ranks[at] if len(known.ranks) else 0, own)
-    for i in np.flatnonzero(out >= own):
-        out[i] = own + (ending(words[i]) if keys[i] != END else 0)
-    return out
+    rank = np.where(found, known.ranks[at] if len(known.ranks) else 0, own)
+    return np.where(rank < own, rank, own + classes)
 
 
 Weights = dict[str, np.ndarray]
 
 
 def initial_weights(known: Vocabulary, seed: int = 3) -> Weights:
-    """Small random weights; the output starts from the words' frequencies."""
+    """Small random weights; the output starts from the words' frequencies.
+
+    "input" and "state" hold one table each for the keep gate, the reset gate and the new state.
+    The last row of "class" and of each word table is a bias.
+    """
     random, own = np.random.default_rng(seed), CLASSES * CLASS_WORDS
 
     def small(*shape: int) -> np.ndarray:
@@ -147,59 +158,89 @@ def initial_weights(known: Vocabulary, seed: int = 3) -> Weights:
     word[known.ranks[known.ranks < own]] += known.counts[known.ranks < own]
     classes = np.append(word.reshape(CLASSES, CLASS_WORDS).sum(1), 10**known.ending_log)
     return {
-        "input": small(own + ENDINGS, 3 * HIDDEN), "gates": small(HIDDEN, 2 * HIDDEN), "new": small(HIDDEN, HIDDEN),
-        "class": small(HIDDEN, CLASSES + ENDINGS), "class_bias": np.log(classes / classes.sum()).astype(np.float32),
-        "word": small(CLASSES, HIDDEN, CLASS_WORDS), "word_bias": np.log(word).astype(np.float32).reshape(CLASSES, CLASS_WORDS),
+        "input": np.stack(np.hsplit(small(own + ENDINGS, 3 * HIDDEN), 3)),
+        "state": np.stack([*np.hsplit(small(HIDDEN, 2 * HIDDEN), 2), small(HIDDEN, HIDDEN)]),
+        "class": np.vstack([small(HIDDEN, CLASSES + ENDINGS), np.log(classes / classes.sum()).astype(np.float32)]),
+        "word": np.hstack([small(CLASSES, HIDDEN, CLASS_WORDS), np.log(word).astype(np.float32).reshape(CLASSES, 1, CLASS_WORDS)]),
     }
 
 
 def step(w: Weights, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, ...]:
     """The state after reading a symbol, and what the backward pass needs."""
-    given = w["input"][symbol]
-    gates = 1 / (1 + np.exp(-(given[:, : 2 * HIDDEN] + state @ w["gates"])))
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    seen = state @ w["new"]
-    new = np.tanh(given[:, 2 * HIDDEN:] + reset * seen)
-    return new + keep * (state - new), keep, reset, seen, new
-
-
-def _log_softmax(logits: np.ndarray) -> np.ndarray:
-    """In place."""
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return logits
+    given, seen = w["input"].take(symbol, 1), state @ w["state"]
+    gates = given[:2]
+    gates += seen[:2]
+    np.exp(np.negative(gates, out=gates), out=gates)
+    gates += 1
+    keep, reset = np.reciprocal(gates, out=gates)
+    new = reset * seen[2]
+    new += given[2]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= keep
+    after += new
+    return after, keep, reset, seen[2], new
+
+
+def _choose(states: np.ndarray, weights: np.ndarray, chosen: np.ndarray, share: float = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Natural log probability of the chosen column in each row, and ``share`` times the loss's gradient by column."""
+    rows, logits = np.arange(len(states)), states @ weights
+    if max(logits.max(), -logits.min()) > 60:  # else their exponentials fit single precision as they are
+        logits -= logits.max(1, keepdims=True)
+    out = logits[rows, chosen]
+    np.exp(logits, out=logits)
+    total = logits @ np.ones(logits.shape[1], logits.dtype)
+    out -= np.log(total)
+    if share:
+        logits *= (share / total)[:, None]
+        logits[rows, chosen] -= share
+    return out, logits
 
 
 def predict(w: Weights, states: np.ndarray, symbol: np.ndarray, gradients: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each symbol after its state: class, then word if it has a class of its own.
 
     With ``gradients``, adds those of the mean loss to it and returns the states' as well.
+    Rows are worked through by class, in blocks that fit a processor's cache.
     """
-    own, rows = CLASSES * CLASS_WORDS, np.arange(len(symbol))
-    group = np.where(symbol < own, symbol // CLASS_WORDS, CLASSES + symbol - own)
-    logs = _log_softmax(states @ w["class"] + w["class_bias"])
-    out, back = logs[rows, group], None
-    if gradients is not None:
-        wrong = np.exp(logs)
-        wrong[rows, group] -= 1
-        wrong /= len(symbol)
-        gradients["class"] += states.T @ wrong
-        gradients["class_bias"] += wrong.sum(0)
-        back = wrong @ w["class"].T
+    own = CLASSES * CLASS_WORDS
+    group = np.where(symbol < own, symbol // CLASS_WORDS, CLASSES + symbol - own).astype(np.uint8)
     order = np.argsort(group, kind="stable")
-    bounds = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    group, word, sorted_states = group[order], symbol[order] % CLASS_WORDS, np.ones((len(order), HIDDEN + 1), states.dtype)
+    sorted_states[:, :HIDDEN] = states.take(order, 0)
+    logs, sorted_back, share = np.zeros(len(order), states.dtype), None, 0.0
+    if gradients is not None:
+        sorted_back, share = np.zeros_like(states), 1 / len(order)
+
+    def add(first: int, last: int, name: str, chosen: np.ndarray, at: int | EllipsisType = ...) -> None:
+        weights = w[name][at]
+        for begin in range(first, last, BLOCK):
+            rows = slice(begin, min(begin + BLOCK, last))
+            found, wrong = _choose(sorted_states[rows], weights, chosen[rows], share)
+            logs[rows] += found
+            if gradients is not None:
+                gradients[name][at] += sorted_states[rows].T @ wrong
+                sorted_back[rows] += wrong @ weights[:HIDDEN].T
+
+    add(0, len(order), "class", group)
+    bounds = np.searchsorted(group, np.arange(CLASSES + 1))
+    for k in np.flatnonzero(np.diff(bounds)):
+        add(bounds[k], bounds[k + 1], "word", word, k)
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return logs[place], None if gradients is None else sorted_back.take(place, 0)
+
+
+def _sums(symbol: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of each symbol below ``size``, by matrix products over some neighbouring symbols at a time."""
+    order = np.argsort(symbol.astype(np.uint16), kind="stable")
+    symbol, rows, out = symbol[order], rows.take(order, 0), np.zeros((size, rows.shape[1]), rows.dtype)
+    which = np.eye(SUMMED_TOGETHER, dtype=rows.dtype).take(symbol % SUMMED_TOGETHER, 0)
+    bounds = np.searchsorted(symbol, np.arange(0, size + SUMMED_TOGETHER, SUMMED_TOGETHER))
     for k in np.flatnonzero(np.diff(bounds)):
-        at = order[bounds[k]: bounds[k + 1]]
-        logs, word, line = _log_softmax(states[at] @ w["word"][k] + w["word_bias"][k]), symbol[at] % CLASS_WORDS, np.arange(len(at))
-        out[at] += logs[line, word]
-        if gradients is not None:
-            wrong = np.exp(logs)
-            wrong[line, word] -= 1
-            wrong /= len(symbol)
-            gradients["word"][k] += states[at].T @ wrong
-            gradients["word_bias"][k] += wrong.sum(0)
-            back[at] += wrong @ w["word"][k].T
-    return out, back
+        part, first = slice(bounds[k], bounds[k + 1]), k * SUMMED_TOGETHER
+        out[first: first + SUMMED_TOGETHER] = which[part].T @ rows[part]
+    return out
 
 
 def loss_and_gradients(w: Weights, state: np.ndarray, window: np.ndarray, starts: np.ndarray) -> tuple[float, Weights, np.ndarray]:
@@ -207,27 +248,30 @@ def loss_and_gradients(w: Weights, state: np.ndarray, window: np.ndarray, starts
 
     Where ``starts`` holds, a document begins and the state is zero.
     """
-    gradients, before, kept = {name: np.zeros_like(x) for name, x in w.items()}, [], []
+    gradients, before, kept, state = {name: np.zeros_like(x) for name, x in w.items()}, [], [], state.copy()
     for t in range(window.shape[1]):
-        state = state * ~starts[:, t, None]
+        state[starts[:, t]] = 0
         before.append(state)
         state, *parts = step(w, state, window[:, t])
         kept.append(parts)
     logs, back = predict(w, np.concatenate(before), window.T.ravel(), gradients)
-    back, later, given = back.reshape(len(before), len(window), HIDDEN), np.zeros_like(state), []
+    back, later, turned = back.reshape(len(before), len(window), HIDDEN), np.zeros_like(state), w["state"].transpose(0, 2, 1).copy()
+    given = np.empty((len(before), len(window), 3, HIDDEN), state.dtype)
     for t in reversed(range(window.shape[1])):
         (keep, reset, seen, new), old = kept[t], before[t]
-        d_new = later * (1 - keep) * (1 - new**2)
-        d_gates = np.hstack([later * (old - new) * keep * (1 - keep), d_new * seen * reset * (1 - reset)])
-        gradients["gates"] += old.T @ d_gates
-        gradients["new"] += old.T @ (d_new * reset)
-        given.append(np.hstack([d_gates, d_new]))
-        later = later * keep + d_gates @ w["gates"].T + (d_new * reset) @ w["new"].T + back[t]
-        later = later * ~starts[:, t, None]
-    read = window.T[::-1].ravel()
-    order = np.argsort(read, kind="stable")
-    symbol, bounds = np.unique(read[order], return_index=True)
-    gradients["input"][symbol] = np.add.reduceat(np.concatenate(given)[order], bounds)
+        d_new = later * (1 - keep) * (1 - new * new)
+        d_keep = later * (old - new) * keep * (1 - keep)
+        d_seen = d_new * reset
+        d_reset = d_seen * seen * (1 - reset)
+        later *= keep
+        for k, d in enumerate((d_keep, d_reset, d_seen)):
+            gradients["state"][k] += old.T @ d
+            later += d @ turned[k]
+            given[t, :, k] = d_new if k == 2 else d
+        later += back[t]
+        later[starts[:, t]] = 0
+    by_symbol = _sums(window.T.ravel(), given.reshape(window.size, -1), w["input"].shape[1])
+    gradients["input"][:] = by_symbol.reshape(-1, 3, HIDDEN).transpose(1, 0, 2)
     return float(-logs.mean()), gradients, state
 
 
@@ -262,47 +306,49 @@ class Trainer:
         now = float(rate * np.sqrt(1 - 0.99**self.turn) / (1 - 0.9**self.turn))
         for name, g in gradients.items():
             mean, square = self.mean[name], self.square[name]
-            mean += 0.1 * (g - mean)
-            square += 0.01 * (g * g - square)
-            self.weights[name] -= now * mean / (np.sqrt(square) + 1e-8)
+            mean *= 0.9
+            mean += 0.1 * g
+            square *= 0.99
+            g *= g
+            g *= 0.01
+            square += g
+            np.sqrt(square, out=g)
+            g += 1e-8
+            np.divide(mean, g, out=g)
+            g *= now
+            self.weights[name] -= g
 
 
 def log_likelihood(w: Weights, texts: list[np.ndarray]) -> np.ndarray:
-    """Natural log probability of each text's symbols, window by window with the state carried on."""
+    """Natural log probability of each text's symbols, some steps of all texts at a time with the state carried on."""
     order = np.argsort([-len(t) for t in texts], kind="stable")
     lengths = np.array([len(texts[i]) for i in order])
-    out, state = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32)
-    for at in range(0, int(lengths.max(initial=0)), WINDOW):
-        before, read, owners = [], [], []
-        active = int((lengths > at).sum())
-        window = np.zeros((active, WINDOW), np.int64)
-        for row in range(active):
-            part = texts[order[row]][at: at + WINDOW]
-            window[row, : len(part)] = part
-        for t in range(WINDOW):
-            active = int((lengths > at + t).sum())  # the longest texts come first
-            if not active:
-                break
-            before.append(state[:active].copy())
-            read.append(window[:active, t])
-            owners.append(order[:active])
-            state[:active] = step(w, state[:active], read[-1])[0]
+    begins, flat = np.cumsum(lengths) - lengths, np.concatenate([texts[i] for i in order] or [np.empty(0, np.int64)])
+    out, state, at = np.zeros(len(texts)), np.zeros((len(texts), HIDDEN), np.float32), 0
+    while active := int((lengths > at).sum()):  # the longest texts come first
+        before, read, held = [], [], 0
+        while active and held < SCORED_TOGETHER:
+            state = state[:active]
+            before.append(state)
+            read.append(flat[begins[:active] + at])
+            state, at, held = step(w, state, read[-1])[0], at + 1, held + active
+            active = int(np.searchsorted(-lengths, -at))
         logs, _ = predict(w, np.concatenate(before), np.concatenate(read))
-        out += np.bincount(np.concatenate(owners), logs, len(texts))
+        out[order] += np.bincount(np.concatenate([np.arange(len(x)) for x in read]), logs, len(texts))
     return out
 
 
-def _encoded(texts: list[str | None], known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, frequent?, index and symbols of all tokens of the texts in a row, and each text's number of tokens."""
-    words, sizes = [], []
-    for text in texts:
-        found = words_of(text)
-        words += found
-        words.append(b"\n")  # the end
-        sizes.append(len(found) + 1)
-    keys = _hashes(words)
+def _encoded(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, ...]:
+    """Each text's number of tokens; which word each token of all texts in a row is; hash, frequent?, index and symbol of these words."""
+    found, sizes = words_of(texts)
+    found, sizes = found.dictionary_encode(), sizes + 1
+    words = found.dictionary
+    token, ends = np.full(sizes.sum(), len(words)), np.zeros(sizes.sum(), bool)
+    ends[np.cumsum(sizes) - 1] = True
+    token[~ends] = found.indices
+    keys = np.append(_hashes(words), np.uint64(END))
     frequent, at = known.look_up(keys)
-    return keys, frequent, at, symbols(words, keys, frequent, at, known), np.array(sizes, np.int64)
+    return sizes, token, keys, frequent, at, symbols(np.append(endings(words), 0), frequent, at, known)
 
 
 def encoded(docs: DataFrame, may_learn: Column, known: Vocabulary) -> DataFrame:
@@ -312,17 +358,18 @@ def encoded(docs: DataFrame, may_learn: Column, known: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, own = shared.value, CLASSES * CLASS_WORDS
         for batch in row_pieces(batches):
-            keys, frequent, at, symbol, sizes = _encoded(batch["text"].to_pylist(), known)
+            sizes, token, keys, frequent, at, symbol = _encoded(batch["text"], known)
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            counted = np.log10(known.counts + 1.0)[at] * frequent if len(known.counts) else np.zeros(len(keys))
+            counted = np.log10(known.counts[at] + 1.0) * frequent if len(known.counts) else np.zeros(len(keys))
             inside = np.where(symbol >= own, counted - known.ending_log[np.maximum(symbol - own, 0)], 0)
+            is_rare = ~frequent[token]
             rare = pa.ListArray.from_arrays(
-                pa.array(np.append(0, np.cumsum(np.bincount(owner[~frequent], minlength=len(sizes)))).astype(np.int32)),
-                pa.array(keys[~frequent].view(np.int64)))
-            parts = [part.astype(np.uint16).tobytes() for part in np.split(symbol, np.cumsum(sizes)[:-1])]
+                pa.array(np.append(0, np.cumsum(np.bincount(owner[is_rare], minlength=len(sizes)))).astype(np.int32)),
+                pa.array(keys[token[is_rare]].view(np.int64)))
+            parts = [part.tobytes() for part in np.split(symbol.astype(np.uint16)[token], np.cumsum(sizes)[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["learn"], pa.array(sizes), pa.array(np.bincount(owner, frequent, len(sizes)).astype(np.int64)),
-                 pa.array(np.bincount(owner, counted, len(sizes))), pa.array(np.bincount(owner, inside, len(sizes))),
+                [batch["doc_id"], batch["learn"], pa.array(sizes), pa.array(np.bincount(owner, frequent[token], len(sizes)).astype(np.int64)),
+                 pa.array(np.bincount(owner, counted[token], len(sizes))), pa.array(np.bincount(owner, inside[token], len(sizes))),
                  pa.array(parts, pa.binary()), rare],
                 ["doc_id", "learn", "n_tokens", "n_frequent", "frequent_log", "inside_log", "symbols", "rare"])
 
@@ -398,7 +445,7 @@ def score_documents(docs: DataFrame, may_learn: Column) -> DataFrame:
     kept = ["row", "doc_id", "n_tokens", "n_frequent", "frequent_log"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_pieces(batches, PASS_TOKENS):
+        for batch in row_pieces(batches):
             model = log_likelihood(shared.value, _symbols(batch["symbols"])) / np.log(10) + batch["inside_log"].to_numpy()
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(model)], [*kept, "model_log"])
 

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -329,6 +330,40 @@ def test_language_model_learns_from_every_document(spark):
     assert after > before + 0.1 * abs(before)
 
 
+def test_language_model_likelihood(monkeypatch):
+    """Equals a plain reading of one symbol after another, and a long text among short ones takes few passes over the output tables."""
+    own, random = recurrent_lm.CLASSES * recurrent_lm.CLASS_WORDS, np.random.default_rng(5)
+    known = recurrent_lm.Vocabulary(np.arange(5000, dtype=np.uint64), np.arange(5000, 0, -1), np.arange(5000), 10**6, 9000, np.full(64, 2.0))
+    w = {k: v + random.standard_normal(v.shape).astype(np.float32) * 0.3 for k, v in recurrent_lm.initial_weights(known).items()}
+    texts = [random.integers(0, own + recurrent_lm.ENDINGS, size) for size in (1, 40, 0, 3000, 7, 40)]
+
+    def chance(state, table, chosen):
+        logits = np.append(state, 1) @ table.astype(float)
+        return logits[chosen] - np.log(np.exp(logits).sum())
+
+    want = []
+    for text in texts:
+        state, total = np.zeros(recurrent_lm.HIDDEN), 0.0
+        for symbol in text:
+            k, word = divmod(symbol, recurrent_lm.CLASS_WORDS)
+            total += chance(state, w["class"], k) + chance(state, w["word"][k], word) if symbol < own else chance(state, w["class"], recurrent_lm.CLASSES + symbol - own)
+            state = recurrent_lm.step(w, state[None], np.array([symbol]))[0][0]
+        want.append(total)
+    calls, predict = [], recurrent_lm.predict
+    monkeypatch.setattr(recurrent_lm, "predict", lambda *given: calls.append(1) or predict(*given))
+    assert recurrent_lm.log_likelihood(w, texts) == pytest.approx(want, rel=1e-4)
+    assert len(calls) < 10
+
+
+def test_language_model_hashes_each_word_once(monkeypatch):
+    """The work on a word does not grow with how often a batch of texts repeats it."""
+    known = recurrent_lm.Vocabulary(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), 0, 0, np.zeros(64))
+    calls, digest = [], recurrent_lm.xxh3_64_intdigest
+    monkeypatch.setattr(recurrent_lm, "xxh3_64_intdigest", lambda word: calls.append(word) or digest(word))
+    recurrent_lm._encoded(pa.array(["One two\tone ", None, "TWO one"] * 50), known)
+    assert sorted(calls) == [b"one", b"one", b"two", b"two"]  # once as a word, once as an ending
+
+
 def test_language_model_gradients():
     known = recurrent_lm.Vocabulary(np.arange(5000, dtype=np.uint64), np.arange(5000, 0, -1), np.arange(5000), 10**6, 9000, np.full(64, 2.0))
     random = np.random.default_rng(0)
